@@ -1,0 +1,28 @@
+"""Joins whose broadcast side is size-checked at run time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
+
+    The row count of ``small`` is measured first; above ``row_limit`` the join
+    falls back to a shuffled join (with adaptive skew-join splitting).
+    """
+    if small.count() <= row_limit:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
