@@ -14,6 +14,18 @@ import json
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Return types are objects, not DDL text: these modules are also imported in
+# Python workers, where no session exists to parse DDL.
+ITEMS_TYPE = T.StructType(
+    [
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("is_array", T.BooleanType()),
+        T.StructField("items", T.ArrayType(T.StringType())),
+    ]
+)
+TEXT_MAP_TYPE = T.MapType(T.StringType(), T.StringType())
 
 
 def _canonical(value) -> str:
@@ -33,7 +45,7 @@ def json_items_of(text):
     return (True, False, [_canonical(value)])
 
 
-@F.pandas_udf("struct<ok boolean, is_array boolean, items array<string>>")
+@F.pandas_udf(ITEMS_TYPE)
 def json_items(texts: pd.Series) -> pd.DataFrame:
     """Parse JSON text as Python does; split a top-level array into its elements.
 
@@ -55,7 +67,7 @@ def json_canonical_of(text):
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_canonical(texts: pd.Series) -> pd.Series:
     """Parse JSON text as Python does and write it back canonically (null if invalid)."""
     return texts.map(json_canonical_of)
@@ -69,7 +81,7 @@ def python_str_fields_of(text):
     return {str(k): str(v) for k, v in value.items()}
 
 
-@F.pandas_udf("map<string,string>")
+@F.pandas_udf(TEXT_MAP_TYPE)
 def python_str_fields(texts: pd.Series) -> pd.Series:
     """Stringify the fields of canonical JSON objects as the producer does."""
     return texts.map(python_str_fields_of)

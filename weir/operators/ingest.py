@@ -66,13 +66,16 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(["frame_id"])
 
 
-def socket_data_points(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def socket_data_points(frames: DataFrame, keep: tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
     """Exactly one data point per frame; arrays are not exploded.
 
     Columns: ``frame_id``, ``wrapped``, ``parsed`` (the frame is JSON),
-    ``point_json``, and ``keep`` columns.
+    ``point_json``, and ``keep`` columns. ``distinct=False`` is for input
+    whose repeated frames were already dropped (a stream drops them itself).
     """
-    parsed = distinct_frames(frames).withColumn("_json", json_canonical(F.col("frame")))
+    if distinct:
+        frames = distinct_frames(frames)
+    parsed = frames.withColumn("_json", json_canonical(F.col("frame")))
     text_value = F.to_json(F.struct(F.col("frame").alias("value")))
     wrapped, point = _point(F.col("_json"))
     return parsed.select(

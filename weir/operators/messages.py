@@ -59,7 +59,8 @@ def _decode(df: DataFrame, passthrough: list[str], writer_col: str | None) -> Da
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_schema: bool = False) -> DataFrame:
     """Decode every non-null message into event fields or an error.
 
-    Columns: the position, ``keep`` columns, ``framed``, the event fields
+    Columns: the position, ``keep`` columns (the broker ``timestamp`` is
+    renamed ``broker_time``, as the event has its own), ``framed``, the event fields
     (``event_id``, ``source``, ``timestamp``, ``payload``, ``version``) and
     ``error_type`` / ``error_message`` (null for a readable message).
 
@@ -69,7 +70,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_
     plain Event, and any other id is an error.
     """
     framed, body, schema_id = frame_columns()
-    cols = list(dict.fromkeys([*POSITION, *keep, "value"]))
+    cols = [F.col(c).alias("broker_time" if c == "timestamp" else c) for c in dict.fromkeys([*POSITION, *keep, "value"])]
     staged = messages.where(F.col("value").isNotNull()).select(
         *cols, framed.alias("framed"), body.alias("body"), schema_id.alias("schema_id")
     )
@@ -108,13 +109,15 @@ def dead_letters_without_position(decoded: DataFrame) -> DataFrame:
 
 # --- producer side ----------------------------------------------------------
 
-PUBLISHABLE = (
-    F.col("event_id").isNotNull()
-    & F.col("source").isNotNull()
-    & F.col("timestamp").isNotNull()
-    & F.col("payload").isNotNull()
-    & F.coalesce(~F.exists(F.map_values("payload"), lambda v: v.isNull()), F.lit(True))
-)
+def publishable():
+    """True for an envelope row that satisfies the Event schema (no null field or map value)."""
+    return (
+        F.col("event_id").isNotNull()
+        & F.col("source").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("payload").isNotNull()
+        & F.coalesce(~F.exists(F.map_values("payload"), lambda v: v.isNull()), F.lit(True))
+    )
 
 
 def violation_code():
@@ -130,7 +133,7 @@ def violation_code():
 
 def encode_events(envelopes: DataFrame) -> DataFrame:
     """Headerless Avro messages of the envelopes that satisfy the Event schema."""
-    return envelopes.where(PUBLISHABLE).select("topic", "event_id", avro.encode_event().alias("value"))
+    return envelopes.where(publishable()).select("topic", "event_id", avro.encode_event().alias("value"))
 
 
 def wrap_rejected_events(envelopes: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def wrap_rejected_events(envelopes: DataFrame) -> DataFrame:
 
     The bytes are the envelope as a UTF-8 JSON object (nulls kept as JSON null).
     """
-    rejected = envelopes.where(~PUBLISHABLE)
+    rejected = envelopes.where(~publishable())
     as_json = F.to_json(
         F.struct("event_id", "source", "timestamp", "payload"), {"ignoreNullFields": "false"}
     )

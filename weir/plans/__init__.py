@@ -1,0 +1 @@
+"""Queries and jobs: each takes a session and the folder of landed tables."""

@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Partitioned writes create one file per partition value and task; keep
+    # enough tasks on small inputs instead of coalescing them into a few.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -26,6 +26,10 @@ def write_table(
     fmt: str = "parquet",
 ) -> None:
     """Write a batch table; with ``overwrite`` only the written partitions change."""
+    if partition_by:
+        # One writer task per partition value where possible; adaptive execution
+        # splits a value that is too large and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
