@@ -208,3 +208,30 @@ def sql_raw_events_by_date(
     raw_events_job(spark, root, out)
     sinks.read_stored(spark, f"{out}/raw_events", RAW_EVENTS_STORED).createOrReplaceTempView("raw_events")
     return spark.sql(RAW_EVENTS_BY_DATE_SQL, args={"first_date": first_date, "last_date": last_date})
+
+
+# --- reference SQL (DuckDB, tables as views, time zone UTC) -------------------------
+
+MERGE_WINDOW_PARTIALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM window_partials)
+SELECT window_start, window_end, source, sum(event_count) AS event_count, sum(metric_sum) AS metric_sum,
+       sum(metric_sum) / sum(event_count) AS metric_avg, count(*) AS partials, max(written_at) AS last_written
+FROM d GROUP BY window_start, window_end, source
+"""
+
+ROLLUP_PARTIALS_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM window_partials)
+SELECT source, time_bucket(INTERVAL 1 HOUR, window_start) AS hour, count(DISTINCT window_start) AS windows,
+       sum(event_count) AS event_count, sum(metric_sum) AS metric_sum, sum(metric_sum) / sum(event_count) AS metric_avg
+FROM d GROUP BY 1, 2
+"""
+
+SQL_DAILY_SOURCE_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM window_partials),
+m AS (SELECT window_start, source, sum(event_count) AS event_count, sum(metric_sum) AS metric_sum
+      FROM d GROUP BY window_start, window_end, source)
+SELECT source, CAST(window_start AS DATE) AS date, count(*) AS windows, sum(event_count) AS event_count,
+       sum(metric_sum) AS metric_sum, sum(metric_sum) / sum(event_count) AS metric_avg
+FROM m WHERE CAST(window_start AS DATE) BETWEEN DATE '{DEFAULT_FIRST_DATE}' AND DATE '{DEFAULT_LAST_DATE}'
+GROUP BY 1, 2
+"""

@@ -254,3 +254,210 @@ def window_coverage(spark: SparkSession, root: str) -> DataFrame:
         "source", "date", "windows", "events", "max_per_window",
         (F.col("_numeric") / F.col("events")).alias("numeric_share"),
     )
+
+
+# --- reference SQL ------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the landed tables (registered as
+# views under their names, session time zone UTC). Tests compare each query
+# with its statement. Timestamps are compared as epoch microseconds.
+
+
+def _iso_instant_sql(text: str) -> str:
+    """DuckDB: epoch microseconds (truncated to ms) of full ISO-8601 text, else NULL."""
+    ok = (
+        f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[Tt]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+        f"(\\.[0-9]{{1,9}})?([Zz]|[+-](0[0-9]|1[0-7]|18):[0-5][0-9])') AND try_cast(substr({text}, 1, 10) AS DATE) IS NOT NULL"
+    )
+    day = f"date_diff('day', DATE '1970-01-01', try_cast(substr({text}, 1, 10) AS DATE))"
+    hms = (
+        f"(CAST(substr({text}, 12, 2) AS BIGINT) * 3600 + CAST(substr({text}, 15, 2) AS BIGINT) * 60"
+        f" + CAST(substr({text}, 18, 2) AS BIGINT))"
+    )
+    frac = f"CAST(rpad(regexp_extract({text}, '\\.([0-9]+)', 1), 3, '0')[1:3] AS BIGINT)"
+    zone = f"regexp_extract({text}, '([+-])([0-9]{{2}}):([0-9]{{2}})$', ['s', 'h', 'm'])"
+    offset = (
+        f"CASE WHEN upper(right({text}, 1)) = 'Z' THEN 0 ELSE "
+        f"(CASE WHEN {zone}.s = '-' THEN -1 ELSE 1 END) * (CAST({zone}.h AS BIGINT) * 3600 + CAST({zone}.m AS BIGINT) * 60) END"
+    )
+    millis = f"(({day}) * 86400 + {hms} - ({offset})) * 1000 + {frac}"
+    return f"CASE WHEN {ok} THEN ({millis}) * 1000 END"
+
+
+def _event_time_us_sql(text: str, fallback: str) -> str:
+    return f"coalesce({_iso_instant_sql(text)}, (epoch_us({fallback}) // 1000) * 1000)"
+
+
+# A Java double literal (same grammar as the Spark expression) in DuckDB.
+_JAVA_DOUBLE_RE = (
+    "[\\x00-\\x20]*([+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
+    "|0[xX]([0-9a-fA-F]+\\.?[0-9a-fA-F]*|\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))[\\x00-\\x20]*"
+)
+
+
+def _java_double_sql(text: str) -> str:
+    core = f"regexp_extract({text}, '^{_JAVA_DOUBLE_RE}$', 1)"
+    sign = f"(CASE WHEN {core}[1:1] = '-' THEN -1.0 ELSE 1.0 END)"
+    body = f"ltrim({core}, '+-')"
+    hexint = f"regexp_extract({body}, '^0[xX]([0-9a-fA-F]*)', 1)"
+    hexfrac = f"regexp_extract({body}, '\\.([0-9a-fA-F]*)[pP]', 1)"
+    hexexp = f"CAST(regexp_extract({body}, '[pP]([+-]?[0-9]+)', 1) AS INTEGER)"
+    hexval = (
+        f"CAST(CAST('0x' || {hexint} || {hexfrac} AS HUGEINT) AS DOUBLE)"
+        f" * pow(2.0, {hexexp} - 4 * length({hexfrac}))"
+    )
+    return (
+        f"CASE WHEN NOT regexp_full_match({text}, '{_JAVA_DOUBLE_RE}') THEN NULL "
+        f"WHEN {body} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN {body} = 'Infinity' THEN {sign} * CAST('Infinity' AS DOUBLE) "
+        f"WHEN regexp_matches({body}, '^0[xX]') THEN {sign} * {hexval} "
+        f"ELSE CAST(regexp_replace({core}, '[fFdD]$', '') AS DOUBLE) END"
+    )
+
+
+_FIRST_ARRIVALS_SQL = """
+first_arrivals AS (
+  SELECT * FROM landed_events
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, topic, "partition", "offset") = 1
+)"""
+
+_TIMED_FIRSTS_SQL = (
+    _FIRST_ARRIVALS_SQL
+    + f""",
+timed AS (
+  SELECT *, {_event_time_us_sql('"timestamp"', 'received_at')} AS et_us,
+         {_java_double_sql("payload['value']")} AS metric
+  FROM first_arrivals
+)"""
+)
+
+DERIVE_EVENT_TIME_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_event_time_us_sql('"timestamp"', 'received_at')} AS event_time,
+       {_iso_instant_sql('"timestamp"')} IS NOT NULL AS parsed
+FROM landed_events
+"""
+
+EXTRACT_METRIC_SQL = f"""
+SELECT topic, "partition", "offset", {_java_double_sql("payload['value']")} AS metric FROM landed_events
+"""
+
+DEDUP_FIRST_ARRIVAL_SQL = f"""
+WITH {_FIRST_ARRIVALS_SQL}
+SELECT event_id, source, "timestamp", payload, topic, "partition", "offset", received_at FROM first_arrivals
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, topic, "partition", "offset") AS rn,
+         first_value(received_at) OVER (PARTITION BY event_id ORDER BY received_at, topic, "partition", "offset") AS first_at,
+         first_value(struct_pack(s := source, t := "timestamp", p := list_sort(map_entries(payload))))
+           OVER (PARTITION BY event_id ORDER BY received_at, topic, "partition", "offset") AS first_content
+  FROM landed_events
+)
+SELECT source, time_bucket(INTERVAL 1 HOUR, received_at) AS hour,
+       count(*) AS arrivals,
+       count(*) FILTER (WHERE rn > 1) AS copies,
+       count(*) FILTER (WHERE rn > 1 AND epoch_us(received_at) - epoch_us(first_at) < 120000000) AS copies_within,
+       count(*) FILTER (WHERE rn > 1 AND struct_pack(s := source, t := "timestamp", p := list_sort(map_entries(payload))) <> first_content) AS copies_changed
+FROM ranked GROUP BY 1, 2
+"""
+
+CONFLICTING_DUPLICATES_SQL = """
+SELECT event_id, count(*) AS copies,
+       count(DISTINCT struct_pack(s := source, t := "timestamp", p := list_sort(map_entries(payload)))) AS versions,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM landed_events GROUP BY event_id
+HAVING count(DISTINCT struct_pack(s := source, t := "timestamp", p := list_sort(map_entries(payload)))) >= 2
+"""
+
+PAYLOAD_KEY_PROFILE_SQL = f"""
+WITH entries AS (
+  SELECT source, unnest(map_keys(payload)) AS k, unnest(map_values(payload)) AS v FROM landed_events
+)
+SELECT source, k AS "key", count(*) AS "rows",
+       count(*) FILTER (WHERE ({_java_double_sql('v')}) IS NOT NULL) AS numeric,
+       max(length(v)) AS max_length
+FROM entries GROUP BY 1, 2
+"""
+
+EVENT_TIME_QUALITY_SQL = f"""
+WITH t AS (
+  SELECT source, received_at, {_iso_instant_sql('"timestamp"')} AS et_us FROM landed_events
+)
+SELECT source, CAST(received_at AS DATE) AS date, count(*) AS events,
+       count(*) FILTER (WHERE et_us IS NULL) AS fallback,
+       count(*) FILTER (WHERE et_us > epoch_us(received_at)) AS ahead,
+       count(*) FILTER (WHERE epoch_us(received_at) - et_us > 600000000) AS behind_10m,
+       max(CAST(floor((epoch_us(received_at) - et_us) / 1000.0) AS BIGINT)) AS max_behind_ms
+FROM t GROUP BY 1, 2
+"""
+
+PROCESSING_LAG_SQL = f"""
+WITH {_FIRST_ARRIVALS_SQL},
+lags AS (
+  SELECT source, event_id, CAST(floor((epoch_us(received_at) - ({_iso_instant_sql('"timestamp"')})) / 1000.0) AS BIGINT) AS lag_ms
+  FROM first_arrivals WHERE ({_iso_instant_sql('"timestamp"')}) IS NOT NULL
+)
+SELECT source, count(*) AS events, max(lag_ms) AS max_lag_ms,
+       arg_min(event_id, struct_pack(a := -lag_ms, b := event_id)) AS worst_event_id,
+       avg(lag_ms) AS mean_lag_ms
+FROM lags GROUP BY source
+"""
+
+PARTITION_WATERMARK_LAG_SQL = f"""
+WITH p AS (
+  SELECT topic, "partition", max({_event_time_us_sql('"timestamp"', 'received_at')}) AS m FROM landed_events GROUP BY 1, 2
+)
+SELECT topic, "partition", m AS max_event_time, (max(m) OVER (PARTITION BY topic) - m) // 1000 AS behind_ms,
+       (max(m) OVER (PARTITION BY topic) - m) // 1000 > 5000 AS behind_allowance
+FROM p
+"""
+
+SOURCE_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT source, lower(regexp_replace(source, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS norm, count(*) AS events
+  FROM landed_events GROUP BY source
+)
+SELECT source, norm, events, spellings FROM (
+  SELECT *, count(*) OVER (PARTITION BY norm) AS spellings FROM s
+) WHERE spellings >= 2
+"""
+
+WINDOW_METRICS_SQL = f"""
+WITH {_TIMED_FIRSTS_SQL}
+SELECT (et_us // 60000000) * 60000000 AS window_start, (et_us // 60000000) * 60000000 + 60000000 AS window_end,
+       source, count(*) AS event_count, coalesce(sum(metric), 0.0) AS metric_sum,
+       coalesce(sum(metric), 0.0) / count(*) AS metric_avg
+FROM timed GROUP BY 1, 2, 3
+"""
+
+WINDOW_METRICS_BY_SENSOR_SQL = f"""
+WITH {_TIMED_FIRSTS_SQL}
+SELECT source, payload['sensor'] AS sensor, (et_us // 60000000) * 60000000 AS window_start,
+       (et_us // 60000000) * 60000000 + 60000000 AS window_end,
+       count(*) AS event_count, coalesce(sum(metric), 0.0) AS metric_sum,
+       coalesce(sum(metric), 0.0) / count(*) AS metric_avg
+FROM timed GROUP BY 1, 2, 3, 4
+"""
+
+SOURCE_ACTIVITY_GAPS_SQL = f"""
+WITH {_TIMED_FIRSTS_SQL},
+seq AS (SELECT source, et_us, lag(et_us) OVER (PARTITION BY source ORDER BY et_us) AS prev FROM timed)
+SELECT source, prev AS gap_start, et_us AS gap_end, (et_us - prev) // 1000 AS gap_ms
+FROM seq WHERE (et_us - prev) // 1000 > 600000
+"""
+
+TOP_SOURCES_PER_DAY_SQL = f"""
+WITH {_TIMED_FIRSTS_SQL},
+c AS (SELECT CAST(make_timestamp(et_us) AS DATE) AS date, source, count(*) AS events FROM timed GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY events DESC, source) AS rank FROM c)
+SELECT date, CAST(rank AS INTEGER) AS rank, source, events FROM r WHERE rank <= 10
+"""
+
+WINDOW_COVERAGE_SQL = f"""
+WITH {_TIMED_FIRSTS_SQL},
+w AS (SELECT source, (et_us // 60000000) * 60000000 AS ws, count(*) AS n, count(metric) AS numeric FROM timed GROUP BY 1, 2)
+SELECT source, CAST(make_timestamp(ws) AS DATE) AS date, count(*) AS windows, sum(n) AS events,
+       max(n) AS max_per_window, sum(numeric) / sum(n) AS numeric_share
+FROM w GROUP BY 1, 2
+"""

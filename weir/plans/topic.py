@@ -238,3 +238,27 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
         "topic", "hour", "error_type", "dead_letters", "messages",
         (F.col("dead_letters") / F.col("messages")).alias("share"), "framed",
     )
+
+
+# --- reference SQL (DuckDB, tables as views, time zone UTC) -------------------------
+
+TOPIC_SCAN_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_messages WHERE "value" IS NOT NULL
+"""
+
+LATEST_SCHEMA_PER_SUBJECT_SQL = """
+SELECT subject, max(version) AS version, arg_max(schema_id, version) AS schema_id,
+       arg_max(schema_json, version) AS schema_json, count(DISTINCT version) AS versions
+FROM schema_versions GROUP BY subject
+"""
+
+PARTITION_OFFSET_AUDIT_SQL = """
+WITH s AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_time FROM topic_messages
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing, min("timestamp") AS first_time,
+       max("timestamp") AS last_time, count(*) FILTER (WHERE "timestamp" < prev_time) AS out_of_order
+FROM s GROUP BY 1, 2
+"""
