@@ -42,13 +42,19 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return sinks.read_stored(df.sparkSession, path, schema)
 
 
-def _store_raw_events(rows: DataFrame, out: str) -> DataFrame:
-    sinks.write_table(rows.select(*RAW_EVENTS.fieldNames()), f"{out}/raw_events", partition_by=("source", "date"))
+def _store_raw_events(rows: DataFrame, out: str, replace_written_partitions: bool = False) -> DataFrame:
+    sinks.write_table(
+        rows.select(*RAW_EVENTS.fieldNames()), f"{out}/raw_events", partition_by=("source", "date"),
+        replace_written_partitions=replace_written_partitions,
+    )
     return sinks.read_stored(rows.sparkSession, f"{out}/raw_events", RAW_EVENTS_STORED)
 
 
-def _store_aggregations(rows: DataFrame, out: str) -> DataFrame:
-    sinks.write_table(sinks.with_window_date(rows), f"{out}/aggregations", partition_by=("source", "window_date"))
+def _store_aggregations(rows: DataFrame, out: str, replace_written_partitions: bool = False) -> DataFrame:
+    sinks.write_table(
+        sinks.with_window_date(rows), f"{out}/aggregations", partition_by=("source", "window_date"),
+        replace_written_partitions=replace_written_partitions,
+    )
     stored = sinks.read_stored(rows.sparkSession, f"{out}/aggregations", AGGREGATIONS_STORED)
     return stored.select(*AGGREGATIONS.fieldNames())
 
@@ -148,10 +154,11 @@ def backfill_date_range(
     days = _date_range(first_date, last_date)
     staged = _ingest(spark, root, f"{out}/work", window_seconds)
     raw_rows = events.shape_raw_event_rows(staged).where(F.col("date").isin(days))
-    _store_raw_events(raw_rows, out)
+    _store_raw_events(raw_rows, out, replace_written_partitions=True)
     aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
     aggs = aggs.where(utc_date_text(F.col("window_start")).isin(days))
-    return _store_aggregations(aggs, out)
+    stored = _store_aggregations(aggs, out, replace_written_partitions=True)
+    return stored.where(utc_date_text(F.col("window_start")).isin(days))
 
 
 # --- SQL over stored tables -------------------------------------------------------

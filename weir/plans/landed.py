@@ -332,7 +332,7 @@ timed AS (
 
 DERIVE_EVENT_TIME_SQL = f"""
 SELECT topic, "partition", "offset",
-       {_event_time_us_sql('"timestamp"', 'received_at')} AS event_time,
+       make_timestamp({_event_time_us_sql('"timestamp"', 'received_at')}) AS event_time,
        {_iso_instant_sql('"timestamp"')} IS NOT NULL AS parsed
 FROM landed_events
 """
@@ -408,7 +408,7 @@ PARTITION_WATERMARK_LAG_SQL = f"""
 WITH p AS (
   SELECT topic, "partition", max({_event_time_us_sql('"timestamp"', 'received_at')}) AS m FROM landed_events GROUP BY 1, 2
 )
-SELECT topic, "partition", m AS max_event_time, (max(m) OVER (PARTITION BY topic) - m) // 1000 AS behind_ms,
+SELECT topic, "partition", make_timestamp(m) AS max_event_time, (max(m) OVER (PARTITION BY topic) - m) // 1000 AS behind_ms,
        (max(m) OVER (PARTITION BY topic) - m) // 1000 > 5000 AS behind_allowance
 FROM p
 """
@@ -425,7 +425,8 @@ SELECT source, norm, events, spellings FROM (
 
 WINDOW_METRICS_SQL = f"""
 WITH {_TIMED_FIRSTS_SQL}
-SELECT (et_us // 60000000) * 60000000 AS window_start, (et_us // 60000000) * 60000000 + 60000000 AS window_end,
+SELECT make_timestamp((et_us // 60000000) * 60000000) AS window_start,
+       make_timestamp((et_us // 60000000) * 60000000 + 60000000) AS window_end,
        source, count(*) AS event_count, coalesce(sum(metric), 0.0) AS metric_sum,
        coalesce(sum(metric), 0.0) / count(*) AS metric_avg
 FROM timed GROUP BY 1, 2, 3
@@ -433,8 +434,8 @@ FROM timed GROUP BY 1, 2, 3
 
 WINDOW_METRICS_BY_SENSOR_SQL = f"""
 WITH {_TIMED_FIRSTS_SQL}
-SELECT source, payload['sensor'] AS sensor, (et_us // 60000000) * 60000000 AS window_start,
-       (et_us // 60000000) * 60000000 + 60000000 AS window_end,
+SELECT source, payload['sensor'] AS sensor, make_timestamp((et_us // 60000000) * 60000000) AS window_start,
+       make_timestamp((et_us // 60000000) * 60000000 + 60000000) AS window_end,
        count(*) AS event_count, coalesce(sum(metric), 0.0) AS metric_sum,
        coalesce(sum(metric), 0.0) / count(*) AS metric_avg
 FROM timed GROUP BY 1, 2, 3, 4
@@ -443,7 +444,7 @@ FROM timed GROUP BY 1, 2, 3, 4
 SOURCE_ACTIVITY_GAPS_SQL = f"""
 WITH {_TIMED_FIRSTS_SQL},
 seq AS (SELECT source, et_us, lag(et_us) OVER (PARTITION BY source ORDER BY et_us) AS prev FROM timed)
-SELECT source, prev AS gap_start, et_us AS gap_end, (et_us - prev) // 1000 AS gap_ms
+SELECT source, make_timestamp(prev) AS gap_start, make_timestamp(et_us) AS gap_end, (et_us - prev) // 1000 AS gap_ms
 FROM seq WHERE (et_us - prev) // 1000 > 600000
 """
 

@@ -24,15 +24,21 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     fmt: str = "parquet",
+    replace_written_partitions: bool = False,
 ) -> None:
-    """Write a batch table; with ``overwrite`` only the written partitions change."""
+    """Write a batch table.
+
+    ``overwrite`` replaces the whole table; with ``replace_written_partitions``
+    it replaces only the partitions present in ``df`` and leaves the others.
+    """
     if partition_by:
         # One writer task per partition value where possible; adaptive execution
         # splits a value that is too large and merges small ones.
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        overwrite_mode = "dynamic" if replace_written_partitions else "static"
+        writer = writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*partition_by)
     writer.save(path)
 
 
@@ -50,7 +56,13 @@ def stream_table(
     trigger: dict | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start an append stream into a table, with its own checkpoint."""
+    """Start an append stream into a table, with its own checkpoint.
+
+    Rows are hash-partitioned by the partition columns first, so each
+    micro-batch writes one file per partition value instead of one per task.
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
