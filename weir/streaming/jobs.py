@@ -46,9 +46,9 @@ def _run(query) -> None:
 # --- building blocks ------------------------------------------------------------
 
 
-def decoded_topic_stream(spark: SparkSession, root: str) -> DataFrame:
+def decoded_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream, decoded; null messages are skipped."""
-    raw = read_table_stream(spark, root, "topic_messages").where(F.col("value").isNotNull())
+    raw = read_table_stream(spark, root, "topic_messages", max_files_per_trigger).where(F.col("value").isNotNull())
     return messages.decode_messages(raw, keep=("timestamp",))
 
 
@@ -61,15 +61,19 @@ def dedup_stream(df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_S
     return df.withWatermark(arrival_col, f"{memory_seconds} seconds").dropDuplicatesWithinWatermark(["event_id"])
 
 
-def start_dead_letters(spark: SparkSession, root: str, out: str, trigger: dict | None = None):
-    letters = messages.dead_letters(decoded_topic_stream(spark, root))
+def start_dead_letters(
+    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+):
+    letters = messages.dead_letters(decoded_topic_stream(spark, root, max_files_per_trigger))
     return sinks.stream_table(
         letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW
     )
 
 
-def start_raw_events_from_topic(spark: SparkSession, root: str, out: str, trigger: dict | None = None):
-    good = messages.good_events(decoded_topic_stream(spark, root))
+def start_raw_events_from_topic(
+    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+):
+    good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger))
     kept = dedup_stream(events.derive_event_time(good, "timestamp", "broker_time"), "broker_time")
     rows = events.shape_raw_event_rows(kept)
     return sinks.stream_table(
@@ -144,15 +148,18 @@ def stream_window_aggregations(spark: SparkSession, root: str, out: str | None =
     return _stored(spark, f"{out}/aggregations", AGGREGATIONS)
 
 
-def stream_ingest_events(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None) -> DataFrame:
+def stream_ingest_events(
+    spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """The whole stream job over the topic; returns the raw_events table.
 
     With the default ``availableNow`` trigger each query processes what has
     landed and stops; rerunning on the same ``out`` resumes from the checkpoints.
     """
     out = out or run_dir(spark, "stream_ingest_events")
-    _run(start_dead_letters(spark, root, out, trigger))
-    _run(start_raw_events_from_topic(spark, root, out, trigger))
+    _run(start_dead_letters(spark, root, out, trigger, max_files_per_trigger))
+    _run(start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger))
     _run(start_window_aggregations(spark, out, trigger=trigger))
     return _stored(spark, f"{out}/raw_events", RAW_EVENTS)
 
