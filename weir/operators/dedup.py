@@ -28,9 +28,15 @@ ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 FOLD_LIMIT = 1000
 
 
-def first_arrival(df: DataFrame, key: str = "event_id", order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Keep the earliest arrival of every ``key`` value, with all its columns."""
-    row = F.struct(*[F.col(c) for c in df.columns])
+def first_arrival(
+    df: DataFrame, key: str = "event_id", order: Sequence[str] = ARRIVAL_ORDER, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the earliest arrival of every ``key`` value, with its ``columns`` (default all).
+
+    Naming only the columns a caller needs keeps the rest out of the shuffle.
+    """
+    keep = list(dict.fromkeys([key, *(columns or df.columns)]))
+    row = F.struct(*[F.col(c) for c in keep])
     best = F.min_by(row, F.struct(*[F.col(c) for c in order]))
     return df.groupBy(key).agg(best.alias("_first")).select("_first.*")
 

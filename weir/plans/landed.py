@@ -26,13 +26,18 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timed(df: DataFrame) -> DataFrame:
-    """Events with ``event_time`` (arrival-time fallback), ``parsed`` and ``metric``."""
-    return events.extract_metric(events.derive_event_time(df, "timestamp", "received_at"))
+    """Events with ``event_time`` (arrival-time fallback), ``parsed`` and, with a payload, ``metric``."""
+    df = events.derive_event_time(df, "timestamp", "received_at")
+    return events.extract_metric(df) if "payload" in df.columns else df
 
 
-def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
+# Columns the time-only reports carry through the dedup shuffle.
+TIME_COLUMNS = ("event_id", "source", "timestamp", "received_at")
+
+
+def first_arrivals(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """landed_events reduced to the first arrival of each id, with time and metric."""
-    return timed(dedup.first_arrival(landed(spark, root)))
+    return timed(dedup.first_arrival(landed(spark, root), columns=columns))
 
 
 def derive_event_time(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +142,7 @@ def event_time_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lags(spark: SparkSession, root: str) -> DataFrame:
-    df = first_arrivals(spark, root).where(F.col("parsed"))
+    df = first_arrivals(spark, root, TIME_COLUMNS).where(F.col("parsed"))
     return df.withColumn("lag_ms", millis_between(F.col("received_at"), F.col("event_time")))
 
 
@@ -220,7 +225,7 @@ def window_metrics_by_sensor(spark: SparkSession, root: str, window_seconds: int
 
 def source_activity_gaps(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
     """Quiet stretches longer than the threshold between consecutive event times."""
-    df = first_arrivals(spark, root).select("source", "event_time")
+    df = first_arrivals(spark, root, TIME_COLUMNS).select("source", "event_time")
     with_prev = with_previous(df, ["source"], "event_time", "event_time", floor_to(F.col("event_time"), 3600))
     gap_ms = millis_between(F.col("event_time"), F.col("previous"))
     return with_prev.where(gap_ms > gap_minutes * 60_000).select(
@@ -230,7 +235,7 @@ def source_activity_gaps(spark: SparkSession, root: str, gap_minutes: int = 10)
 
 def top_sources_per_day(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The busiest sources of each UTC day by deduplicated event count."""
-    counts = first_arrivals(spark, root).groupBy(utc_date(F.col("event_time")).alias("date"), "source").agg(
+    counts = first_arrivals(spark, root, TIME_COLUMNS).groupBy(utc_date(F.col("event_time")).alias("date"), "source").agg(
         F.count(F.lit(1)).alias("events")
     )
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.col("events").desc(), F.col("source")))

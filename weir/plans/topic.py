@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weir.functions import avro
@@ -229,11 +229,12 @@ def partition_offset_audit(spark: SparkSession, root: str) -> DataFrame:
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly dead letters per topic and error code, with the share of messages."""
     dec = decoded(spark, root, keep=("timestamp",)).withColumn("hour", utc_hour(F.col("broker_time")))
-    totals = dec.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"))
-    dead = dec.where(F.col("error_type").isNotNull()).groupBy("topic", "hour", "error_type").agg(
+    # one pass: counts per (topic, hour, outcome); a good message has a null error_type
+    groups = dec.groupBy("topic", "hour", "error_type").agg(
         F.count(F.lit(1)).alias("dead_letters"), F.count_if("framed").alias("framed")
     )
-    out = dead.join(totals, ["topic", "hour"])
+    per_hour = Window.partitionBy("topic", "hour")
+    out = groups.withColumn("messages", F.sum("dead_letters").over(per_hour)).where(F.col("error_type").isNotNull())
     return out.select(
         "topic", "hour", "error_type", "dead_letters", "messages",
         (F.col("dead_letters") / F.col("messages")).alias("share"), "framed",
