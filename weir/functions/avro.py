@@ -20,11 +20,16 @@ def _zigzag_sql(expr: str) -> str:
 
 
 def _varint_sql(zz: str) -> str:
-    """Bytes of an unsigned base-128 varint of the BIGINT expression ``zz``."""
-    more = f"(i < 9 AND shiftrightunsigned({zz}, 7 * (i + 1)) != 0)"
-    byte = f"((shiftrightunsigned({zz}, 7 * i) & 127) | CASE WHEN {more} THEN 128 ELSE 0 END)"
-    groups = f"filter(sequence(0, 9), i -> i = 0 OR shiftrightunsigned({zz}, 7 * i) != 0)"
-    return f"unhex(concat_ws('', transform({groups}, i -> lpad(hex({byte}), 2, '0'))))"
+    """Bytes of an unsigned base-128 varint of the BIGINT expression ``zz``.
+
+    ``zz`` is bound once to a lambda variable, so the expression tree stays
+    small however often the value is used.
+    """
+    more = "(i < 9 AND shiftrightunsigned(z, 7 * (i + 1)) != 0)"
+    byte = f"((shiftrightunsigned(z, 7 * i) & 127) | CASE WHEN {more} THEN 128 ELSE 0 END)"
+    groups = "filter(sequence(0, 9), i -> i = 0 OR shiftrightunsigned(z, 7 * i) != 0)"
+    encode = f"unhex(concat_ws('', transform({groups}, i -> lpad(hex({byte}), 2, '0'))))"
+    return f"element_at(transform(array({zz}), z -> {encode}), 1)"
 
 
 def avro_long_sql(expr: str) -> str:
@@ -34,7 +39,7 @@ def avro_long_sql(expr: str) -> str:
 
 def avro_bytes_sql(expr: str) -> str:
     """Avro ``bytes``: length then the bytes."""
-    return f"concat({avro_long_sql(f'octet_length({expr})')}, {expr})"
+    return f"element_at(transform(array({expr}), b -> concat({avro_long_sql('octet_length(b)')}, b)), 1)"
 
 
 def avro_string_sql(expr: str) -> str:
@@ -64,6 +69,11 @@ def encode_event(event_id: str = "event_id", source: str = "source", timestamp:
     )
 
 
+def encode_optional_string(expr: str = "version") -> Column:
+    """Avro ``["null", "string"]`` union: branch 0 for null, else branch 1 and the string."""
+    return F.expr(f"CASE WHEN {expr} IS NULL THEN X'00' ELSE concat(X'02', {avro_string_sql(expr)}) END")
+
+
 def encode_dead_letter() -> Column:
     """Avro binary of a DeadLetter record from the dead-letter columns."""
     return F.expr(

@@ -18,8 +18,23 @@ EVENT_FIELDS = ["event_id", "source", "timestamp", "payload"]
 BROKER_ORDER = ("broker_time", "topic", "partition", "offset")
 
 
-def topic_scan(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic(spark, root)
+def topic_scan(spark: SparkSession, root: str, out: str | None = None, stream: bool = True) -> DataFrame:
+    """The topic's records with the broker source schema, null messages skipped.
+
+    As a stream (the default) the scan commits its progress to a checkpoint
+    under ``out``: a rerun on the same ``out`` resumes after the last committed
+    file or offset, and the first run starts at the earliest record.
+    """
+    if not stream:
+        return read_topic(spark, root)
+    from weir.schemas import TOPIC_MESSAGES
+    from weir.session import run_dir
+    from weir.sources import sinks
+
+    out = out or run_dir(spark, "topic_scan")
+    query = sinks.stream_table(read_topic(spark, root, stream=True), f"{out}/records", f"{out}/_checkpoints/records")
+    query.awaitTermination()
+    return spark.read.schema(TOPIC_MESSAGES).parquet(f"{out}/records")
 
 
 def strip_frame_header(spark: SparkSession, root: str) -> DataFrame:
@@ -149,15 +164,31 @@ def message_format_mix(spark: SparkSession, root: str) -> DataFrame:
 def roundtrip_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: decoded events, and how many re-encode to exactly their bytes.
 
-    A mismatch is not an error: the encoder writes one map block with the
+    Each message is read with the writer schema its frame names (as
+    ``read_with_newer_schema`` does) and written back with the same schema and
+    frame. A mismatch is not an error: the encoder writes one map block in the
     decoded entry order, so multi-block maps, repeated keys, trailing bytes or
     replaced invalid UTF-8 re-encode differently while the event is the same.
     """
-    framed, body, _ = messages.frame_columns()
-    dec = messages.good_events(decoded(spark, root))
-    again = dec.withColumn("_again", avro.encode_event()).withColumn("_body", body)
-    same = F.col("_again") == F.col("_body")
-    out = again.groupBy("topic").agg(
+    from weir.schemas import EVENT_V2_AVRO_SCHEMA
+
+    layouts = F.broadcast(writer_layouts(spark, root, EVENT_V2_AVRO_SCHEMA))
+    framed, body, schema_id = messages.frame_columns()
+    staged = (
+        read_table(spark, root, "topic_messages")
+        .where(F.col("value").isNotNull())
+        .select(*POSITION, "value", framed.alias("framed"), body.alias("body"), schema_id.alias("schema_id"))
+        .join(layouts, "schema_id", "left")
+        .withColumn("writer", F.when(F.col("framed"), F.coalesce("layout", F.lit(0))).otherwise(F.lit(1)))
+    )
+    dec = messages.good_events(messages._decode(staged, [*POSITION, "value", "framed", "writer"], "writer"))
+    record = F.when(
+        F.col("writer") == 2, F.concat(avro.encode_event(), avro.encode_optional_string("version"))
+    ).otherwise(avro.encode_event())
+    again = F.when(F.col("framed"), F.concat(F.substring("value", 1, 5), record)).otherwise(record)
+    dec = dec.withColumn("_same", again == F.col("value"))
+    same = F.col("_same")
+    out = dec.groupBy("topic").agg(
         F.count(F.lit(1)).alias("decoded"),
         F.count_if(same).alias("exact"),
         F.count_if(~same).alias("mismatches"),
