@@ -31,6 +31,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
+    # Stream state (dedup ids, open windows) lives in RocksDB: it spills to
+    # local disk and checkpoints incrementally instead of holding all in heap.
+    settings["spark.sql.streaming.stateStore.providerClass"] = (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+    settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
