@@ -5,10 +5,10 @@ allowance past the window's end. That needs, for every row, the largest event
 time over all earlier arrivals: a running maximum over the whole table. It is
 computed in two levels so that no task sees more than one time slice:
 
-1. the maximum per arrival bucket (a partial aggregate);
-2. a prefix maximum over the bucket table, whose size is the time span divided
-   by the bucket width, not the row count; it is joined back, broadcast when
-   its measured size allows;
+1. the maximum per arrival bucket (a partial aggregate); the bucket width is
+   sized from the data so a bucket holds about a million rows;
+2. a prefix maximum over the bucket table (about rows / 1e6 rows long); it is
+   joined back, broadcast when its measured size allows;
 3. a running maximum inside each bucket, in arrival order.
 """
 
@@ -25,18 +25,41 @@ from weir.operators.joins import checked_join
 ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 
 
+# Rows per arrival bucket the bucket width aims at, and its bounds.
+BUCKET_TARGET_ROWS = 1_000_000
+MIN_BUCKET_US = 1_000
+MAX_BUCKET_US = 3_600_000_000
+
+
+def bucket_width_us(df: DataFrame, arrival: str, target_rows: int = BUCKET_TARGET_ROWS) -> int:
+    """Arrival-bucket width that puts about ``target_rows`` rows in a bucket.
+
+    One small aggregate (count and time range) sizes the buckets from the data,
+    so a bucket stays a bounded amount of work however large the input is,
+    and the bucket table stays about ``rows / target_rows`` long.
+    """
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(arrival)).alias("lo"), F.max(F.unix_micros(arrival)).alias("hi")
+    ).first()
+    if not stats.n:
+        return MAX_BUCKET_US
+    width = (stats.hi - stats.lo + 1) * target_rows // stats.n
+    return int(min(max(width, MIN_BUCKET_US), MAX_BUCKET_US))
+
+
 def with_prior_max(
     df: DataFrame,
     time_col: str = "event_time",
     order: Sequence[str] = ARRIVAL_ORDER,
-    bucket_seconds: int = 60,
+    bucket_us: int | None = None,
     out_col: str = "prior_max",
 ) -> DataFrame:
     """Add the largest ``time_col`` among rows arriving strictly earlier (null if none)."""
-    bucket_us = bucket_seconds * 1_000_000
     arrival = order[0]
+    bucket_us = bucket_us or bucket_width_us(df, arrival)
     keyed = df.withColumn("_abucket", F.floor(F.unix_micros(F.col(arrival)) / bucket_us))
     per_bucket = keyed.groupBy("_abucket").agg(F.max(time_col).alias("_bmax"))
+    # the bucket table has one row per non-empty bucket: a single ordered pass suffices
     running = Window.orderBy("_abucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_abucket", F.max("_bmax").over(running).alias("_before_bucket"))
     inside = Window.partitionBy("_abucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
