@@ -51,12 +51,18 @@ def _store_raw_events(rows: DataFrame, out: str, replace_written_partitions: boo
 
 
 def _store_aggregations(rows: DataFrame, out: str, replace_written_partitions: bool = False) -> DataFrame:
+    """Write the aggregations table by source and window date; return the rows written.
+
+    The rows are staged once in a few files first: the partitioned table has a
+    file per source and day, which is the layout readers prune on but a slow
+    way to hand the same rows back to the caller.
+    """
+    staged = _stage(sinks.with_window_date(rows), f"{out}/staging/aggregations")
     sinks.write_table(
-        sinks.with_window_date(rows), f"{out}/aggregations", partition_by=("source", "window_date"),
+        staged, f"{out}/aggregations", partition_by=("source", "window_date"),
         replace_written_partitions=replace_written_partitions,
     )
-    stored = sinks.read_stored(rows.sparkSession, f"{out}/aggregations", AGGREGATIONS_STORED)
-    return stored.select(*AGGREGATIONS.fieldNames())
+    return staged.select(*AGGREGATIONS.fieldNames())
 
 
 def aggregate_not_late(
