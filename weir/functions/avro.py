@@ -28,7 +28,11 @@ def _varint_sql(zz: str) -> str:
     more = "(i < 9 AND shiftrightunsigned(z, 7 * (i + 1)) != 0)"
     byte = f"((shiftrightunsigned(z, 7 * i) & 127) | CASE WHEN {more} THEN 128 ELSE 0 END)"
     groups = "filter(sequence(0, 9), i -> i = 0 OR shiftrightunsigned(z, 7 * i) != 0)"
-    encode = f"unhex(concat_ws('', transform({groups}, i -> lpad(hex({byte}), 2, '0'))))"
+    general = f"unhex(concat_ws('', transform({groups}, i -> lpad(hex({byte}), 2, '0'))))"
+    # one and two bytes (values below 16384) are the common case: short strings and maps
+    one = "unhex(lpad(hex(z), 2, '0'))"
+    two = "unhex(concat(hex((z & 127) | 128), lpad(hex(shiftright(z, 7)), 2, '0')))"
+    encode = f"CASE WHEN z >= 0 AND z < 128 THEN {one} WHEN z >= 0 AND z < 16384 THEN {two} ELSE {general} END"
     return f"element_at(transform(array({zz}), z -> {encode}), 1)"
 
 

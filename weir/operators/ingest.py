@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weir.functions.clock import iso_utc_text
 from weir.functions.pyjson import json_canonical, json_items, python_str_fields
+from weir.operators.parallel import spread
 from weir.schemas import SOURCE_TYPES
 
 
@@ -25,7 +26,7 @@ def _point(item):
 def usable_responses(responses: DataFrame) -> DataFrame:
     """2xx responses with their parsed bodies; everything else is quarantined."""
     ok_status = F.col("http_status").between(200, 299)
-    return responses.where(ok_status).withColumn("_parsed", json_items(F.col("body")))
+    return spread(responses.where(ok_status)).withColumn("_parsed", json_items(F.col("body")))
 
 
 def rest_data_points(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,7 +76,7 @@ def socket_data_points(frames: DataFrame, keep: tuple[str, ...] = (), distinct:
     """
     if distinct:
         frames = distinct_frames(frames)
-    parsed = frames.withColumn("_json", json_canonical(F.col("frame")))
+    parsed = spread(frames).withColumn("_json", json_canonical(F.col("frame")))
     text_value = F.to_json(F.struct(F.col("frame").alias("value")))
     wrapped, point = _point(F.col("_json"))
     return parsed.select(

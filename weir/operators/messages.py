@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weir.functions import avro
+from weir.operators.parallel import spread
 
 POSITION = ("topic", "partition", "offset")
 
@@ -51,7 +52,7 @@ def strip_frame_header(messages: DataFrame) -> DataFrame:
 
 def _decode(df: DataFrame, passthrough: list[str], writer_col: str | None) -> DataFrame:
     schema = T.StructType([df.schema[c] for c in passthrough] + DECODED_FIELDS.fields)
-    return df.mapInArrow(
+    return spread(df).mapInArrow(
         lambda batches: avro.decode_batches(batches, passthrough, "body", writer_col), schema
     )
 

@@ -1,0 +1,21 @@
+"""Spreading Python-side work over all task slots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's task slots when its input is a few files.
+
+    A landed table stored as a few files is read by a few tasks; the Python
+    steps (Avro reading, JSON parsing) would then run on a few cores. The check
+    counts input files (no query runs); inputs of many files, and streams,
+    pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= slots:
+        return df
+    return df.repartition(slots)
