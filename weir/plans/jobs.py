@@ -188,10 +188,12 @@ GROUP BY source, date
 
 
 def merge_window_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Stored window partials merged into one row per source and window."""
     return windows.merge_partials(read_table(spark, root, "window_partials"))
 
 
 def rollup_partials_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Stored minute partials rolled up to hours per source."""
     return windows.rollup_hourly(read_table(spark, root, "window_partials"))
 
 

@@ -22,6 +22,7 @@ MEMORY_EXTRA_SECONDS = 60
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed_events table under ``root``."""
     return read_table(spark, root, "landed_events")
 
 
@@ -41,24 +42,29 @@ def first_arrivals(spark: SparkSession, root: str, columns: tuple[str, ...] | No
 
 
 def derive_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Event time (ms) of every landed row and whether its own text parsed."""
     df = events.derive_event_time(landed(spark, root))
     return df.select(*POSITION, "event_time", "parsed")
 
 
 def shape_raw_event_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row shaped as a raw_events row (typed time, UTC date, ingest time)."""
     df = events.derive_event_time(landed(spark, root))
     return events.shape_raw_event_rows(df, keep=tuple(POSITION))
 
 
 def extract_metric(spark: SparkSession, root: str) -> DataFrame:
+    """The metric of every landed row: ``payload["value"]`` under the Java double rule."""
     return events.extract_metric(landed(spark, root)).select(*POSITION, "metric")
 
 
 def dedup_first_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest arrival of every event id, with all its columns."""
     return dedup.first_arrival(landed(spark, root)).select(*LANDED_COLUMNS)
 
 
 def dedup_with_expiry(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
+    """Arrivals kept by the stream job's dedup: memory of window + 60 s after each kept copy."""
     memory = window_seconds + MEMORY_EXTRA_SECONDS
     return dedup.dedup_with_expiry(landed(spark, root), memory).select(*LANDED_COLUMNS)
 
@@ -218,6 +224,7 @@ def window_metrics(spark: SparkSession, root: str, window_seconds: int = 60) ->
 
 
 def window_metrics_by_sensor(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
+    """Count, sum and average per source, sensor and 60 s window over first arrivals."""
     df = first_arrivals(spark, root).withColumn("sensor", F.try_element_at("payload", F.lit("sensor")))
     agg = windows.window_aggregate(df, window_seconds, keys=("source", "sensor"))
     return agg.select("source", "sensor", "window_start", "window_end", "event_count", "metric_sum", "metric_avg")

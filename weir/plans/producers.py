@@ -16,22 +16,27 @@ ENVELOPE = ["event_id", "source", "timestamp", "payload"]
 
 
 def flatten_rest_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Data points of landed REST bodies: one per array element, or one per body."""
     return ingest.flatten_rest_bodies(read_table(spark, root, "rest_responses"))
 
 
 def normalise_socket_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one data point per distinct socket frame."""
     return ingest.normalise_socket_frames(read_table(spark, root, "socket_frames"))
 
 
 def data_points(spark: SparkSession, root: str) -> DataFrame:
+    """Data points of both origins, keyed by (origin, id, position)."""
     return ingest.all_data_points(read_table(spark, root, "rest_responses"), read_table(spark, root, "socket_frames"))
 
 
 def stringify_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Data points with every top-level field as Python ``str()`` text."""
     return ingest.stringify(data_points(spark, root)).select("origin", "id", "position", "payload")
 
 
 def build_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Events built from the data points, routed to the topic of their source type."""
     points = ingest.stringify(data_points(spark, root))
     return ingest.build_envelopes(points)
 

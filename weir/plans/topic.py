@@ -38,30 +38,37 @@ def topic_scan(spark: SparkSession, root: str, out: str | None = None, stream: b
 
 
 def strip_frame_header(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-null message without its registry frame, with the frame's schema id."""
     return messages.strip_frame_header(read_table(spark, root, "topic_messages"))
 
 
 def decoded(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every non-null message decoded, with its original value and ``keep`` columns."""
     return messages.decode_messages(read_table(spark, root, "topic_messages"), keep=keep)
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Event fields or an error code and message for every non-null message."""
     return decoded(spark, root).select(*POSITION, *EVENT_FIELDS, "error_type", "error_message")
 
 
 def split_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The dead-letter output of decoding: position, error and the untouched bytes."""
     return messages.dead_letters(decoded(spark, root))
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Headerless Avro messages of the producer envelopes that fit the Event schema."""
     return messages.encode_events(read_table(spark, root, "outbound_events"))
 
 
 def wrap_rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-letter records of the producer envelopes that do not fit the Event schema."""
     return messages.wrap_rejected_events(read_table(spark, root, "outbound_events"))
 
 
 def encode_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Avro DeadLetter messages of the topic's dead letters, for each ``.dlq`` topic."""
     return messages.encode_dead_letters(messages.dead_letters(decoded(spark, root)))
 
 
@@ -69,6 +76,7 @@ def encode_dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_schema_per_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Newest schema version and id of every registry subject."""
     versions = read_table(spark, root, "schema_versions")
     latest = F.max_by(F.struct("version", "schema_id", "schema_json"), "version")
     out = versions.groupBy("subject").agg(latest.alias("_l"), F.count_distinct("version").alias("versions"))
@@ -228,6 +236,7 @@ def flow_counts_of(raw: DataFrame, memory_seconds: int = 120) -> DataFrame:
 
 
 def flow_counts(spark: SparkSession, root: str, memory_seconds: int = 120) -> DataFrame:
+    """Flow counters per topic of the batch ingest job over the whole topic."""
     return flow_counts_of(read_table(spark, root, "topic_messages"), memory_seconds)
 
 

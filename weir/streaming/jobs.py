@@ -64,6 +64,7 @@ def dedup_stream(df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_S
 def start_dead_letters(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
+    """Start query 1: the topic's undecodable messages appended to ``<out>/dead_letters``."""
     letters = messages.dead_letters(decoded_topic_stream(spark, root, max_files_per_trigger))
     return sinks.stream_table(
         letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW
@@ -73,6 +74,7 @@ def start_dead_letters(
 def start_raw_events_from_topic(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
+    """Start query 2 over the topic: decode, dedup on broker time, append raw_events."""
     good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger))
     kept = dedup_stream(events.derive_event_time(good, "timestamp", "broker_time"), "broker_time")
     rows = events.shape_raw_event_rows(kept)
@@ -82,6 +84,7 @@ def start_raw_events_from_topic(
 
 
 def start_raw_events_from_landed(spark: SparkSession, root: str, out: str, trigger: dict | None = None):
+    """Start query 2 over landed events: dedup on arrival time, append raw_events."""
     landed = read_table_stream(spark, root, "landed_events")
     kept = dedup_stream(events.derive_event_time(landed), "received_at")
     rows = events.shape_raw_event_rows(kept)
@@ -91,6 +94,7 @@ def start_raw_events_from_landed(spark: SparkSession, root: str, out: str, trigg
 
 
 def raw_events_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The stored raw_events as a stream (files committed by query 2)."""
     return spark.readStream.schema(RAW_EVENTS).parquet(f"{out}/raw_events")
 
 
@@ -129,12 +133,14 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the dead-letter stream to the end of the landed topic; return its table."""
     out = out or run_dir(spark, "stream_dead_letters")
     _run(start_dead_letters(spark, root, out))
     return _stored(spark, f"{out}/dead_letters", DEAD_LETTERS)
 
 
 def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the landed-events dedup stream to the end; return the raw_events table."""
     out = out or run_dir(spark, "stream_dedup_events")
     _run(start_raw_events_from_landed(spark, root, out))
     return _stored(spark, f"{out}/raw_events", RAW_EVENTS)
