@@ -131,3 +131,15 @@ def test_aggregations_job_matches_walk(spark, scratch):
         assert r.event_count == count
         assert r.metric_sum == pytest.approx(total, rel=1e-9, nan_ok=True)
         assert r.metric_avg == pytest.approx(total / count, rel=1e-9, nan_ok=True)
+
+
+def test_hot_id_holding_a_third_of_rows(spark):
+    """One id with a third of all arrivals takes the split path automatically."""
+    n_hot, n_other = 1500, 3000
+    times = [2.5 * i for i in range(n_hot)] + [float(i % 400) for i in range(n_other)]
+    ids = ["hot"] * n_hot + [f"id-{i % 1200}" for i in range(n_other)]
+    df = _events(spark, times, ids)
+    kept = dedup.dedup_with_expiry(df, 120)
+    assert _positions(kept) == brute_expiry([r.asDict() for r in df.collect()], 120_000_000)
+    hot_kept = kept.where(F.col("event_id") == "hot").count()
+    assert hot_kept == len(range(0, int(2.5 * n_hot), 120))

@@ -107,6 +107,10 @@ def test_stream_flow_counts_match_batch(spark, scratch):
         assert (s.messages, s.null_messages, s.consumed, s.parse_errors) == (b.messages, b.null_messages, b.consumed, b.parse_errors)
         assert s.messages - s.null_messages == s.consumed + s.parse_errors
         assert s.written <= b.written
+    decoded = topic.decode_messages(spark, root).where(F.col("error_type").isNull())
+    ids = {r.topic: r[1] for r in decoded.groupBy("topic").agg(F.count_distinct("event_id")).collect()}
+    assert sum(s.written for s in stream.values()) >= decoded.select("event_id").distinct().count()
+    assert all(stream[t].written >= 1 for t in ids)
 
 
 def test_stream_producers_match_batch_jobs(spark, scratch):
