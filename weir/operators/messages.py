@@ -50,7 +50,12 @@ def strip_frame_header(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decode(df: DataFrame, passthrough: list[str], writer_col: str | None) -> DataFrame:
+def decode_bodies(df: DataFrame, passthrough: list[str], writer_col: str | None = None) -> DataFrame:
+    """Decode the frame-less ``body`` column of ``df`` as Avro Events.
+
+    ``passthrough`` columns are kept; ``writer_col`` optionally names the writer
+    layout per row (1 Event, 2 Event with version, other values are errors).
+    """
     schema = T.StructType([df.schema[c] for c in passthrough] + DECODED_FIELDS.fields)
     return spread(df).mapInArrow(
         lambda batches: avro.decode_batches(batches, passthrough, "body", writer_col), schema
@@ -76,7 +81,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_
         *cols, framed.alias("framed"), body.alias("body"), schema_id.alias("schema_id")
     )
     passthrough = [c for c in staged.columns if c not in ("body",)]
-    decoded = _decode(staged, passthrough, "schema_id" if use_writer_schema else None)
+    decoded = decode_bodies(staged, passthrough, "schema_id" if use_writer_schema else None)
     return decoded.drop("schema_id")
 
 

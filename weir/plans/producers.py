@@ -70,12 +70,17 @@ def socket_connection_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publish_events(envelopes: DataFrame, keys: list[str], out: str | None = None) -> DataFrame:
+def publish_events(
+    envelopes: DataFrame, keys: list[str], out: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Encode envelopes; write messages by topic and rejected ones to ``<topic>.dlq``.
 
-    Returns the published rows with their keys, envelope and ``value``.
+    With ``kafka_servers`` the messages (topic, value) are also sent to the
+    broker. Returns the published rows with their keys, envelope and ``value``.
     """
     good = envelopes.where(messages.publishable()).select(*keys, "topic", *ENVELOPE, encode_event().alias("value"))
+    if kafka_servers:
+        sinks.publish(good.select("topic", "value"), None, kafka_servers)
     if not out:
         return good
     schema = good.schema

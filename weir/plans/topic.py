@@ -142,7 +142,7 @@ def read_with_newer_schema(spark: SparkSession, root: str, reader_json: str | No
         .withColumn("writer", F.when(F.col("framed"), F.coalesce("layout", F.lit(0))).otherwise(F.lit(1)))
         .select(*POSITION, "body", "writer")
     )
-    out = messages._decode(staged, [*POSITION, "writer"], "writer")
+    out = messages.decode_bodies(staged, [*POSITION, "writer"], "writer")
     return messages.good_events(out).select(*POSITION, *EVENT_FIELDS, "version")
 
 
@@ -189,10 +189,9 @@ def roundtrip_audit(spark: SparkSession, root: str) -> DataFrame:
         .join(layouts, "schema_id", "left")
         .withColumn("writer", F.when(F.col("framed"), F.coalesce("layout", F.lit(0))).otherwise(F.lit(1)))
     )
-    dec = messages.good_events(messages._decode(staged, [*POSITION, "value", "framed", "writer"], "writer"))
-    record = F.when(
-        F.col("writer") == 2, F.concat(avro.encode_event(), avro.encode_optional_string("version"))
-    ).otherwise(avro.encode_event())
+    dec = messages.good_events(messages.decode_bodies(staged, [*POSITION, "value", "framed", "writer"], "writer"))
+    version = F.when(F.col("writer") == 2, avro.encode_optional_string("version")).otherwise(F.lit(b""))
+    record = F.concat(avro.encode_event(), version)
     again = F.when(F.col("framed"), F.concat(F.substring("value", 1, 5), record)).otherwise(record)
     dec = dec.withColumn("_same", again == F.col("value"))
     same = F.col("_same")
