@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weir.functions.clock import floor_to, millis_between, utc_date, utc_hour
 from weir.functions.parsing import clamp_window, java_double
-from weir.operators import dedup, events, lateness, windows
+from weir.operators import dedup, events, lateness, metrics, windows
 from weir.operators.sequences import with_previous
 from weir.sources.tables import read_table
 
@@ -154,13 +154,8 @@ def _lags(spark: SparkSession, root: str) -> DataFrame:
 
 def processing_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per source: the worst arrival lag, the event that had it, and the mean lag."""
-    df = _lags(spark, root)
-    return df.groupBy("source").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max("lag_ms").alias("max_lag_ms"),
-        F.min_by("event_id", F.struct((-F.col("lag_ms")).alias("neg"), F.col("event_id"))).alias("worst_event_id"),
-        F.avg("lag_ms").alias("mean_lag_ms"),
-    )
+    firsts = first_arrivals(spark, root, TIME_COLUMNS).where(F.col("parsed"))
+    return metrics.lag_by_source(firsts, "event_time", "received_at")
 
 
 # Rank error of the quantile sketch: 1 / accuracy of the group size.

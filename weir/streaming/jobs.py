@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.functions.avro import encode_event
-from weir.functions.clock import add_seconds, floor_to, millis_between
-from weir.operators import events, ingest, messages
+from weir.functions.clock import add_seconds, floor_to
+from weir.operators import events, ingest, messages, metrics
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
@@ -311,18 +311,15 @@ def stream_processing_lag(spark: SparkSession, root: str, out: str | None = None
     out = out or run_dir(spark, "stream_processing_lag")
     _run(start_raw_events_from_landed(spark, root, out))
     raw = raw_events_stream(spark, out)
-    lag = millis_between(F.col("written_at"), F.col("timestamp"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.withColumn("written_at", F.current_timestamp()).withColumn("lag_ms", lag)
-        timed.groupBy("source").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.max("lag_ms").alias("max_lag_ms"),
-            F.min_by("event_id", F.struct((-F.col("lag_ms")).alias("neg"), F.col("event_id"))).alias("worst_event_id"),
-            F.max("written_at").alias("written_at"),
-        ).write.mode("overwrite").parquet(f"{out}/lag/batch_id={batch_id}")
+        timed = batch.withColumn("written_at", F.current_timestamp())
+        lags = metrics.lag_by_source(timed, "timestamp", "written_at").withColumn("written_at", F.current_timestamp())
+        lags.write.mode("overwrite").parquet(f"{out}/lag/batch_id={batch_id}")
 
     q = raw.writeStream.foreachBatch(report).option("checkpointLocation", f"{out}/_checkpoints/lag").trigger(**AVAILABLE_NOW).start()
     _run(q)
-    return spark.read.parquet(f"{out}/lag").select("batch_id", "source", "events", "max_lag_ms", "worst_event_id", "written_at")
+    return spark.read.parquet(f"{out}/lag").select(
+        "batch_id", "source", "events", "max_lag_ms", "worst_event_id", "mean_lag_ms", "written_at"
+    )
 
