@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timezone
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root
 from weir.functions import avro
 from weir.plans import landed, producers, topic
@@ -164,3 +167,83 @@ def test_socket_connection_stats(spark):
             e[2] += 1
     got = {r.connection_id: [r.frames, r.objects, r.unparsed] for r in producers.socket_connection_stats(spark, ROOT).collect()}
     assert got == dict(expected)
+
+
+ISO = re.compile(
+    r"^(\d{4}-\d{2}-\d{2})[Tt](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?([Zz]|[+-]\d{2}:\d{2})$"
+)
+
+
+def _instant_us(text):
+    """Epoch microseconds (truncated to ms) of a full ISO-8601 instant, else None."""
+    from datetime import date
+
+    m = ISO.match(text)
+    if not m:
+        return None
+    day, hh, mm, ss, frac, zone = m.groups()
+    try:
+        d = date.fromisoformat(day)
+    except ValueError:
+        return None
+    if int(hh) > 23 or int(mm) > 59 or int(ss) > 59:
+        return None
+    offset = 0
+    if zone not in ("Z", "z"):
+        sign = -1 if zone[0] == "-" else 1
+        oh, om = int(zone[1:3]), int(zone[4:6])
+        if oh > 18 or om > 59:
+            return None
+        offset = sign * (oh * 3600 + om * 60)
+    seconds = (d - date(1970, 1, 1)).days * 86400 + int(hh) * 3600 + int(mm) * 60 + int(ss) - offset
+    millis = int((frac or ".0")[1:4].ljust(3, "0"))
+    return (seconds * 1000 + millis) * 1000
+
+
+def _us(ts):
+    return round(ts.replace(tzinfo=timezone.utc).timestamp() * 1_000_000) if ts.tzinfo is None else round(ts.timestamp() * 1_000_000)
+
+
+def test_batch_ingest_events_matches_walk(spark, scratch):
+    from weir.plans import jobs
+    from weir.plans.landed import java_double
+
+    root = data_root("odd")
+    good = []
+    for r in spark.read.parquet(f"{root}/topic_messages.parquet").collect():
+        if r.value is None:
+            continue
+        event, code = _decode(bytes(r.value))
+        if code:
+            continue
+        arrival = _us(r.timestamp)
+        et = _instant_us(event[2])
+        if et is None:
+            et = arrival - arrival % 1000
+        good.append(((arrival, r.topic, r.partition, r.offset), event, et))
+    good.sort(key=lambda g: g[0])
+    prior, running, last_kept, kept = {}, None, {}, []
+    for key, event, et in good:
+        prior[key] = running
+        running = et if running is None else max(running, et)
+        last = last_kept.get(event[0])
+        if last is None or key[0] - last >= 120_000_000:
+            last_kept[event[0]] = key[0]
+            kept.append((key, event, et))
+    metric_rows = spark.createDataFrame([(e[3].get("value"),) for _, e, _ in kept], "v string")
+    metrics = [r.m for r in metric_rows.select(java_double(F.col("v")).alias("m")).collect()]
+    expected = defaultdict(lambda: [0, 0.0])
+    for (key, event, et), m in zip(kept, metrics):
+        start = et - et % 60_000_000
+        if prior[key] is not None and prior[key] >= start + 65_000_000:
+            continue
+        e = expected[(event[1], start)]
+        e[0] += 1
+        e[1] += 0.0 if m is None else m
+    got = {(r.source, _us(r.window_start)): r for r in jobs.batch_ingest_events(spark, root, out=scratch).collect()}
+    assert set(got) == set(expected)
+    for k, r in got.items():
+        assert r.event_count == expected[k][0]
+        assert math.isclose(r.metric_sum, expected[k][1], rel_tol=1e-9, abs_tol=1e-9) or (
+            math.isnan(r.metric_sum) and math.isnan(expected[k][1])
+        )
