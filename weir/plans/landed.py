@@ -206,7 +206,8 @@ def partition_watermark_lag(spark: SparkSession, root: str, allowance_seconds: i
 def source_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Source spellings that collide after trimming white space and lower-casing."""
     per_source = landed(spark, root).groupBy("source").agg(F.count(F.lit(1)).alias("events"))
-    norm = F.lower(F.regexp_replace("source", r"^\s+|\s+$", ""))
+    # white space in the Unicode sense, as Python's str.strip() removes it
+    norm = F.lower(F.regexp_replace("source", r"(?U)^\s+|\s+$", ""))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("norm"))
     out = per_source.withColumn("norm", norm).withColumn("spellings", spellings)
     return out.where(F.col("spellings") >= 2).select("source", "norm", "events", "spellings")
