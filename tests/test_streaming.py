@@ -43,11 +43,14 @@ def test_late_and_duplicate_stream(spark, scratch):
         _land(spark, table, rows, LANDED_EVENTS)
         streams._run(streams.start_raw_events_from_landed(spark, root, out))
         streams._run(streams.start_window_aggregations(spark, out))
+        late = streams.stream_late_events(spark, root, out=os.path.join(scratch, "late"))
     raw = spark.read.parquet(f"{out}/raw_events")
     assert raw.count() == 9
     assert sorted(r.event_id for r in raw.collect()) == sorted(["a", "b", "c", "d", "late", "open", "a2", "z", "y"])
     aggs = {r.window_start: r.event_count for r in spark.read.parquet(f"{out}/aggregations").collect()}
     assert aggs == {BASE: 2, BASE + timedelta(seconds=180): 4}
+    # the one event the aggregates leave out is reported by the side stream
+    assert [r.event_id for r in late.collect()] == ["late"]
 
 
 def _split_topic(spark, src_root, dst_root, parts=3):
