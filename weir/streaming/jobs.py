@@ -268,6 +268,27 @@ def stream_rest_to_topic(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
+def _high_water_before(spark: SparkSession, path: str, batch_id: int):
+    """Newest event time of all batches before ``batch_id`` (None before the first).
+
+    Each batch stores the running maximum, so normally only the previous
+    batch's one-row folder is read; a gap in batch ids falls back to a scan.
+    """
+    previous = f"{path}/batch_id={batch_id - 1}"
+    if batch_id > 0 and _exists(spark, previous):
+        return spark.read.parquet(previous).first()["max_event_time"]
+    if not _exists(spark, path):
+        return None
+    earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return earlier.agg(F.max("max_event_time")).first()[0]
+
+
+LATE_EVENTS_SCHEMA = (
+    "event_id string, source string, event_time timestamp, window_end timestamp, watermark timestamp, "
+    "payload map<string,string>, batch_id int"
+)
+
+
 def stream_late_events(
     spark: SparkSession, root: str, out: str | None = None, window_seconds: int = WINDOW_SECONDS,
     allowance_seconds: int = ALLOWANCE_SECONDS,
@@ -276,33 +297,30 @@ def stream_late_events(
 
     The aggregate query's watermark is the newest event time of earlier
     batches minus the allowance; the same high-water mark is kept here per
-    batch, so a row is late exactly when that query leaves it out.
+    batch, so a row is late exactly when that query leaves it out. A replayed
+    batch reads the same earlier mark and overwrites its own output.
     """
     out = out or run_dir(spark, "stream_late_events")
     _run(start_raw_events_from_landed(spark, root, out))
     raw = raw_events_stream(spark, out)
+    marks = f"{out}/high_water"
 
     def flag_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if _exists(spark, f"{out}/high_water"):
-            hw = spark.read.parquet(f"{out}/high_water").where(F.col("batch_id") < batch_id)
-            prior = hw.agg(F.max("max_event_time")).first()[0]
+        prior = _high_water_before(spark, marks, batch_id)
         window_end = add_seconds(floor_to(F.col("timestamp"), window_seconds), window_seconds)
-        flagged = batch.withColumn("window_end", window_end).withColumn(
-            "watermark", F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {allowance_seconds} SECONDS")
-        )
-        late = flagged.where(F.col("window_end") <= F.col("watermark"))
-        late.select("event_id", "source", F.col("timestamp").alias("event_time"), "window_end", "watermark", "payload").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/late_events/batch_id={batch_id}")
-        batch.agg(F.max("timestamp").alias("max_event_time")).write.mode("overwrite").parquet(
-            f"{out}/high_water/batch_id={batch_id}"
+        watermark = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {allowance_seconds} SECONDS")
+        flagged = batch.withColumn("window_end", window_end).withColumn("watermark", watermark)
+        late = flagged.where(F.col("window_end") <= F.col("watermark")).select(
+            "event_id", "source", F.col("timestamp").alias("event_time"), "window_end", "watermark", "payload"
         )
+        late.write.mode("overwrite").parquet(f"{out}/late_events/batch_id={batch_id}")
+        running = batch.agg(F.greatest(F.max("timestamp"), F.lit(prior).cast("timestamp")).alias("max_event_time"))
+        running.write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
 
-    q = raw.writeStream.foreachBatch(flag_batch).option("checkpointLocation", f"{out}/_checkpoints/late").trigger(**AVAILABLE_NOW).start()
-    _run(q)
+    q = raw.writeStream.foreachBatch(flag_batch).option("checkpointLocation", f"{out}/_checkpoints/late")
+    _run(q.trigger(**AVAILABLE_NOW).start())
     if not _exists(spark, f"{out}/late_events"):
-        return spark.createDataFrame([], "event_id string, source string, event_time timestamp, window_end timestamp, watermark timestamp, payload map<string,string>, batch_id int")
+        return spark.createDataFrame([], LATE_EVENTS_SCHEMA)
     return spark.read.parquet(f"{out}/late_events")
 
 
