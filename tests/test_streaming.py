@@ -124,3 +124,25 @@ def test_stream_producers_match_batch_jobs(spark, scratch):
     batch = sorted(map(key, producers.socket_producer_job(spark, root).collect()))
     stream = sorted(map(key, streams.stream_socket_to_topic(spark, root, out=scratch).collect()))
     assert batch == stream
+
+
+def test_stream_windows_match_their_raw_events(spark, scratch):
+    """Every window the stream emits holds the count and sum of its stored raw events."""
+    from weir.operators import events, windows
+
+    root = data_root("odd")
+    emitted = streams.stream_window_aggregations(spark, root, out=scratch).collect()
+    raw = events.extract_metric(spark.read.parquet(os.path.join(scratch, "raw_events")))
+    expected = {
+        (r.source, r.window_start): r
+        for r in windows.window_aggregate(raw.withColumnRenamed("timestamp", "event_time"), 60).collect()
+    }
+    assert emitted
+    for r in emitted:
+        e = expected[(r.source, r.window_start)]
+        assert r.event_count == e.event_count
+        assert r.metric_sum == e.metric_sum or (r.metric_sum != r.metric_sum and e.metric_sum != e.metric_sum) or abs(
+            r.metric_sum - e.metric_sum
+        ) <= 1e-9 * max(1.0, abs(e.metric_sum))
+    newest = max(k[1] for k in expected)
+    assert all(r.window_start < newest for r in emitted)
