@@ -67,3 +67,11 @@ def test_sql_over_raw_events_prunes_partitions(spark, scratch):
     kept = landed.events.derive_event_time(kept)
     expected = kept.where(F.date_format("event_time", "yyyy-MM-dd").isin("2026-03-03", "2026-03-04"))
     assert sum(r.events for r in rows) == expected.count()
+
+
+def test_per_window_layout(spark, scratch):
+    root = data_root("sf0.001")
+    rows = jobs.aggregations_job(spark, root, out=scratch, layout="per_window").count()
+    source_dirs = _partition_dirs(os.path.join(scratch, "aggregations"), "source")
+    window_dirs = sum(len(_partition_dirs(os.path.join(scratch, "aggregations", d), "window_start")) for d in source_dirs)
+    assert window_dirs == rows

@@ -50,8 +50,19 @@ def _store_raw_events(rows: DataFrame, out: str, replace_written_partitions: boo
     return sinks.read_stored(rows.sparkSession, f"{out}/raw_events", RAW_EVENTS_STORED)
 
 
-def _store_aggregations(rows: DataFrame, out: str, replace_written_partitions: bool = False) -> DataFrame:
-    """Write the aggregations table by source and window date; return the rows written.
+# Folder layouts of the aggregations table. By source and window date (the
+# default) keeps a few hundred rows per folder; by source and window start
+# gives every aggregate row its own folder, for readers that expect that.
+AGGREGATION_LAYOUTS = {
+    "daily": ("source", "window_date"),
+    "per_window": ("source", "window_start"),
+}
+
+
+def _store_aggregations(
+    rows: DataFrame, out: str, replace_written_partitions: bool = False, layout: str = "daily"
+) -> DataFrame:
+    """Write the aggregations table in ``layout``; return the rows written.
 
     The rows are staged once in a few files first: the partitioned table has a
     file per source and day, which is the layout readers prune on but a slow
@@ -59,7 +70,7 @@ def _store_aggregations(rows: DataFrame, out: str, replace_written_partitions: b
     """
     staged = _stage(sinks.with_window_date(rows), f"{out}/staging/aggregations")
     sinks.write_table(
-        staged, f"{out}/aggregations", partition_by=("source", "window_date"),
+        staged, f"{out}/aggregations", partition_by=AGGREGATION_LAYOUTS[layout],
         replace_written_partitions=replace_written_partitions,
     )
     return staged.select(*AGGREGATIONS.fieldNames())
@@ -76,7 +87,7 @@ def aggregate_not_late(
 
 def batch_ingest_events(
     spark: SparkSession, root: str, out: str | None = None, window_seconds: int = WINDOW_SECONDS,
-    allowance_seconds: int = ALLOWANCE_SECONDS,
+    allowance_seconds: int = ALLOWANCE_SECONDS, layout: str = "daily",
 ) -> DataFrame:
     """Topic -> dead letters, raw_events (by source, date), aggregations (by source, window date).
 
@@ -84,10 +95,11 @@ def batch_ingest_events(
     broker time. Returns the stored aggregations.
     """
     out = out or run_dir(spark, "batch_ingest_events")
+    window_seconds = clamp_window(window_seconds)
     staged = _ingest(spark, root, out, window_seconds)
     _store_raw_events(events.shape_raw_event_rows(staged), out)
     aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
-    return _store_aggregations(aggs, out)
+    return _store_aggregations(aggs, out, layout=layout)
 
 
 def _ingest(spark: SparkSession, root: str, out: str, window_seconds: int) -> DataFrame:
@@ -118,7 +130,7 @@ def raw_events_job(spark: SparkSession, root: str, out: str | None = None, memor
 
 def aggregations_job(
     spark: SparkSession, root: str, out: str | None = None, window_seconds: int = WINDOW_SECONDS,
-    allowance_seconds: int = ALLOWANCE_SECONDS,
+    allowance_seconds: int = ALLOWANCE_SECONDS, layout: str = "daily",
 ) -> DataFrame:
     """landed_events -> dedup (window + 60 s) -> on-time events -> stored aggregations."""
     out = out or run_dir(spark, "aggregations_job")
@@ -126,7 +138,7 @@ def aggregations_job(
     df = events.extract_metric(events.derive_event_time(landed(spark, root)))
     df = lateness.with_prior_max(df, "event_time")
     kept = dedup.dedup_with_expiry(df, w + MEMORY_EXTRA_SECONDS)
-    return _store_aggregations(aggregate_not_late(kept, w, allowance_seconds), out)
+    return _store_aggregations(aggregate_not_late(kept, w, allowance_seconds), out, layout=layout)
 
 
 def dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from weir.functions.avro import encode_event
 from weir.functions.clock import add_seconds, floor_to
+from weir.functions.parsing import clamp_window
 from weir.operators import events, ingest, messages, metrics
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
@@ -103,6 +104,7 @@ def start_window_aggregations(
     allowance_seconds: int = ALLOWANCE_SECONDS, trigger: dict | None = None,
 ):
     """Closed windows of raw_events, each appended once after the watermark passes it."""
+    window_seconds = clamp_window(window_seconds)
     raw = events.extract_metric(raw_events_stream(spark, out))
     w = F.window("timestamp", f"{window_seconds} seconds")
     agg = (
