@@ -105,7 +105,10 @@ def batch_ingest_events(
 def _ingest(spark: SparkSession, root: str, out: str, window_seconds: int) -> DataFrame:
     """Shared front of the topic jobs: decoded, kept events with time, metric, prior max."""
     raw = read_table(spark, root, "topic_messages")
-    decoded = _stage(messages.decode_messages(raw, keep=("timestamp",)), f"{out}/staging/decoded")
+    decoded = messages.decode_messages(raw, keep=("timestamp",))
+    # only dead letters need the original bytes downstream; good rows drop them
+    decoded = decoded.withColumn("value", F.when(F.col("error_type").isNotNull(), F.col("value")))
+    decoded = _stage(decoded, f"{out}/staging/decoded")
     sinks.write_table(messages.dead_letters(decoded), f"{out}/dead_letters", partition_by=("original_topic",))
     good = messages.good_events(decoded)
     good = events.extract_metric(events.derive_event_time(good, "timestamp", "broker_time"))
