@@ -95,3 +95,11 @@ def test_roundtrip(spark, events):
         if len(value) > 5 and value[0] == 0:
             continue
         assert avro.read_event(value) == (event_id, source, ts, payload)
+
+
+def test_dead_letters_without_a_position(spark):
+    df = spark.createDataFrame([("t", bytes.fromhex("0102")), ("t", bytes.fromhex("02610262026300"))], "topic string, value binary")
+    letters = messages.dead_letters(messages.decode_messages(df)).collect()
+    assert [(r.original_topic, r.original_partition, r.original_offset, bytes(r.raw_bytes).hex()) for r in letters] == [
+        ("t", -1, -1, "0102")
+    ]

@@ -76,7 +76,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_
     plain Event, and any other id is an error.
     """
     framed, body, schema_id = frame_columns()
-    cols = [F.col(c).alias("broker_time" if c == "timestamp" else c) for c in dict.fromkeys([*POSITION, *keep, "value"])]
+    position = [c for c in POSITION if c in messages.columns]
+    cols = [F.col(c).alias("broker_time" if c == "timestamp" else c) for c in dict.fromkeys([*position, *keep, "value"])]
     staged = messages.where(F.col("value").isNotNull()).select(
         *cols, framed.alias("framed"), body.alias("body"), schema_id.alias("schema_id")
     )
@@ -90,23 +91,18 @@ def good_events(decoded: DataFrame) -> DataFrame:
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
-    """Dead-letter rows: original position, error and the whole value with its frame."""
-    return decoded.where(F.col("error_type").isNotNull()).select(
-        F.col("topic").alias("original_topic"),
-        F.col("partition").alias("original_partition"),
-        F.col("offset").alias("original_offset"),
-        "error_type",
-        "error_message",
-        F.col("value").alias("raw_bytes"),
-    )
-
+    """Dead-letter rows: original position, error and the whole value with its frame.
 
-def dead_letters_without_position(decoded: DataFrame) -> DataFrame:
-    """Dead letters for input that has no broker position: partition and offset -1."""
+    Input without a broker position (no ``partition`` / ``offset`` columns)
+    gets partition and offset -1.
+    """
+    cols = set(decoded.columns)
+    partition = F.col("partition") if "partition" in cols else F.lit(-1)
+    offset = F.col("offset") if "offset" in cols else F.lit(-1)
     return decoded.where(F.col("error_type").isNotNull()).select(
         F.col("topic").alias("original_topic"),
-        F.lit(-1).cast("int").alias("original_partition"),
-        F.lit(-1).cast("bigint").alias("original_offset"),
+        partition.cast("int").alias("original_partition"),
+        offset.cast("bigint").alias("original_offset"),
         "error_type",
         "error_message",
         F.col("value").alias("raw_bytes"),

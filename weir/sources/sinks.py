@@ -75,11 +75,6 @@ def with_window_date(aggregates: DataFrame) -> DataFrame:
     return aggregates.withColumn("window_date", utc_date_text(F.col("window_start")))
 
 
-def messages_for_topic(df: DataFrame, topic_col: str = "topic") -> DataFrame:
-    """Shape rows for a topic sink: ``topic`` and ``value`` (no key)."""
-    return df.select(F.col(topic_col).alias("topic"), F.col("value"))
-
-
 def publish(df: DataFrame, path: str, kafka_servers: str | None = None) -> None:
     """Publish (topic, value) rows: to a broker, or to a table partitioned by topic."""
     if kafka_servers:
