@@ -146,3 +146,15 @@ def test_stream_windows_match_their_raw_events(spark, scratch):
         ) <= 1e-9 * max(1.0, abs(e.metric_sum))
     newest = max(k[1] for k in expected)
     assert all(r.window_start < newest for r in emitted)
+
+
+def test_stream_progress_carries_flow_counters(spark, scratch):
+    from weir.plans import topic
+
+    root = data_root("odd")
+    q = streams.start_dead_letters(spark, root, scratch)
+    streams._run(q)
+    observed = [p["observedMetrics"]["decode"] for p in q.recentProgress if p.get("observedMetrics")]
+    batch = {r.topic: r for r in topic.flow_counts(spark, root).collect()}
+    assert sum(o["consumed"] for o in observed) == sum(r.consumed for r in batch.values())
+    assert sum(o["parse_errors"] for o in observed) == sum(r.parse_errors for r in batch.values())

@@ -65,8 +65,17 @@ def dedup_stream(df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_S
 def start_dead_letters(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
-    """Start query 1: the topic's undecodable messages appended to ``<out>/dead_letters``."""
-    letters = messages.dead_letters(decoded_topic_stream(spark, root, max_files_per_trigger))
+    """Start query 1: the topic's undecodable messages appended to ``<out>/dead_letters``.
+
+    Each micro-batch's progress carries the ``decode`` counters (consumed and
+    parse errors), readable from ``query.recentProgress`` while it runs.
+    """
+    decoded = decoded_topic_stream(spark, root, max_files_per_trigger).observe(
+        "decode",
+        F.count_if(F.col("error_type").isNull()).alias("consumed"),
+        F.count_if(F.col("error_type").isNotNull()).alias("parse_errors"),
+    )
+    letters = messages.dead_letters(decoded)
     return sinks.stream_table(
         letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW
     )
@@ -75,9 +84,13 @@ def start_dead_letters(
 def start_raw_events_from_topic(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
-    """Start query 2 over the topic: decode, dedup on broker time, append raw_events."""
+    """Start query 2 over the topic: decode, dedup on broker time, append raw_events.
+
+    Each micro-batch's progress carries the ``written`` counter (kept events).
+    """
     good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger))
     kept = dedup_stream(events.derive_event_time(good, "timestamp", "broker_time"), "broker_time")
+    kept = kept.observe("written", F.count(F.lit(1)).alias("written"))
     rows = events.shape_raw_event_rows(kept)
     return sinks.stream_table(
         rows, f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), trigger=trigger or AVAILABLE_NOW
