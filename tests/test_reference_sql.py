@@ -25,6 +25,8 @@ CASES = [
     ("source_activity_gaps", landed.source_activity_gaps, landed.SOURCE_ACTIVITY_GAPS_SQL),
     ("top_sources_per_day", landed.top_sources_per_day, landed.TOP_SOURCES_PER_DAY_SQL),
     ("window_coverage", landed.window_coverage, landed.WINDOW_COVERAGE_SQL),
+    ("dedup_with_expiry", landed.dedup_with_expiry, landed.DEDUP_WITH_EXPIRY_SQL),
+    ("late_event_flags", landed.late_event_flags, landed.LATE_EVENT_FLAGS_SQL),
     ("merge_window_partials", jobs.merge_window_partials, jobs.MERGE_WINDOW_PARTIALS_SQL),
     ("rollup_partials_hourly", jobs.rollup_partials_hourly, jobs.ROLLUP_PARTIALS_HOURLY_SQL),
     ("topic_scan", topic.topic_scan, topic.TOPIC_SCAN_SQL),
@@ -42,6 +44,18 @@ def test_query_matches_reference_sql(spark, tables, name, query, sql):
     compare_with_sql(df, duck(root), sql, columns, f"{name}@{tables}")
 
 
+@pytest.mark.parametrize("name,job,sql", [
+    ("raw_events_job", jobs.raw_events_job, jobs.RAW_EVENTS_JOB_SQL),
+    ("aggregations_job", jobs.aggregations_job, jobs.AGGREGATIONS_JOB_SQL),
+    ("sql_raw_events_by_date", jobs.sql_raw_events_by_date, jobs.SQL_RAW_EVENTS_BY_DATE_SQL),
+], ids=["raw_events_job", "aggregations_job", "sql_raw_events_by_date"])
+def test_job_matches_reference_sql(spark, scratch, name, job, sql):
+    root = data_root("odd")
+    df = job(spark, root, out=scratch)
+    columns = [c for c in df.columns if c not in WALL_CLOCK]
+    compare_with_sql(df, duck(root), sql, columns, name)
+
+
 def test_sql_daily_source_summary(spark, scratch):
     root = data_root("sf0.01")
     df = jobs.sql_daily_source_summary(spark, root, out=scratch)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from weir.functions.clock import utc_date_text
 from weir.functions.parsing import clamp_window
 from weir.operators import dedup, events, lateness, messages, windows
+from weir.plans import landed as landed_queries
 from weir.plans.landed import MEMORY_EXTRA_SECONDS, landed
 from weir.plans.topic import flow_counts_from
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
@@ -265,3 +266,45 @@ SELECT source, CAST(window_start AS DATE) AS date, count(*) AS windows, sum(even
 FROM m WHERE CAST(window_start AS DATE) BETWEEN DATE '{DEFAULT_FIRST_DATE}' AND DATE '{DEFAULT_LAST_DATE}'
 GROUP BY 1, 2
 """
+
+RAW_EVENTS_JOB_SQL = f"""
+WITH RECURSIVE {landed_queries._KEPT_ARRIVALS_SQL}
+SELECT event_id, source, make_timestamp({landed_queries._event_time_us_sql('"timestamp"', 'received_at')}) AS "timestamp",
+       strftime(make_timestamp({landed_queries._event_time_us_sql('"timestamp"', 'received_at')}), '%Y-%m-%d') AS date,
+       payload, "offset", "partition", topic
+FROM kept
+"""
+
+AGGREGATIONS_JOB_SQL = f"""
+WITH RECURSIVE {landed_queries._KEPT_ARRIVALS_SQL},
+timed AS (
+  SELECT topic, "partition", "offset", {landed_queries._event_time_us_sql('"timestamp"', 'received_at')} AS et_us,
+         max({landed_queries._event_time_us_sql('"timestamp"', 'received_at')}) OVER (
+           ORDER BY received_at, topic, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+         ) AS prior_us
+  FROM landed_events
+),
+on_time AS (
+  SELECT k.source, t.et_us, {landed_queries._java_double_sql("k.payload['value']")} AS metric
+  FROM kept k JOIN timed t USING (topic, "partition", "offset")
+  WHERE NOT coalesce(t.prior_us >= (t.et_us // 60000000) * 60000000 + 65000000, false)
+)
+SELECT make_timestamp((et_us // 60000000) * 60000000) AS window_start,
+       make_timestamp((et_us // 60000000) * 60000000 + 60000000) AS window_end,
+       source, count(*) AS event_count, coalesce(sum(metric), 0.0) AS metric_sum,
+       coalesce(sum(metric), 0.0) / count(*) AS metric_avg
+FROM on_time GROUP BY 1, 2, 3
+"""
+
+SQL_RAW_EVENTS_BY_DATE_SQL = f"""
+WITH RECURSIVE {landed_queries._KEPT_ARRIVALS_SQL},
+rows AS (
+  SELECT source, event_id, {landed_queries._event_time_us_sql('"timestamp"', 'received_at')} AS et_us FROM kept
+)
+SELECT source, strftime(make_timestamp(et_us), '%Y-%m-%d') AS date, count(*) AS events,
+       count(DISTINCT event_id) AS distinct_ids, make_timestamp(min(et_us)) AS first_time,
+       make_timestamp(max(et_us)) AS last_time
+FROM rows
+WHERE strftime(make_timestamp(et_us), '%Y-%m-%d') BETWEEN '{DEFAULT_FIRST_DATE}' AND '{DEFAULT_LAST_DATE}'
+GROUP BY 1, 2
+"""

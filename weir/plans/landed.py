@@ -470,3 +470,46 @@ SELECT source, CAST(make_timestamp(ws) AS DATE) AS date, count(*) AS windows, su
        max(n) AS max_per_window, sum(numeric) / sum(n) AS numeric_share
 FROM w GROUP BY 1, 2
 """
+
+# Expiry dedup stated as a walk: each arrival points to the first later arrival
+# of its id at least the memory (120 s) after it; kept arrivals are the chain
+# that starts at the id's first arrival.
+_KEPT_ARRIVALS_SQL = """
+arrivals AS (
+  SELECT *, epoch_us(received_at) AS t_us,
+         row_number() OVER (PARTITION BY event_id ORDER BY received_at, topic, "partition", "offset") AS rn
+  FROM landed_events
+),
+successors AS (
+  SELECT a.event_id, a.rn, min(b.rn) AS next_rn
+  FROM arrivals a LEFT JOIN arrivals b ON a.event_id = b.event_id AND b.t_us >= a.t_us + 120000000
+  GROUP BY a.event_id, a.rn
+),
+chain(event_id, rn) AS (
+  SELECT event_id, 1 FROM arrivals WHERE rn = 1
+  UNION ALL
+  SELECT s.event_id, s.next_rn FROM chain c JOIN successors s ON s.event_id = c.event_id AND s.rn = c.rn
+  WHERE s.next_rn IS NOT NULL
+),
+kept AS (SELECT a.* FROM arrivals a JOIN chain c ON a.event_id = c.event_id AND a.rn = c.rn)"""
+
+DEDUP_WITH_EXPIRY_SQL = f"""
+WITH RECURSIVE {_KEPT_ARRIVALS_SQL}
+SELECT event_id, source, "timestamp", payload, topic, "partition", "offset", received_at FROM kept
+"""
+
+LATE_EVENT_FLAGS_SQL = f"""
+WITH RECURSIVE {_KEPT_ARRIVALS_SQL},
+timed AS (
+  SELECT topic, "partition", "offset", {_event_time_us_sql('"timestamp"', 'received_at')} AS et_us,
+         max({_event_time_us_sql('"timestamp"', 'received_at')}) OVER (
+           ORDER BY received_at, topic, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+         ) AS prior_us
+  FROM landed_events
+)
+SELECT k.topic, k."partition", k."offset", k.event_id, k.source, make_timestamp(t.et_us) AS event_time,
+       make_timestamp((t.et_us // 60000000) * 60000000 + 60000000) AS window_end,
+       make_timestamp(t.prior_us) AS prior_max,
+       coalesce(t.prior_us >= (t.et_us // 60000000) * 60000000 + 65000000, false) AS late
+FROM kept k JOIN timed t USING (topic, "partition", "offset")
+"""
