@@ -11,6 +11,7 @@ WALL_CLOCK = {"written_at", "ingested_at"}
 
 CASES = [
     ("derive_event_time", landed.derive_event_time, landed.DERIVE_EVENT_TIME_SQL),
+    ("shape_raw_event_rows", landed.shape_raw_event_rows, landed.SHAPE_RAW_EVENT_ROWS_SQL),
     ("extract_metric", landed.extract_metric, landed.EXTRACT_METRIC_SQL),
     ("dedup_first_arrival", landed.dedup_first_arrival, landed.DEDUP_FIRST_ARRIVAL_SQL),
     ("duplicate_report", landed.duplicate_report, landed.DUPLICATE_REPORT_SQL),

@@ -513,3 +513,10 @@ SELECT k.topic, k."partition", k."offset", k.event_id, k.source, make_timestamp(
        coalesce(t.prior_us >= (t.et_us // 60000000) * 60000000 + 65000000, false) AS late
 FROM kept k JOIN timed t USING (topic, "partition", "offset")
 """
+
+SHAPE_RAW_EVENT_ROWS_SQL = f"""
+SELECT topic, "partition", "offset", event_id, source,
+       make_timestamp({_event_time_us_sql('"timestamp"', 'received_at')}) AS "timestamp",
+       strftime(make_timestamp({_event_time_us_sql('"timestamp"', 'received_at')}), '%Y-%m-%d') AS date, payload
+FROM landed_events
+"""
