@@ -53,13 +53,19 @@ def decoded_topic_stream(spark: SparkSession, root: str, max_files_per_trigger:
     return messages.decode_messages(raw, keep=("timestamp",))
 
 
-def dedup_stream(df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_SECONDS) -> DataFrame:
+def dedup_stream(
+    df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_SECONDS, late_tolerance_seconds: int = 0
+) -> DataFrame:
     """Drop copies of an id arriving within the memory of a kept copy.
 
     The watermark follows arrival time, so the dedup state of an id expires
     once arrivals have moved on by the memory; a later copy may be kept again.
+    Rows further behind the newest earlier arrival than the watermark delay
+    are late for Spark; ``late_tolerance_seconds`` lengthens the delay (and the
+    memory with it, which never keeps an id twice within the memory).
     """
-    return df.withWatermark(arrival_col, f"{memory_seconds} seconds").dropDuplicatesWithinWatermark(["event_id"])
+    delay = max(memory_seconds, late_tolerance_seconds)
+    return df.withWatermark(arrival_col, f"{delay} seconds").dropDuplicatesWithinWatermark(["event_id"])
 
 
 def start_dead_letters(
