@@ -259,12 +259,15 @@ def _publish_stream(envelopes: DataFrame, keys: list[str], out: str) -> DataFram
 def stream_socket_to_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Socket frames as they land -> one event per distinct frame -> websocket messages.
 
-    Repeated frames (same frame_id, same receive time) are dropped with a
-    watermark on receive time, which bounds the dedup state.
+    Repeated frames (same frame_id) are dropped while the first copy is
+    remembered (an hour of processing time), which bounds the dedup state
+    without ever treating a frame as late.
     """
     out = out or run_dir(spark, "stream_socket_to_topic")
-    frames = read_table_stream(spark, root, "socket_frames").withWatermark("received_at", "1 hour")
-    frames = frames.dropDuplicatesWithinWatermark(["frame_id"])
+    # The dedup state expires on processing time: a frame landed twice is
+    # dropped while its first copy is remembered, and no frame is ever late.
+    frames = read_table_stream(spark, root, "socket_frames").withColumn("_seen_at", F.current_timestamp())
+    frames = frames.withWatermark("_seen_at", "1 hour").dropDuplicatesWithinWatermark(["frame_id"]).drop("_seen_at")
     points = ingest.socket_data_points(frames, keep=("received_at",), distinct=False).select(
         F.lit("websocket").alias("origin"), F.col("frame_id").alias("id"), F.lit(0).alias("position"),
         F.col("received_at").alias("landed_at"), "point_json",
