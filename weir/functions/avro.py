@@ -193,6 +193,7 @@ def read_event(body: bytes, with_version: bool = False) -> tuple:
 
 
 def read_dead_letter(body: bytes) -> tuple:
+    """(topic, partition, offset, error_type, error_message, raw_bytes) of one DeadLetter."""
     r = _Reader(body)
     return (r.string(), r.long(), r.long(), r.string(), r.string(), r.raw())
 

@@ -20,11 +20,13 @@ def floor_to(ts: Column, seconds: int | Column) -> Column:
 
 
 def add_seconds(ts: Column, seconds: int | Column) -> Column:
+    """A timestamp moved by ``seconds``."""
     step = (seconds if isinstance(seconds, Column) else F.lit(seconds)).cast("bigint") * MICROS_PER_SECOND
     return F.timestamp_micros(F.unix_micros(ts) + step)
 
 
 def utc_hour(ts: Column) -> Column:
+    """A timestamp rounded down to its UTC hour."""
     return floor_to(ts, 3600)
 
 
@@ -45,6 +47,7 @@ def to_millis(ts: Column) -> Column:
 
 
 def millis_between(later: Column, earlier: Column) -> Column:
+    """Whole milliseconds from ``earlier`` to ``later`` (negative when reversed)."""
     return F.unix_millis(later) - F.unix_millis(earlier)
 
 

@@ -87,6 +87,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_
 
 
 def good_events(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that are events (no error)."""
     return decoded.where(F.col("error_type").isNull())
 
 

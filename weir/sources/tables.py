@@ -13,6 +13,7 @@ from weir.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table: ``<root>/<name>.parquet`` (a file or a folder)."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
