@@ -158,3 +158,39 @@ def test_stream_progress_carries_flow_counters(spark, scratch):
     batch = {r.topic: r for r in topic.flow_counts(spark, root).collect()}
     assert sum(o["consumed"] for o in observed) == sum(r.consumed for r in batch.values())
     assert sum(o["parse_errors"] for o in observed) == sum(r.parse_errors for r in batch.values())
+
+
+def test_stream_dead_letters_match_batch(spark, scratch):
+    from weir.plans import topic
+
+    root = data_root("odd")
+    key = lambda r: (r.original_topic, r.original_partition, r.original_offset, r.error_type, bytes(r.raw_bytes))
+    batch = sorted(map(key, topic.split_dead_letters(spark, root).collect()))
+    stream = sorted(map(key, streams.stream_dead_letters(spark, root, out=scratch).collect()))
+    assert stream == batch
+
+
+def test_stream_dedup_keeps_every_id_and_respects_the_memory(spark, scratch):
+    from collections import defaultdict
+
+    from weir.plans import landed
+
+    root = data_root("odd")
+    rows = streams.stream_dedup_events(spark, root, out=scratch).collect()
+    ids = {r.event_id for r in landed.landed(spark, root).select("event_id").collect()}
+    assert {r.event_id for r in rows} == ids
+    # the landed table is one file, so one micro-batch: every id is kept exactly once
+    per_id = defaultdict(int)
+    for r in rows:
+        per_id[r.event_id] += 1
+    assert all(n == 1 for n in per_id.values())
+
+
+def test_stream_rest_producer_matches_batch_job(spark, scratch):
+    from weir.plans import producers
+
+    root = data_root("odd")
+    key = lambda r: (r.response_id, r.position, r.event_id, r.timestamp, tuple(sorted(r.payload.items())), bytes(r.value))
+    batch = sorted(map(key, producers.rest_producer_job(spark, root).collect()))
+    stream = sorted(map(key, streams.stream_rest_to_topic(spark, root, out=scratch).collect()))
+    assert batch == stream
