@@ -75,3 +75,12 @@ def test_per_window_layout(spark, scratch):
     source_dirs = _partition_dirs(os.path.join(scratch, "aggregations"), "source")
     window_dirs = sum(len(_partition_dirs(os.path.join(scratch, "aggregations", d), "window_start")) for d in source_dirs)
     assert window_dirs == rows
+
+
+def test_dead_letters_job_counts_parse_errors(spark, scratch):
+    root = data_root("odd")
+    letters = jobs.dead_letters_job(spark, root, out=scratch)
+    counts = spark.read.parquet(os.path.join(scratch, "parse_errors")).collect()
+    assert sum(r.parse_errors for r in counts) == letters.count() > 0
+    assert letters.where(F.trim("error_type") == "").count() == 0
+    assert _partition_dirs(os.path.join(scratch, "dead_letters"), "original_topic")
