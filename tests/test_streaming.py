@@ -194,3 +194,17 @@ def test_stream_rest_producer_matches_batch_job(spark, scratch):
     batch = sorted(map(key, producers.rest_producer_job(spark, root).collect()))
     stream = sorted(map(key, streams.stream_rest_to_topic(spark, root, out=scratch).collect()))
     assert batch == stream
+
+
+def test_continuous_ingest_queries_run_side_by_side(spark, scratch):
+    root = data_root("sf0.001")
+    queries = streams.start_ingest_queries(spark, root, scratch, trigger={"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    raw = spark.read.parquet(os.path.join(scratch, "raw_events"))
+    assert raw.count() > 0
+    assert all(q.exception() is None for q in queries)

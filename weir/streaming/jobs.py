@@ -191,6 +191,22 @@ def stream_ingest_events(
     return _stored(spark, f"{out}/raw_events", RAW_EVENTS)
 
 
+def start_ingest_queries(
+    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> list:
+    """Start the three stream queries side by side for a continuously running job.
+
+    Returns the started queries (dead letters, raw events, aggregations); the
+    caller waits on them, e.g. with ``spark.streams.awaitAnyTermination()``.
+    """
+    letters = start_dead_letters(spark, root, out, trigger, max_files_per_trigger)
+    raw = start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger)
+    # the window query reads what the raw-events query commits: let that
+    # query commit what has landed so far before the reader starts
+    raw.processAllAvailable()
+    return [letters, raw, start_window_aggregations(spark, out, trigger=trigger)]
+
+
 def _batch_totals(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     """Per-topic sums of counters stored one folder per micro-batch."""
     if not _exists(spark, path):
