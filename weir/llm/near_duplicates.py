@@ -5,18 +5,17 @@ Table keys are all pairs of a left and a right key, so m + m keys serve m * m
 tables and the minhashes to compute shrink to about a square root. Texts that
 share a table key are candidates; a link is confirmed on the full shingle sets.
 
-Groups of near copies can be very large, so candidates are not all paired. First
-every text is compared with the smallest of its bucket. Then only texts of one
-bucket that are still in different components are compared, and of these only
-pairs that can reach the threshold: shingles that no other candidate has bound
-how much two texts may have in common. Nothing is capped.
+Groups of near copies can be very large, so candidates are not paired in a join.
+A text with too many shingles that no other candidate has can't reach the
+threshold and is let go. Texts that share buckets, directly or over others, form a
+cluster; clusters are compared block by block, each task holding two blocks at
+most and returning no more links than connect its texts. Nothing is capped.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.components import components
-from weir.llm.texts import GROUP_BYTES, id_and_text, map_texts
+from weir.llm.texts import id_and_text, map_texts
 from weir.llm.wordhash import mix, shingle_hashes, word_hashes
 
 #: Minhashes in one key of a collection; a table key joins two of them.
 KEY_HASHES = 3
 #: Chance that two texts at exactly the threshold share no table key.
 MISS = 1e-4
+#: Texts and bytes of text in one block of a cluster, about.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 8 << 20
 #: Shingles that are min-hashed at a time.
 _BLOCK = 1 << 15
 
@@ -99,24 +101,54 @@ def _sketches(docs: DataFrame, width: int, per_side: int, id_col: str, text_col:
                      id_col, text_col)
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    ).select("a", "b", "text_a", "text_b")
+def connecting_links(sets: list[np.ndarray], across: list[bool], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as few as connect the same sets as all links do.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * GROUP_BYTES // max(batch.nbytes, 1))
-            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
-                left, right = (shingle_sets(c.cast(pa.binary()).to_pylist(), width) for c in part.columns[2:])
-                linked = []
-                for x, y in zip(left, right):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * common >= percent * (len(x) + len(y) - common))
-                yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
-
-    return both.mapInArrow(run, both.select("a", "b").schema)
+    When ``across`` holds both values, only pairs of one value with the other are compared.
+    """
+    side = np.asarray(across, bool)
+    both = side.any() and not side.all()
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    hashes, owner = (lambda h: (h[o := np.argsort(h, kind="stable")], owner[o]))(np.concatenate(sets))
+    group = np.arange(len(sets))
+    links = []
+    for i, own in enumerate(sets):
+        if both and not side[i]:
+            continue
+        starts, ends = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
+        lengths = ends - starts
+        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        common = np.bincount(owner[at], minlength=len(sets))
+        near = 100 * common >= percent * (sizes + sizes[i] - common)
+        near &= ~side if both else np.arange(len(sets)) > i
+        for j in np.flatnonzero(near & (group != group[i])):
+            if group[i] != group[j]:
+                group[group == group[j]] = group[i]
+                links.append((i, int(j)))
+    return links
+
+
+def _compare_clusters(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) inside clusters: ``members`` has cluster, rep and text."""
+    sizes = members.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)
+    ).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    dealt = members.join(sizes, "cluster").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ).select("cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+             "block", "rep", "text")
+
+    def run(key, table):
+        sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
+        across = [b == key[1].as_py() != key[2].as_py() for b in table.column("block").to_pylist()]
+        links = connecting_links(sets, across, percent)
+        reps = table.column("rep")
+        return pa.table({c: reps.take(pa.array([link[k] for link in links], pa.int64())) for k, c in enumerate("ab")})
+
+    kind = members.schema["rep"].dataType.simpleString()
+    return dealt.groupBy("cluster", "first", "second").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
@@ -158,36 +190,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
 
     tables = shared("left_keys").join(shared("right_keys").drop("n_shingles"), "rep").select(
         "rep", F.col("n_shingles").alias("size"), F.xxhash64("left_keys", "right_keys").alias("bucket"))
-    tables = tables.distinct().checkpoint()
-    first = tables.groupBy("bucket").agg(F.min(F.struct("rep", "size")).alias("f"), F.count("*").alias("n"))
-    stars = tables.join(first.filter("n > 1"), "bucket").filter(
-        f"rep > f.rep AND least(size, f.size) * 100 >= greatest(size, f.size) * {percent}"
-    ).select(F.col("f.rep").alias("a"), F.col("rep").alias("b")).distinct()
-    texts = id_and_text(docs, id_col, text_col)
-    links = _confirm(stars, texts, width, percent).checkpoint()
-    groups = components(links)
-
-    # What the stars may have missed: pairs in one bucket that are still apart.
-    members = tables.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "bucket", "rep", "size", F.coalesce("component", "rep").alias("component"))
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    open_buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"), F.max_by("component", "n").alias("main")).filter("parts > 1").drop("parts")
-    apart = members.join(open_buckets, "bucket").checkpoint()
-    doubtful = apart.select(F.col("rep").alias("doc_id")).distinct()
-    private = _private_shingles(texts.join(doubtful, "doc_id", "left_semi"), width)
-    bounded = apart.join(private, "rep", "left").withColumn("most", F.col("size") - F.coalesce("private", F.lit(0)))
-    bounded = bounded.filter(f"most * 100 >= size * {percent}").select(
-        "bucket", "rep", "size", "component", "main", "most").checkpoint()
-    others = bounded.filter("component != main").drop("main").alias("x")
-    # |A and B| / |A or B| >= p means |A and B| >= p / (1 + p) * (|A| + |B|).
-    crossing = others.join(bounded.drop("main").alias("y"), F.expr(
-        f"x.bucket = y.bucket AND x.component != y.component AND "
-        f"least(x.most, y.most) * {100 + percent} >= (x.size + y.size) * {percent}"
-    )).select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-    more = _confirm(crossing, texts, width, percent).checkpoint()
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    tables = tables.distinct()
+    filled = tables.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    tables = tables.join(filled, "bucket").checkpoint()
+
+    # Texts that can have a link at all: enough of their shingles are someone else's too.
+    candidates = tables.select(F.col("rep").alias("doc_id"), "size").distinct()
+    texts = id_and_text(docs, id_col, text_col).join(candidates, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    hopeful = texts.join(_private_shingles(texts, width).withColumnRenamed("rep", "doc_id"), "doc_id", "left").filter(
+        f"(size - coalesce(private, 0)) * 100 >= size * {percent}"
+    ).select(F.col("doc_id").alias("rep"), "text")
+    tables = tables.join(hopeful.select("rep"), "rep").select("bucket", "rep")
+    first = tables.groupBy("bucket").agg(F.min("rep").alias("first"))
+    clusters = components(tables.join(first, "bucket").select(F.col("rep").alias("a"), F.col("first").alias("b")))
+    members = clusters.withColumnsRenamed({"node": "rep", "component": "cluster"}).join(hopeful, "rep")
+    groups = components(_compare_clusters(members, width, percent))
 
     return sketches.join(sets, "set_id", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id")
