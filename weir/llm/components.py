@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     a node with itself do no harm. Alternating star steps settle in a few rounds
     even for long chains; each round is checkpointed.
     """
-    edges = links.select("a", "b").filter("a != b").distinct()
+    edges = links.select("a", "b").filter("a != b").distinct().checkpoint()  # read several times a round
     state = None
     while True:
         edges = _to_smallest(_to_smallest(edges, True), False).checkpoint()

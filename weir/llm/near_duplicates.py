@@ -199,11 +199,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     texts = id_and_text(docs, id_col, text_col).join(candidates, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     hopeful = texts.join(_private_shingles(texts, width).withColumnRenamed("rep", "doc_id"), "doc_id", "left").filter(
         f"(size - coalesce(private, 0)) * 100 >= size * {percent}"
-    ).select(F.col("doc_id").alias("rep"), "text")
-    tables = tables.join(hopeful.select("rep"), "rep").select("bucket", "rep")
+    ).select(F.col("doc_id").alias("rep")).checkpoint()
+    tables = tables.join(hopeful, "rep").select("bucket", "rep")
     first = tables.groupBy("bucket").agg(F.min("rep").alias("first"))
     clusters = components(tables.join(first, "bucket").select(F.col("rep").alias("a"), F.col("first").alias("b")))
-    members = clusters.withColumnsRenamed({"node": "rep", "component": "cluster"}).join(hopeful, "rep")
+    members = clusters.withColumnsRenamed({"node": "rep", "component": "cluster"}).join(
+        texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
     groups = components(_compare_clusters(members, width, percent))
 
     return sketches.join(sets, "set_id", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
