@@ -1,4 +1,4 @@
-"""Sinks, stream reads of folder tables, and size-checked joins."""
+"""Sinks and stream reads of folder tables."""
 
 from __future__ import annotations
 
@@ -7,21 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from weir.operators.joins import checked_join
 from weir.sources import sinks
 from weir.sources.tables import read_table, read_table_stream, topic_scan
 
 
-def test_checked_join_is_the_same_broadcast_or_shuffled(spark):
-    big = read_table(spark, data_root("sf0.01"), "landed_events").select("event_id", "source")
-    small = big.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    broadcast = checked_join(big, small, "source", row_limit=10_000)
-    shuffled = checked_join(big, small, "source", row_limit=0)
-    key = lambda df: sorted((r.event_id, r.source, r.n) for r in df.collect())
-    assert key(broadcast) == key(shuffled)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-
-
 def test_publish_writes_messages_by_topic(spark, scratch):
     messages = read_table(spark, data_root("sf0.001"), "topic_messages").where(F.col("value").isNotNull())
     path = os.path.join(scratch, "topic")

@@ -40,7 +40,7 @@ def event_time(text: Column, fallback: Column) -> Column:
 JAVA_DOUBLE_PATTERN = (
     r"^[\x00-\x20]*([+-]?(NaN|Infinity"
     r"|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
-    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))[\x00-\x20]*$"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))[\x00-\x20]*\z"
 )
 
 

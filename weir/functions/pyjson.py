@@ -73,12 +73,17 @@ def json_canonical(texts: pd.Series) -> pd.Series:
     return texts.map(json_canonical_of)
 
 
+def valid_text(text):
+    """``text`` with half surrogate pairs, which no UTF-8 text can hold, as U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def python_str_fields_of(text):
     """Map of every top-level key of a JSON object to ``str()`` of its value."""
     if text is None:
         return None
     value = json.loads(text)
-    return {str(k): str(v) for k, v in value.items()}
+    return {valid_text(str(k)): valid_text(str(v)) for k, v in value.items()}
 
 
 @F.pandas_udf(TEXT_MAP_TYPE)

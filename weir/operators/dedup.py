@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weir.operators.joins import checked_join
 
 ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 
@@ -149,8 +148,8 @@ def dedup_with_expiry(
     large = counts.where(F.col("_arrivals") > fold_limit).select(key)
     if large.isEmpty():
         return _fold_small(df, memory_us, key, order)
-    small_rows = checked_join(df, large, key, "left_anti")
-    large_rows = checked_join(df, large, key, "left_semi")
+    small_rows = df.join(large, key, "left_anti")
+    large_rows = df.join(large, key, "left_semi")
     return _fold_small(small_rows, memory_us, key, order).unionByName(
         _split_large(large_rows, memory_us, key, order)
     )

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.functions.clock import add_seconds, floor_to
-from weir.operators.joins import checked_join
 
 ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 
@@ -63,7 +62,7 @@ def with_prior_max(
     running = Window.orderBy("_abucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_abucket", F.max("_bmax").over(running).alias("_before_bucket"))
     inside = Window.partitionBy("_abucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = checked_join(keyed, prefix, "_abucket", "inner")
+    joined = keyed.join(prefix, "_abucket", "inner")
     return joined.withColumn(
         out_col, F.greatest(F.col("_before_bucket"), F.max(time_col).over(inside))
     ).drop("_abucket", "_before_bucket")

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weir.operators.joins import checked_join
 
 
 def with_previous(
@@ -34,7 +33,7 @@ def with_previous(
     summary = keyed.groupBy(*keys, "_bucket").agg(F.max_by(value_col, order_col).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.select(*keys, "_bucket", F.lag("_last").over(across).alias("_prev_bucket_last"))
-    joined = checked_join(keyed, summary, [*keys, "_bucket"], "inner")
+    joined = keyed.join(summary, [*keys, "_bucket"], "inner")
     first_in_bucket = F.row_number().over(inside) == 1
     previous = F.when(first_in_bucket, F.col("_prev_bucket_last")).otherwise(F.lag(value_col).over(inside))
     return joined.withColumn(out_col, previous).drop("_bucket", "_prev_bucket_last")

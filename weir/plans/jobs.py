@@ -9,7 +9,6 @@ also cuts the lineage before the dedup and window stages.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,9 @@ from weir.sources.tables import read_table
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
-# Default date range of range-bound jobs: the first and last day of data.
-DEFAULT_FIRST_DATE = "2026-03-02"
-DEFAULT_LAST_DATE = "2026-03-08"
+# Default date range of range-bound jobs: all dates.
+DEFAULT_FIRST_DATE = "0001-01-01"
+DEFAULT_LAST_DATE = "9999-12-31"
 
 RAW_EVENTS_STORED = RAW_EVENTS
 AGGREGATIONS_STORED = T.StructType(AGGREGATIONS.fields + [T.StructField("window_date", T.StringType())])
@@ -157,11 +156,6 @@ def dead_letters_job(spark: SparkSession, root: str, out: str | None = None) ->
     return stored
 
 
-def _date_range(first: str, last: str) -> list[str]:
-    d1, d2 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    return [(d1 + dt.timedelta(days=i)).isoformat() for i in range((d2 - d1).days + 1)]
-
-
 def backfill_date_range(
     spark: SparkSession, root: str, first_date: str = DEFAULT_FIRST_DATE, last_date: str = DEFAULT_LAST_DATE,
     out: str | None = None, window_seconds: int = WINDOW_SECONDS, allowance_seconds: int = ALLOWANCE_SECONDS,
@@ -173,14 +167,14 @@ def backfill_date_range(
     so other dates stay untouched and a second run leaves the same tables.
     """
     out = out or run_dir(spark, "backfill_date_range")
-    days = _date_range(first_date, last_date)
+    window_seconds = clamp_window(window_seconds)
     staged = _ingest(spark, root, f"{out}/work", window_seconds)
-    raw_rows = events.shape_raw_event_rows(staged).where(F.col("date").isin(days))
+    raw_rows = events.shape_raw_event_rows(staged).where(F.col("date").between(first_date, last_date))
     _store_raw_events(raw_rows, out, replace_written_partitions=True)
     aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
-    aggs = aggs.where(utc_date_text(F.col("window_start")).isin(days))
+    aggs = aggs.where(utc_date_text(F.col("window_start")).between(first_date, last_date))
     stored = _store_aggregations(aggs, out, replace_written_partitions=True)
-    return stored.where(utc_date_text(F.col("window_start")).isin(days))
+    return stored.where(utc_date_text(F.col("window_start")).between(first_date, last_date))
 
 
 # --- SQL over stored tables -------------------------------------------------------

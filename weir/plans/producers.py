@@ -9,6 +9,7 @@ from weir.functions.avro import encode_event
 from weir.functions.clock import utc_hour
 from weir.functions.pyjson import json_items
 from weir.operators import ingest, messages
+from weir.session import run_dir
 from weir.sources import sinks
 from weir.sources.tables import read_table
 
@@ -93,6 +94,7 @@ def publish_events(
 
 def rest_producer_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed REST polls -> data points -> text payloads -> events -> rest_api messages."""
+    out = out or run_dir(spark, "rest_producer_job")
     points = ingest.rest_data_points(read_table(spark, root, "rest_responses"), keep=("fetched_at",)).select(
         F.lit("rest_api").alias("origin"), F.col("response_id").alias("id"), "position",
         F.col("fetched_at").alias("landed_at"), "point_json",
@@ -103,6 +105,7 @@ def rest_producer_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 def socket_producer_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Landed socket frames -> one data point each -> events -> websocket messages."""
+    out = out or run_dir(spark, "socket_producer_job")
     points = ingest.socket_data_points(read_table(spark, root, "socket_frames"), keep=("received_at",)).select(
         F.lit("websocket").alias("origin"), F.col("frame_id").alias("id"), F.lit(0).alias("position"),
         F.col("received_at").alias("landed_at"), "point_json",

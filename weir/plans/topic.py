@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from weir.functions import avro
 from weir.functions.clock import utc_date, utc_hour
 from weir.operators import dedup, messages
+from weir.session import run_dir
+from weir.sources import sinks
 from weir.sources.tables import read_table, read_topic
 
 POSITION = ["topic", "partition", "offset"]
@@ -57,19 +59,28 @@ def split_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return messages.dead_letters(decoded(spark, root))
 
 
-def encode_events(spark: SparkSession, root: str) -> DataFrame:
-    """Headerless Avro messages of the producer envelopes that fit the Event schema."""
-    return messages.encode_events(read_table(spark, root, "outbound_events"))
+def _written(df: DataFrame, path: str, topic: str) -> DataFrame:
+    """Write messages by their topic column and return the stored rows."""
+    sinks.write_table(df, path, partition_by=(topic,))
+    return sinks.read_stored(df.sparkSession, path, df.schema).select(*df.columns)
 
 
-def wrap_rejected_events(spark: SparkSession, root: str) -> DataFrame:
-    """Dead-letter records of the producer envelopes that do not fit the Event schema."""
-    return messages.wrap_rejected_events(read_table(spark, root, "outbound_events"))
+def encode_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Headerless Avro messages of the producer envelopes that fit the Event schema, written by topic."""
+    encoded = messages.encode_events(read_table(spark, root, "outbound_events"))
+    return _written(encoded, f"{out or run_dir(spark, 'encode_events')}/messages", "topic")
 
 
-def encode_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """Avro DeadLetter messages of the topic's dead letters, for each ``.dlq`` topic."""
-    return messages.encode_dead_letters(messages.dead_letters(decoded(spark, root)))
+def wrap_rejected_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dead-letter records of the envelopes that do not fit the Event schema, written by ``.dlq`` topic."""
+    rejected = messages.wrap_rejected_events(read_table(spark, root, "outbound_events"))
+    return _written(rejected, f"{out or run_dir(spark, 'wrap_rejected_events')}/messages", "dlq_topic")
+
+
+def encode_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Avro DeadLetter messages of the topic's dead letters, written by ``.dlq`` topic."""
+    encoded = messages.encode_dead_letters(messages.dead_letters(decoded(spark, root)))
+    return _written(encoded, f"{out or run_dir(spark, 'encode_dead_letters')}/messages", "topic")
 
 
 # --- registry ---------------------------------------------------------------

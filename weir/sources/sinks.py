@@ -55,13 +55,15 @@ def stream_table(
     fmt: str = "parquet",
     trigger: dict | None = None,
     output_mode: str = "append",
+    gather: bool = True,
 ) -> StreamingQuery:
     """Start an append stream into a table, with its own checkpoint.
 
-    Rows are hash-partitioned by the partition columns first, so each
-    micro-batch writes one file per partition value instead of one per task.
+    With many partition values (``gather``) rows are hash-partitioned by them
+    first, so each micro-batch writes one file per value. Tables of a few topics
+    are written by all tasks instead: one topic may hold all rows.
     """
-    if partition_by:
+    if partition_by and gather:
         df = df.repartition(*partition_by)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if partition_by:

@@ -83,19 +83,24 @@ def start_dead_letters(
     )
     letters = messages.dead_letters(decoded)
     return sinks.stream_table(
-        letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW
+        letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW,
+        gather=False,
     )
 
 
 def start_raw_events_from_topic(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ):
-    """Start query 2 over the topic: decode, dedup on broker time, append raw_events.
+    """Start query 2 over the topic: decode, keep each id once, append raw_events.
+
+    The state holds every distinct id (in RocksDB, on disk): no copy is kept
+    twice and no late id is dropped, in whatever order the partitions land.
 
     Each micro-batch's progress carries the ``written`` counter (kept events).
     """
     good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger))
-    kept = dedup_stream(events.derive_event_time(good, "timestamp", "broker_time"), "broker_time")
+    # No watermark: partitions may land one after another, and no id may be lost.
+    kept = events.derive_event_time(good, "timestamp", "broker_time").dropDuplicates(["event_id"])
     kept = kept.observe("written", F.count(F.lit(1)).alias("written"))
     rows = events.shape_raw_event_rows(kept)
     return sinks.stream_table(
@@ -243,7 +248,7 @@ def stream_flow_counts(spark: SparkSession, root: str, out: str | None = None) -
     )
     good = messages.good_events(dec)
     _counting(
-        dedup_stream(good, "broker_time"), f"{out}/written_counts", f"{out}/_checkpoints/written",
+        good.dropDuplicates(["event_id"]), f"{out}/written_counts", f"{out}/_checkpoints/written",
         [F.count(F.lit(1)).alias("written")],
     )
     m = _batch_totals(spark, f"{out}/message_counts", ["messages", "null_messages"])
@@ -268,22 +273,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _publish_stream(envelopes: DataFrame, keys: list[str], out: str) -> DataFrame:
     good = envelopes.where(messages.publishable()).select(*keys, "topic", "event_id", "source", "timestamp", "payload", encode_event().alias("value"))
     schema = good.schema
-    _run(sinks.stream_table(good, f"{out}/messages", f"{out}/_checkpoints/messages", ("topic",)))
+    _run(sinks.stream_table(good, f"{out}/messages", f"{out}/_checkpoints/messages", ("topic",), gather=False))
     return _stored(good.sparkSession, f"{out}/messages", schema)
 
 
 def stream_socket_to_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Socket frames as they land -> one event per distinct frame -> websocket messages.
 
-    Repeated frames (same frame_id) are dropped while the first copy is
-    remembered (an hour of processing time), which bounds the dedup state
-    without ever treating a frame as late.
+    Repeated frames (same frame_id) are dropped however late they land; the
+    state holds every distinct frame id.
     """
     out = out or run_dir(spark, "stream_socket_to_topic")
-    # The dedup state expires on processing time: a frame landed twice is
-    # dropped while its first copy is remembered, and no frame is ever late.
-    frames = read_table_stream(spark, root, "socket_frames").withColumn("_seen_at", F.current_timestamp())
-    frames = frames.withWatermark("_seen_at", "1 hour").dropDuplicatesWithinWatermark(["frame_id"]).drop("_seen_at")
+    frames = read_table_stream(spark, root, "socket_frames").dropDuplicates(["frame_id"])
     points = ingest.socket_data_points(frames, keep=("received_at",), distinct=False).select(
         F.lit("websocket").alias("origin"), F.col("frame_id").alias("id"), F.lit(0).alias("position"),
         F.col("received_at").alias("landed_at"), "point_json",
