@@ -22,22 +22,27 @@ def _point(item):
     return wrapped, point
 
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """2xx responses with their parsed bodies; everything else is quarantined."""
-    ok_status = F.col("http_status").between(200, 299)
-    return responses.where(ok_status).withColumn("_parsed", json_items(F.col("body")))
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Responses with ``items``, their data points as JSON texts, and ``reason``.
+
+    A response that gives no data points, because its status is not 2xx or its
+    body does not parse, has null items and the reason for its quarantine.
+    """
+    ok_status = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    reason = F.when(~ok_status, F.lit("HTTP_STATUS")).when(~F.col("_parsed.ok"), F.lit("UNPARSEABLE_BODY"))
+    parsed = responses.withColumn("_parsed", json_items(F.when(ok_status, F.col("body"))))
+    return parsed.select(*responses.columns, F.col("_parsed.items").alias("items"), reason.alias("reason"))
 
 
 def rest_data_points(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One data point per array element (position 0..n-1), or one for another body.
 
-    Columns: ``response_id``, ``position``, ``wrapped``, ``point_json`` (the data
-    point as canonical JSON text), and ``keep`` columns.
+    ``responses`` may come from ``parse_responses`` already. Columns:
+    ``response_id``, ``position``, ``wrapped``, ``point_json`` (the data point as
+    canonical JSON text), and ``keep`` columns.
     """
-    parsed = usable_responses(responses).where(F.col("_parsed.ok"))
-    exploded = parsed.select(
-        "response_id", *keep, F.posexplode(F.col("_parsed.items")).alias("position", "item")
-    )
+    parsed = responses if "items" in responses.columns else parse_responses(responses)
+    exploded = parsed.select("response_id", *keep, F.posexplode("items").alias("position", "item"))
     wrapped, point = _point(F.col("item"))
     return exploded.select(
         "response_id", *keep, F.col("position").cast("int").alias("position"),
@@ -47,10 +52,8 @@ def rest_data_points(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """Responses that give no data point: non-2xx, or a body that does not parse."""
-    parsed = responses.withColumn("_parsed", json_items(F.col("body")))
-    ok = F.col("http_status").between(200, 299) & F.col("_parsed.ok")
-    reason = F.when(~F.col("http_status").between(200, 299), F.lit("HTTP_STATUS")).otherwise(F.lit("UNPARSEABLE_BODY"))
-    return parsed.where(~ok).select(*responses.columns, reason.alias("reason"))
+    parsed = responses if "items" in responses.columns else parse_responses(responses)
+    return parsed.where("reason IS NOT NULL").drop("items")
 
 
 def flatten_rest_bodies(responses: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from weir.plans.topic import flow_counts_from
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
-from weir.sources.tables import read_table
+from weir.sources.tables import read_table, read_topic
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
@@ -35,19 +35,13 @@ RAW_EVENTS_STORED = RAW_EVENTS
 AGGREGATIONS_STORED = T.StructType(AGGREGATIONS.fields + [T.StructField("window_date", T.StringType())])
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and read it back: later stages reuse it and lineage stops here."""
-    schema = df.schema
-    sinks.write_table(df, path)
-    return sinks.read_stored(df.sparkSession, path, schema)
-
-
-def _store_raw_events(rows: DataFrame, out: str, replace_written_partitions: bool = False) -> DataFrame:
+def _store_raw_events(
+    rows: DataFrame, out: str, replace_written_partitions: bool = False, fmt: str = "parquet"
+) -> None:
     sinks.write_table(
-        rows.select(*RAW_EVENTS.fieldNames()), f"{out}/raw_events", partition_by=("source", "date"),
+        rows.select(*RAW_EVENTS.fieldNames()), f"{out}/raw_events", partition_by=("source", "date"), fmt=fmt,
         replace_written_partitions=replace_written_partitions,
     )
-    return sinks.read_stored(rows.sparkSession, f"{out}/raw_events", RAW_EVENTS_STORED)
 
 
 # Folder layouts of the aggregations table. By source and window date (the
@@ -60,7 +54,8 @@ AGGREGATION_LAYOUTS = {
 
 
 def _store_aggregations(
-    rows: DataFrame, out: str, replace_written_partitions: bool = False, layout: str = "daily"
+    rows: DataFrame, out: str, replace_written_partitions: bool = False, layout: str = "daily",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write the aggregations table in ``layout``; return the rows written.
 
@@ -68,9 +63,9 @@ def _store_aggregations(
     file per source and day, which is the layout readers prune on but a slow
     way to hand the same rows back to the caller.
     """
-    staged = _stage(sinks.with_window_date(rows), f"{out}/staging/aggregations")
+    staged = sinks.stage(sinks.with_window_date(rows), f"{out}/staging/aggregations")
     sinks.write_table(
-        staged, f"{out}/aggregations", partition_by=AGGREGATION_LAYOUTS[layout],
+        staged, f"{out}/aggregations", partition_by=AGGREGATION_LAYOUTS[layout], fmt=fmt,
         replace_written_partitions=replace_written_partitions,
     )
     return staged.select(*AGGREGATIONS.fieldNames())
@@ -87,35 +82,39 @@ def aggregate_not_late(
 
 def batch_ingest_events(
     spark: SparkSession, root: str, out: str | None = None, window_seconds: int = WINDOW_SECONDS,
-    allowance_seconds: int = ALLOWANCE_SECONDS, layout: str = "daily",
+    allowance_seconds: int = ALLOWANCE_SECONDS, layout: str = "daily", kafka_servers: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Topic -> dead letters, raw_events (by source, date), aggregations (by source, window date).
 
     Arrival order is broker time then position; event time falls back to
-    broker time. Returns the stored aggregations.
+    broker time. Returns the stored aggregations. ``kafka_servers`` reads the
+    topic from a broker; ``fmt`` is the format of the three tables (``delta``).
     """
     out = out or run_dir(spark, "batch_ingest_events")
     window_seconds = clamp_window(window_seconds)
-    staged = _ingest(spark, root, out, window_seconds)
-    _store_raw_events(events.shape_raw_event_rows(staged), out)
+    staged = _ingest(spark, root, out, window_seconds, kafka_servers, fmt)
+    _store_raw_events(events.shape_raw_event_rows(staged), out, fmt=fmt)
     aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
-    return _store_aggregations(aggs, out, layout=layout)
+    return _store_aggregations(aggs, out, layout=layout, fmt=fmt)
 
 
-def _ingest(spark: SparkSession, root: str, out: str, window_seconds: int) -> DataFrame:
+def _ingest(
+    spark: SparkSession, root: str, out: str, window_seconds: int, kafka_servers: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Shared front of the topic jobs: decoded, kept events with time, metric, prior max."""
-    raw = read_table(spark, root, "topic_messages")
+    raw = read_topic(spark, root, kafka_servers=kafka_servers, tombstones=True)
     decoded = messages.decode_messages(raw, keep=("timestamp",))
     # only dead letters need the original bytes downstream; good rows drop them
     decoded = decoded.withColumn("value", F.when(F.col("error_type").isNotNull(), F.col("value")))
-    decoded = _stage(decoded, f"{out}/staging/decoded")
-    sinks.write_table(messages.dead_letters(decoded), f"{out}/dead_letters", partition_by=("original_topic",))
+    decoded = sinks.stage(decoded, f"{out}/staging/decoded")
+    sinks.write_table(messages.dead_letters(decoded), f"{out}/dead_letters", partition_by=("original_topic",), fmt=fmt)
     good = messages.good_events(decoded)
     good = events.extract_metric(events.derive_event_time(good, "timestamp", "broker_time"))
     order = ("broker_time", "topic", "partition", "offset")
     with_prior = lateness.with_prior_max(good, "event_time", order=order)
     kept = dedup.dedup_with_expiry(with_prior, window_seconds + MEMORY_EXTRA_SECONDS, order=order)
-    kept = _stage(kept.drop("value", "error_type", "error_message", "version"), f"{out}/staging/kept")
+    kept = sinks.stage(kept.drop("value", "error_type", "error_message", "version"), f"{out}/staging/kept")
     sinks.write_table(flow_counts_from(raw, decoded, kept), f"{out}/flow_counts")
     return kept
 
@@ -126,7 +125,7 @@ def raw_events_job(spark: SparkSession, root: str, out: str | None = None, memor
     df = events.derive_event_time(landed(spark, root))
     kept = dedup.dedup_with_expiry(df, memory_seconds)
     rows = events.shape_raw_event_rows(kept, keep=("topic", "partition", "offset"))
-    rows = _stage(rows, f"{out}/staging/raw_rows")
+    rows = sinks.stage(rows, f"{out}/staging/raw_rows")
     _store_raw_events(rows, out)
     return rows.select(*RAW_EVENTS.fieldNames(), "offset", "partition", "topic")
 
@@ -139,6 +138,7 @@ def aggregations_job(
     out = out or run_dir(spark, "aggregations_job")
     w = clamp_window(window_seconds)
     df = events.extract_metric(events.derive_event_time(landed(spark, root)))
+    df = df.select("event_id", "source", "event_time", "metric", *lateness.ARRIVAL_ORDER)
     df = lateness.with_prior_max(df, "event_time")
     kept = dedup.dedup_with_expiry(df, w + MEMORY_EXTRA_SECONDS)
     return _store_aggregations(aggregate_not_late(kept, w, allowance_seconds), out, layout=layout)

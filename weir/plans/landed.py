@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from weir.functions.clock import floor_to, millis_between, utc_date, utc_hour
 from weir.functions.parsing import clamp_window, java_double
 from weir.operators import dedup, events, lateness, metrics, windows
-from weir.operators.sequences import with_previous
 from weir.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -32,13 +31,14 @@ def timed(df: DataFrame) -> DataFrame:
     return events.extract_metric(df) if "payload" in df.columns else df
 
 
-# Columns the time-only reports carry through the dedup shuffle.
-TIME_COLUMNS = ("event_id", "source", "timestamp", "received_at")
+# Columns that reports on times, and those on metrics, carry through the dedup shuffle.
+TIME_COLUMNS = ("source", "event_time", "parsed", "received_at")
+METRIC_COLUMNS = ("source", "event_time", "metric")
 
 
 def first_arrivals(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """landed_events reduced to the first arrival of each id, with time and metric."""
-    return timed(dedup.first_arrival(landed(spark, root), columns=columns))
+    """The first arrival of each id with time and metric; ``columns`` are all that is shuffled."""
+    return dedup.first_arrival(timed(landed(spark, root)), columns=columns)
 
 
 def derive_event_time(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def late_event_flags(
     spark: SparkSession, root: str, window_seconds: int = 60, allowance_seconds: int = 5
 ) -> DataFrame:
     """Kept arrivals with their window end, the prior maximum event time and ``late``."""
-    df = events.derive_event_time(landed(spark, root))
+    df = events.derive_event_time(landed(spark, root)).select(*POSITION, "event_id", "source", "event_time", "received_at")
     df = lateness.with_prior_max(df, "event_time")
     kept = dedup.dedup_with_expiry(df, window_seconds + MEMORY_EXTRA_SECONDS)
     flagged = lateness.flag_late(kept, window_seconds, allowance_seconds)
@@ -216,23 +216,31 @@ def source_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def window_metrics(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
     """Count, sum and average per source and tumbling window over first arrivals."""
     w = clamp_window(window_seconds)
-    return windows.aggregation_rows(windows.window_aggregate(first_arrivals(spark, root), w))
+    return windows.aggregation_rows(windows.window_aggregate(first_arrivals(spark, root, METRIC_COLUMNS), w))
 
 
 def window_metrics_by_sensor(spark: SparkSession, root: str, window_seconds: int = 60) -> DataFrame:
     """Count, sum and average per source, sensor and 60 s window over first arrivals."""
-    df = first_arrivals(spark, root).withColumn("sensor", F.try_element_at("payload", F.lit("sensor")))
+    df = timed(landed(spark, root)).withColumn("sensor", F.try_element_at("payload", F.lit("sensor")))
+    df = dedup.first_arrival(df, columns=(*METRIC_COLUMNS, "sensor"))
     agg = windows.window_aggregate(df, window_seconds, keys=("source", "sensor"))
     return agg.select("source", "sensor", "window_start", "window_end", "event_count", "metric_sum", "metric_avg")
 
 
 def source_activity_gaps(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
-    """Quiet stretches longer than the threshold between consecutive event times."""
-    df = first_arrivals(spark, root, TIME_COLUMNS).select("source", "event_time")
-    with_prev = with_previous(df, ["source"], "event_time", "event_time", floor_to(F.col("event_time"), 3600))
-    gap_ms = millis_between(F.col("event_time"), F.col("previous"))
-    return with_prev.where(gap_ms > gap_minutes * 60_000).select(
-        "source", F.col("previous").alias("gap_start"), F.col("event_time").alias("gap_end"), gap_ms.alias("gap_ms")
+    """Quiet stretches longer than the threshold between consecutive event times.
+
+    Events are reduced to the first and last time in each stretch of the threshold's
+    length: no gap fits inside one, so only neighbouring stretches are compared.
+    """
+    stretch = floor_to(F.col("event_time"), gap_minutes * 60)
+    busy = first_arrivals(spark, root, TIME_COLUMNS).groupBy("source", stretch.alias("stretch")).agg(
+        F.min("event_time").alias("gap_end"), F.max("event_time").alias("last_time")
+    )
+    before = F.lag("last_time").over(Window.partitionBy("source").orderBy("stretch"))
+    gap_ms = millis_between(F.col("gap_end"), F.col("gap_start"))
+    return busy.withColumn("gap_start", before).where(gap_ms > gap_minutes * 60_000).select(
+        "source", "gap_start", "gap_end", gap_ms.alias("gap_ms")
     )
 
 
@@ -248,7 +256,7 @@ def top_sources_per_day(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
 def window_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Daily per-source count of minute windows with data, the busiest one, numeric share."""
-    df = first_arrivals(spark, root)
+    df = first_arrivals(spark, root, METRIC_COLUMNS)
     per_window = df.groupBy("source", floor_to(F.col("event_time"), 60).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count("metric").alias("numeric")
     )

@@ -16,9 +16,22 @@ from weir.sources.tables import read_table
 ENVELOPE = ["event_id", "source", "timestamp", "payload"]
 
 
-def flatten_rest_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Data points of landed REST bodies: one per array element, or one per body."""
-    return ingest.flatten_rest_bodies(read_table(spark, root, "rest_responses"))
+def parsed_responses(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Landed REST responses, parsed once; those without data points go to ``quarantined_responses``."""
+    parsed = ingest.parse_responses(read_table(spark, root, "rest_responses"))
+    # Only quarantined responses need their bodies any more.
+    parsed = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    parsed = sinks.stage(parsed, f"{out}/staging/responses")
+    sinks.write_table(ingest.quarantined_responses(parsed), f"{out}/quarantined_responses")
+    return parsed
+
+
+def flatten_rest_bodies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Data points of landed REST bodies: one per array element, or one per body.
+
+    Responses with another status than 2xx and unreadable bodies are stored under ``out``.
+    """
+    return ingest.flatten_rest_bodies(parsed_responses(spark, root, out or run_dir(spark, "flatten_rest_bodies")))
 
 
 def normalise_socket_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -76,34 +89,39 @@ def publish_events(
 ) -> DataFrame:
     """Encode envelopes; write messages by topic and rejected ones to ``<topic>.dlq``.
 
-    With ``kafka_servers`` the messages (topic, value) are also sent to the
-    broker. Returns the published rows with their keys, envelope and ``value``.
+    With ``kafka_servers`` the messages of both (topic, value) are also sent to
+    the broker. Returns the published rows with their keys, envelope and ``value``.
     """
     good = envelopes.where(messages.publishable()).select(*keys, "topic", *ENVELOPE, encode_event().alias("value"))
+    rejected = messages.wrap_rejected_events(envelopes)
     if kafka_servers:
         sinks.publish(good.select("topic", "value"), None, kafka_servers)
+        sinks.publish(messages.encode_dead_letters(rejected).select("topic", "value"), None, kafka_servers)
     if not out:
         return good
     schema = good.schema
     sinks.write_table(good, f"{out}/messages", partition_by=("topic",))
-    rejected = messages.wrap_rejected_events(envelopes)
     sinks.write_table(rejected, f"{out}/dead_letter_messages", partition_by=("dlq_topic",))
     stored = sinks.read_stored(good.sparkSession, f"{out}/messages", schema)
     return stored.select(*schema.fieldNames())
 
 
-def rest_producer_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def rest_producer_job(
+    spark: SparkSession, root: str, out: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Landed REST polls -> data points -> text payloads -> events -> rest_api messages."""
     out = out or run_dir(spark, "rest_producer_job")
-    points = ingest.rest_data_points(read_table(spark, root, "rest_responses"), keep=("fetched_at",)).select(
+    points = ingest.rest_data_points(parsed_responses(spark, root, out), keep=("fetched_at",)).select(
         F.lit("rest_api").alias("origin"), F.col("response_id").alias("id"), "position",
         F.col("fetched_at").alias("landed_at"), "point_json",
     )
     envelopes = ingest.build_envelopes(ingest.stringify(points)).withColumnRenamed("id", "response_id")
-    return publish_events(envelopes, ["response_id", "position"], out)
+    return publish_events(envelopes, ["response_id", "position"], out, kafka_servers)
 
 
-def socket_producer_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def socket_producer_job(
+    spark: SparkSession, root: str, out: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
     """Landed socket frames -> one data point each -> events -> websocket messages."""
     out = out or run_dir(spark, "socket_producer_job")
     points = ingest.socket_data_points(read_table(spark, root, "socket_frames"), keep=("received_at",)).select(
@@ -111,4 +129,4 @@ def socket_producer_job(spark: SparkSession, root: str, out: str | None = None)
         F.col("received_at").alias("landed_at"), "point_json",
     )
     envelopes = ingest.build_envelopes(ingest.stringify(points)).withColumnRenamed("id", "frame_id")
-    return publish_events(envelopes, ["frame_id"], out)
+    return publish_events(envelopes, ["frame_id"], out, kafka_servers)

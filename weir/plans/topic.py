@@ -54,9 +54,15 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return decoded(spark, root).select(*POSITION, *EVENT_FIELDS, "error_type", "error_message")
 
 
-def split_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """The dead-letter output of decoding: position, error and the untouched bytes."""
-    return messages.dead_letters(decoded(spark, root))
+def split_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every message to one of two tables under ``out``: ``events`` or ``dead_letters``.
+
+    Returns the dead letters: position, error and the untouched bytes.
+    """
+    out = out or run_dir(spark, "split_dead_letters")
+    staged = sinks.stage(decoded(spark, root), f"{out}/staging/decoded")
+    sinks.write_table(messages.good_events(staged).select(*POSITION, *EVENT_FIELDS), f"{out}/events", ("topic",))
+    return _written(messages.dead_letters(staged), f"{out}/dead_letters", "original_topic")
 
 
 def _written(df: DataFrame, path: str, topic: str) -> DataFrame:
@@ -238,16 +244,15 @@ def flow_counts_from(raw: DataFrame, decoded_df: DataFrame, kept: DataFrame) ->
     )
 
 
-def flow_counts_of(raw: DataFrame, memory_seconds: int = 120) -> DataFrame:
-    """Flow counters per topic of one batch of messages (the ingest job's counters)."""
-    dec = messages.decode_messages(raw, keep=("timestamp",))
-    kept = dedup.dedup_with_expiry(messages.good_events(dec), memory_seconds, order=BROKER_ORDER)
-    return flow_counts_from(raw, dec, kept)
+def flow_counts(spark: SparkSession, root: str, memory_seconds: int = 120, out: str | None = None) -> DataFrame:
+    """Flow counters per topic of the batch ingest job over the whole topic.
 
-
-def flow_counts(spark: SparkSession, root: str, memory_seconds: int = 120) -> DataFrame:
-    """Flow counters per topic of the batch ingest job over the whole topic."""
-    return flow_counts_of(read_table(spark, root, "topic_messages"), memory_seconds)
+    The topic is decoded once; what the counters need of it is stored under ``out``.
+    """
+    outcomes = decoded(spark, root, keep=("timestamp",)).select(*POSITION, "broker_time", "event_id", "error_type")
+    outcomes = sinks.stage(outcomes, f"{out or run_dir(spark, 'flow_counts')}/decoded")
+    kept = dedup.dedup_with_expiry(messages.good_events(outcomes), memory_seconds, order=BROKER_ORDER)
+    return flow_counts_from(read_table(spark, root, "topic_messages"), outcomes, kept)
 
 
 # Offsets per bucket when walking a topic partition in offset order.

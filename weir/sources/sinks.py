@@ -43,8 +43,19 @@ def write_table(
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table with its explicit schema (partition columns included)."""
-    return spark.read.format(fmt).schema(schema).load(path)
+    """Read a stored table with its explicit schema (partition columns included).
+
+    Delta tables know their schema and refuse another.
+    """
+    reader = spark.read.format(fmt)
+    return (reader if fmt == "delta" else reader.schema(schema)).load(path)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back: later stages reuse it and lineage stops here."""
+    schema = df.schema
+    write_table(df, path)
+    return read_stored(df.sparkSession, path, schema)
 
 
 def stream_table(

@@ -60,6 +60,8 @@ def read_topic(
     stream: bool = False,
     kafka_servers: str | None = None,
     topics: str | None = None,
+    max_files_per_trigger: int | None = None,
+    tombstones: bool = False,
 ) -> DataFrame:
     """Read the message topic with the broker source schema.
 
@@ -67,17 +69,19 @@ def read_topic(
     the classpath); a batch starts at the earliest offsets, a stream starts at
     the offsets its checkpoint committed, or else at the earliest. Without a
     broker, the landed ``topic_messages`` table under ``root`` stands in.
+    Records with a null value are skipped unless ``tombstones`` asks for them.
     """
     if kafka_servers:
         reader = spark.readStream if stream else spark.read
-        df = (
+        records = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topics or "iot_simulator,rest_api,websocket")
             .option("startingOffsets", "earliest")
             .load()
         )
-        return topic_scan(df)
-    if stream:
-        return topic_scan(read_table_stream(spark, root, "topic_messages"))
-    return topic_scan(read_table(spark, root, "topic_messages"))
+    elif stream:
+        records = read_table_stream(spark, root, "topic_messages", max_files_per_trigger)
+    else:
+        records = read_table(spark, root, "topic_messages")
+    return records if tombstones else topic_scan(records)

@@ -30,7 +30,7 @@ from weir.operators import events, ingest, messages, metrics
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
-from weir.sources.tables import read_table_stream
+from weir.sources.tables import read_table_stream, read_topic
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
@@ -47,9 +47,11 @@ def _run(query) -> None:
 # --- building blocks ------------------------------------------------------------
 
 
-def decoded_topic_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream, decoded; null messages are skipped."""
-    raw = read_table_stream(spark, root, "topic_messages", max_files_per_trigger).where(F.col("value").isNotNull())
+def decoded_topic_stream(
+    spark: SparkSession, root: str | None, max_files_per_trigger: int | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """The topic (of a broker, or landed under ``root``) as a stream, decoded; null messages are skipped."""
+    raw = read_topic(spark, root, stream=True, kafka_servers=kafka_servers, max_files_per_trigger=max_files_per_trigger)
     return messages.decode_messages(raw, keep=("timestamp",))
 
 
@@ -69,27 +71,29 @@ def dedup_stream(
 
 
 def start_dead_letters(
-    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str | None, out: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet",
 ):
     """Start query 1: the topic's undecodable messages appended to ``<out>/dead_letters``.
 
     Each micro-batch's progress carries the ``decode`` counters (consumed and
     parse errors), readable from ``query.recentProgress`` while it runs.
     """
-    decoded = decoded_topic_stream(spark, root, max_files_per_trigger).observe(
+    decoded = decoded_topic_stream(spark, root, max_files_per_trigger, kafka_servers).observe(
         "decode",
         F.count_if(F.col("error_type").isNull()).alias("consumed"),
         F.count_if(F.col("error_type").isNotNull()).alias("parse_errors"),
     )
     letters = messages.dead_letters(decoded)
     return sinks.stream_table(
-        letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), trigger=trigger or AVAILABLE_NOW,
-        gather=False,
+        letters, f"{out}/dead_letters", f"{out}/_checkpoints/dead_letters", ("original_topic",), fmt,
+        trigger or AVAILABLE_NOW, gather=False,
     )
 
 
 def start_raw_events_from_topic(
-    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str | None, out: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet",
 ):
     """Start query 2 over the topic: decode, keep each id once, append raw_events.
 
@@ -98,13 +102,13 @@ def start_raw_events_from_topic(
 
     Each micro-batch's progress carries the ``written`` counter (kept events).
     """
-    good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger))
+    good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger, kafka_servers))
     # No watermark: partitions may land one after another, and no id may be lost.
     kept = events.derive_event_time(good, "timestamp", "broker_time").dropDuplicates(["event_id"])
     kept = kept.observe("written", F.count(F.lit(1)).alias("written"))
     rows = events.shape_raw_event_rows(kept)
     return sinks.stream_table(
-        rows, f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), trigger=trigger or AVAILABLE_NOW
+        rows, f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), fmt, trigger or AVAILABLE_NOW
     )
 
 
@@ -118,18 +122,19 @@ def start_raw_events_from_landed(spark: SparkSession, root: str, out: str, trigg
     )
 
 
-def raw_events_stream(spark: SparkSession, out: str) -> DataFrame:
+def raw_events_stream(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
     """The stored raw_events as a stream (files committed by query 2)."""
-    return spark.readStream.schema(RAW_EVENTS).parquet(f"{out}/raw_events")
+    reader = spark.readStream.format(fmt)
+    return (reader if fmt == "delta" else reader.schema(RAW_EVENTS)).load(f"{out}/raw_events")
 
 
 def start_window_aggregations(
     spark: SparkSession, out: str, window_seconds: int = WINDOW_SECONDS,
-    allowance_seconds: int = ALLOWANCE_SECONDS, trigger: dict | None = None,
+    allowance_seconds: int = ALLOWANCE_SECONDS, trigger: dict | None = None, fmt: str = "parquet",
 ):
     """Closed windows of raw_events, each appended once after the watermark passes it."""
     window_seconds = clamp_window(window_seconds)
-    raw = events.extract_metric(raw_events_stream(spark, out))
+    raw = events.extract_metric(raw_events_stream(spark, out, fmt))
     w = F.window("timestamp", f"{window_seconds} seconds")
     agg = (
         raw.withWatermark("timestamp", f"{allowance_seconds} seconds")
@@ -147,12 +152,12 @@ def start_window_aggregations(
     )
     return sinks.stream_table(
         sinks.with_window_date(rows), f"{out}/aggregations", f"{out}/_checkpoints/aggregations",
-        ("source", "window_date"), trigger=trigger or AVAILABLE_NOW,
+        ("source", "window_date"), fmt, trigger or AVAILABLE_NOW,
     )
 
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def _stored(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    return sinks.read_stored(spark, path, schema, fmt).select(*schema.fieldNames())
 
 
 # --- queries ------------------------------------------------------------------------
@@ -182,34 +187,38 @@ def stream_window_aggregations(spark: SparkSession, root: str, out: str | None =
 
 def stream_ingest_events(
     spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet",
 ) -> DataFrame:
     """The whole stream job over the topic; returns the raw_events table.
 
+    ``kafka_servers`` reads the topic from a broker instead of the landed table;
+    ``fmt`` is the format of the stored tables (``delta`` with its connector).
+
     With the default ``availableNow`` trigger each query processes what has
     landed and stops; rerunning on the same ``out`` resumes from the checkpoints.
     """
     out = out or run_dir(spark, "stream_ingest_events")
-    _run(start_dead_letters(spark, root, out, trigger, max_files_per_trigger))
-    _run(start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger))
-    _run(start_window_aggregations(spark, out, trigger=trigger))
-    return _stored(spark, f"{out}/raw_events", RAW_EVENTS)
+    _run(start_dead_letters(spark, root, out, trigger, max_files_per_trigger, kafka_servers, fmt))
+    _run(start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger, kafka_servers, fmt))
+    _run(start_window_aggregations(spark, out, trigger=trigger, fmt=fmt))
+    return _stored(spark, f"{out}/raw_events", RAW_EVENTS, fmt)
 
 
 def start_ingest_queries(
-    spark: SparkSession, root: str, out: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str | None, out: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet",
 ) -> list:
     """Start the three stream queries side by side for a continuously running job.
 
     Returns the started queries (dead letters, raw events, aggregations); the
     caller waits on them, e.g. with ``spark.streams.awaitAnyTermination()``.
     """
-    letters = start_dead_letters(spark, root, out, trigger, max_files_per_trigger)
-    raw = start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger)
+    letters = start_dead_letters(spark, root, out, trigger, max_files_per_trigger, kafka_servers, fmt)
+    raw = start_raw_events_from_topic(spark, root, out, trigger, max_files_per_trigger, kafka_servers, fmt)
     # the window query reads what the raw-events query commits: let that
     # query commit what has landed so far before the reader starts
     raw.processAllAvailable()
-    return [letters, raw, start_window_aggregations(spark, out, trigger=trigger)]
+    return [letters, raw, start_window_aggregations(spark, out, trigger=trigger, fmt=fmt)]
 
 
 def _batch_totals(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
@@ -296,9 +305,15 @@ def stream_socket_to_topic(spark: SparkSession, root: str, out: str | None = Non
 
 
 def stream_rest_to_topic(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """REST poll bodies as they land -> data points -> rest_api messages."""
+    """REST poll bodies as they land -> data points -> rest_api messages.
+
+    A second query stores the polls that give no data points.
+    """
     out = out or run_dir(spark, "stream_rest_to_topic")
     responses = read_table_stream(spark, root, "rest_responses")
+    _run(sinks.stream_table(
+        ingest.quarantined_responses(responses), f"{out}/quarantined_responses", f"{out}/_checkpoints/quarantined"
+    ))
     points = ingest.rest_data_points(responses, keep=("fetched_at",)).select(
         F.lit("rest_api").alias("origin"), F.col("response_id").alias("id"), "position",
         F.col("fetched_at").alias("landed_at"), "point_json",
