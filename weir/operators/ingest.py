@@ -42,7 +42,9 @@ def rest_data_points(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     canonical JSON text), and ``keep`` columns.
     """
     parsed = responses if "items" in responses.columns else parse_responses(responses)
-    exploded = parsed.select("response_id", *keep, F.posexplode("items").alias("position", "item"))
+    # The outer form, as Spark would parse every body again to filter before a plain posexplode.
+    exploded = parsed.select("response_id", *keep, F.posexplode_outer("items").alias("position", "item"))
+    exploded = exploded.where("position IS NOT NULL")
     wrapped, point = _point(F.col("item"))
     return exploded.select(
         "response_id", *keep, F.col("position").cast("int").alias("position"),
