@@ -156,16 +156,18 @@ def rules() -> tuple[Rule, ...]:
 
 
 def _suppress(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
-    """Drop detections that lie inside one of the same or a better priority."""
+    """Drop detections that lie inside one of the same or a better priority.
+
+    Whatever contains a detection sorts before it, so one pass with the furthest
+    end of each priority finds all of them, however many a text has.
+    """
     kept: list[tuple[int, int, Rule]] = []
     reach: dict[int, int] = {}
     for begin, end, rule in sorted(found, key=lambda f: (f[0], -f[1], f[2].priority)):
         if all(end > reach.get(p, -1) for p in range(rule.priority + 1)):
             kept.append((begin, end, rule))
             reach[rule.priority] = max(reach.get(rule.priority, -1), end)
-    # A better rule may start later but cover the same end; it still wins over what it contains.
-    return [f for f in kept if not any(g is not f and g[0] <= f[0] and f[1] <= g[1]
-                                       and g[2].priority < f[2].priority for g in kept)]
+    return kept
 
 
 class Scanner:
