@@ -1,9 +1,13 @@
 """What the jobs write besides their results, and where their arguments end up."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from weir.plans import jobs, producers, topic
+from weir.schemas import SCHEMA_VERSIONS
 from weir.sources import sinks, tables
 from weir.streaming import jobs as streams
 
@@ -65,3 +69,37 @@ def test_rejected_events_are_sent_to_the_broker_too(spark, monkeypatch):
     producers.publish_events(rows, [], kafka_servers="broker:9092")
     assert [(c, s) for c, s, _ in sent] == [(["topic", "value"], "broker:9092")] * 2
     assert all(r.topic.endswith(".dlq") for r in sent[1][2].select("topic").distinct().collect())
+
+
+def _varint(n):
+    """Avro length of up to 63 bytes."""
+    return bytes([2 * n])
+
+
+def _text(value):
+    return _varint(len(value)) + value.encode()
+
+
+def test_newer_writers_are_read_field_by_field(spark, scratch):
+    """Made-up registry: Event, Event with version, and two later versions with more fields."""
+    text = lambda name: {"name": name, "type": "string"}
+    fields = [text("event_id"), text("source"), text("timestamp"),
+              {"name": "payload", "type": {"type": "map", "values": "string"}}]
+    version = {"name": "version", "type": ["null", "string"], "default": None}
+    region = {"name": "region", "type": "string", "default": "none"}
+    writers = {1: fields, 2: [*fields, version], 3: [*fields, version, region], 4: [*fields, region]}
+    registry = [("events", i, i, json.dumps({"type": "record", "name": "Event", "fields": f})) for i, f in writers.items()]
+    columns = "subject string, version int, schema_id int, schema_json string"
+    stored = spark.createDataFrame(registry, columns)
+    for field in SCHEMA_VERSIONS.fieldNames():
+        if field not in stored.columns:
+            stored = stored.withColumn(field, F.lit(None))
+    stored.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA_VERSIONS]).write.parquet(f"{scratch}/schema_versions.parquet")
+
+    event = _text("e") + _text("s") + _text("2024-01-01T00:00:00Z") + _varint(1) + _text("k") + _text("v") + b"\0"
+    ends = {1: b"", 2: b"\0", 3: b"\x02" + _text("v3") + _text("north"), 4: _text("south"), 9: b""}
+    rows = [(b"\0" + i.to_bytes(4, "big") + event + end, "t", 0, i) for i, end in ends.items()] + [(event, "t", 0, 100)]
+    messages = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    messages.write.parquet(f"{scratch}/topic_messages.parquet")
+    got = {r.offset: (r.event_id, r.payload, r.version) for r in topic.read_with_newer_schema(spark, scratch).collect()}
+    assert got == {i: ("e", {"k": "v"}, "v3" if i == 3 else None) for i in (1, 2, 3, 4, 100)}

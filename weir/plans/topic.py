@@ -111,16 +111,20 @@ def check_reader_schema(reader_json: str, writer_json: str) -> None:
 
 
 def event_layout(schema_json: str) -> int:
-    """1 for the Event layout, 2 for Event with a trailing optional version, 0 otherwise."""
+    """How to read a writer's records: 1 as an Event, 2 as an Event and its version, 0 not at all.
+
+    Fields that newer writers append after these are left unread, so further
+    versions of the Event schema need no change here.
+    """
     schema = json.loads(schema_json)
     if schema.get("type") != "record" or schema.get("name") != "Event":
         return 0
     names = [f["name"] for f in schema.get("fields", [])]
-    if names == EVENT_FIELDS:
+    if names[:4] != EVENT_FIELDS:
+        return 0
+    if "version" not in names:
         return 1
-    if names == EVENT_FIELDS + ["version"]:
-        return 2
-    return 0
+    return 2 if names[4] == "version" and schema["fields"][4]["type"] == ["null", "string"] else 0
 
 
 def writer_layouts(spark: SparkSession, root: str, reader_json: str) -> DataFrame:
