@@ -32,6 +32,9 @@ _HEX_LENGTH = 24
 _HEX_MAP = bytes(ord("h") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 _HEX_RUN = re.compile(b"h" * _HEX_LENGTH + b"h*")
 
+#: A name stands for at most this many joined parts where it is used again.
+MOST_PARTS = 64
+
 #: How telling a part of a name is for the value assigned to it.
 SENSITIVE_PARTS = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "credential": 0.9,
@@ -51,6 +54,10 @@ _TOKEN = re.compile(
     r"""|(?P<sign>:=|=>|[:=](?![=:]))|(?P<skip>[=!<>]=|::)"""
     r"""|(?P<word>[^\s"'=:,;(){}\[\]<>&|+]+)|(?P<plus>\+)|(?P<end>[\n;,{}&|<>]+)|(?P<other>[()\[\]])""",
 )
+# A line with an assignment, and the lines that a plus sign at a line's end or start adds to it.
+_STATEMENT = re.compile(r"[^\n]*[:=][^\n]*(?:(?<=\+)\n[^\n]*|\n[ \t]+\+[^\n]*)*")
+# The type between a declared name's colon and the sign before its value.
+_TYPE = re.compile(r"""(?:[\w.?*&|'\]> \t]++|\[[^\]\n]{0,200}+\]|<[^>\n]{0,200}+>)++(?==[ \t]*[\w"'$(])""")
 _NAME = re.compile(r"[A-Za-z_$][\w$.\-]*$")
 
 
@@ -59,29 +66,60 @@ def assignments(text: str) -> list[tuple[str, str, int, int]]:
 
     A name that is assigned another name gets that one's literal, with the place
     where the literal stands. Unquoted values count as literals when they are no
-    known name.
+    known name. A type between a name and its value is passed over. Strings joined
+    by ``+`` are one literal, listed once for the place of each part.
     """
     found: list[tuple[str, str, int, int]] = []
-    constants: dict[str, tuple[str, int, int]] = {}
-    for line in re.finditer(r"[^\n]*[:=][^\n]*", text):
-        name = target = None
-        for token in _TOKEN.finditer(text, line.start(), line.end()):
+    constants: dict[str, list[tuple[str, int, int]]] = {}
+
+    def assign(targets: list[str], parts: list[tuple[str, int, int]]) -> None:
+        literal = "".join(part[0] for part in parts)
+        for target in targets if parts else ():
+            found.extend((target, literal, start, end) for _, start, end in parts)
+            constants[target] = parts[:MOST_PARTS]
+
+    for statement in _STATEMENT.finditer(text):
+        name = declared = None
+        value_at = -1  # where the sign after a declared name's type stands
+        words: list[str] = []
+        targets: list[str] = []
+        parts: list[tuple[str, int, int]] = []
+        wanted = bare = False  # a value comes next; the last one was an unknown name
+        for token in _TOKEN.finditer(text, statement.start(), statement.end()):
             kind, value = token.lastgroup, token.group()
             if kind == "sign":
-                target, name = name, None
+                assign(targets, parts)
+                targets, parts, wanted, bare = [name] if name else [], [], True, False
+                if token.start() == value_at:
+                    targets.append(declared)
+                elif len(words) == 3 and words[0] in ("var", "const") and _NAME.match(words[1]):
+                    targets.append(words[1])  # the type follows the name without a colon
+                if value == ":" and name and (kept := _TYPE.match(text, token.end(), statement.end())):
+                    declared, value_at = name, kept.end()
+                    targets = []  # what follows is a type, no value
+                name, words = None, []
             elif kind == "string" or kind == "word":
                 start, end = token.span()
                 if kind == "string":
                     value, start, end = value[1:-1], start + 1, end - 1
-                if target:
-                    got = constants.get(value) if kind == "word" else None
-                    literal = got or (value, start, end)
-                    found.append((target, *literal))
-                    constants[target] = literal
-                    target = None
-                name = value if _NAME.match(value) else None
-            elif kind == "end":
-                name = target = None
+                else:
+                    words.append(value)
+                if wanted and targets:
+                    known = constants.get(value) if kind == "word" else None
+                    bare = kind == "word" and not known
+                    if known or value and not (bare and parts):
+                        parts.extend(known or [(value, start, end)])
+                wanted = False
+                name = value.rstrip("?!") if _NAME.match(value.rstrip("?!")) else None
+            elif kind == "plus":
+                if bare:
+                    assign(targets, parts)
+                    parts, bare = [], False
+                wanted = True
+            elif kind == "end" and value != "\n":  # a statement goes on over its line ends
+                assign(targets, parts)
+                name, words, targets, parts, wanted, bare = None, [], [], [], False, False
+        assign(targets, parts)
     return found
 
 
@@ -116,8 +154,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "hex") for m in _HEX_RUN.finditer(plain)]
     if signs:
         literals: dict[tuple[int, int], float] = {}
+        scores: dict[tuple[str, str], float] = {}
         for name, literal, start, end in assignments(text):
-            score = literal_score(name, literal) if sensitivity(name) > 0 else 0.0
+            if (name, literal) not in scores:
+                scores[name, literal] = literal_score(name, literal) if sensitivity(name) > 0 else 0.0
+            score = scores[name, literal]
             literals[start, end] = max(score, literals.get((start, end), 0.0))
         spans += [(*at, "literal") for at, score in literals.items() if score >= THRESHOLD]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
