@@ -73,6 +73,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     sources as one source; an empty document has one piece of length 0. Repeated
     rows are packed once each, into different bins.
     """
+    return _places(docs, capacity, id_col, text_col, source_col, group_rows).drop("text_hash")
+
+
+def _places(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: str = "text",
+            source_col: str = "source", group_rows: int = GROUP_ROWS) -> DataFrame:
+    """The rows of ``pack_documents`` with ``text_hash``, which tells texts under one id apart."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     groups = max(1, round(docs.count() / group_rows))
     rows = docs.select(
@@ -92,10 +98,11 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
             "begin": pa.array(begin, pa.int64()), "length": pa.array(length, pa.int64()),
             "bin": pa.array([b * groups + key[0].as_py() for b in into], pa.int64()),
             "bin_offset": pa.array(offset, pa.int64()),
+            "text_hash": table.column("cluster").take(pa.array(doc, pa.int64())),
         })
 
     return rows.groupBy("pack_group").applyInArrow(
-        run, f"doc_id {id_type}, begin long, length long, bin long, bin_offset long"
+        run, f"doc_id {id_type}, begin long, length long, bin long, bin_offset long, text_hash long"
     )
 
 
@@ -103,11 +110,13 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The training sequences themselves: one row per bin with its documents' texts.
 
     Returns ``bin``, ``doc_ids`` and ``texts`` (pieces in order) and ``n_chars``.
-    ``docs`` has the columns of documents, with one row for each ``doc_id``.
+    ``docs`` has the columns of documents; ids may be null or repeat.
     """
-    places = pack_documents(docs, capacity)
+    places = _places(docs, capacity)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    same = places["doc_id"].eqNullSafe(texts["doc_id"])
+    # Equal rows share one text here, so every piece finds exactly one.
+    texts = texts.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    same = places["doc_id"].eqNullSafe(texts["doc_id"]) & (places["text_hash"] == texts["text_hash"])
     pieces = places.join(texts, same).select(
         "bin", "bin_offset", places["doc_id"], "length",
         F.expr("substring(text, int(begin) + 1, int(length))").alias("text"),
