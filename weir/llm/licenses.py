@@ -52,7 +52,9 @@ SIGNATURES = [
     ("apache-1.1", "apache", r"apache( software)? licen[sc]e \V1 1"),
     ("apache-1.0", "apache", r"apache( software)? licen[sc]e \V1 0"),
     ("apache", "apache", r"apache( software)? licen[sc]e"),
-    ("mit", "mit", r"(the )?(mit|mit x11|x11 mit|expat) licen[sc]e"),
+    ("mit", "mit", r"(the )?(mit|mit x11|x11 mit) licen[sc]e"),
+    ("mit", "expat", r"(the )?expat licen[sc]e"),
+    ("mit", "mit", r"(under|licen[sc]e|licen[sc]ed) (the )?mit"),
     ("mit", "hereby",
      r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-0", "attribution", r"mit no attribution"),
@@ -81,7 +83,8 @@ SIGNATURES = [
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("zlib", "zlib", r"zlib( libpng)? licen[sc]e"),
     ("boost-1.0", "boost", r"boost software licen[sc]e( \V1 0)?"),
-    ("python-2.0", "python", r"(python software foundation|psf) licen[sc]e( agreement)?( \V2)?"),
+    ("python-2.0", "python", r"python software foundation licen[sc]e( agreement)?( \V2)?"),
+    ("python-2.0", "psf", r"psf licen[sc]e( agreement)?( \V2)?"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
     ("php-3.0", "php", r"php licen[sc]e( \V3( 0| 01)?)?"),
@@ -94,13 +97,48 @@ SIGNATURES = [
     ("sspl-1.0", "server", r"server side public licen[sc]e( \V1)?"),
     ("elastic-2.0", "elastic", r"elastic licen[sc]e( \V2( 0)?)?"),
     ("commons-clause", "clause", r"commons clause( licen[sc]e)?( condition)?"),
-    ("openrail", "rail", r"(open ?rail|responsible ai licen[sc]e)( m)?"),
+    ("openrail", "rail", r"open ?rail( m)?"),
+    ("openrail", "responsible", r"responsible ai licen[sc]e( m)?"),
     ("llama", "llama", r"llama [23]( [0-9])? community licen[sc]e"),
     ("cc0-1.0", "cc0", r"cc0( 1 0)?( universal)?"),
     ("public-domain", "domain", r"(dedicated to|released into|in|into) the public domain"),
     ("proprietary", "proprietary", r"proprietary and confidential"),
     ("proprietary", "permission", r"(may|must) not be (copied|reproduced|distributed)( in any form)? without permission"),
     ("proprietary", "written", r"without( the)? prior written (permission|consent) of"),
+    # Short names, as in "released under LGPL-2.1". A further number makes it a program's version.
+    ("agpl-3.0", "agpl", r"(gnu )?agpl ?\V3(\.0)?(?!\.[0-9])"),
+    ("agpl-1.0", "agpl", r"agpl ?\V1(\.0)?(?!\.[0-9])"),
+    ("agpl", "agpl", r"(gnu )?agpl"),
+    ("lgpl-3.0", "lgpl", r"(gnu )?lgpl ?\V3(\.0)?(?!\.[0-9])"),
+    ("lgpl-2.1", "lgpl", r"(gnu )?lgpl ?\V2\.1(?!\.[0-9])"),
+    ("lgpl-2.0", "lgpl", r"(gnu )?lgpl ?\V2(\.0)?(?!\.[0-9])"),
+    ("lgpl", "lgpl", r"(gnu )?lgpl"),
+    ("gpl-1.0", "gpl", r"(gnu )?gpl ?\V1(\.0)?(?!\.[0-9])"),
+    ("gfdl-1.3", "gfdl", r"(gnu )?gfdl ?\V1\.3"),
+    ("gfdl-1.2", "gfdl", r"(gnu )?gfdl ?\V1\.2"),
+    ("gfdl", "gfdl", r"(gnu )?gfdl"),
+    ("apache-2.0", "apache", r"apache ?\V2\.0(?!\.[0-9])"),
+    ("apache-2.0", "asl", r"asl ?\V2\.0(?!\.[0-9])"),
+    ("apache-1.1", "apache", r"apache ?\V1\.1(?!\.[0-9])"),
+    ("apache-1.0", "apache", r"apache ?\V1\.0(?!\.[0-9])"),
+    ("mit-0", "mit", r"mit-0"),
+    ("mpl-2.0", "mpl", r"mpl ?\V2(\.0)?(?!\.[0-9])"),
+    ("mpl-1.1", "mpl", r"mpl ?\V1\.1(?!\.[0-9])"),
+    ("epl-2.0", "epl", r"epl ?\V2\.0(?!\.[0-9])"),
+    ("epl-1.0", "epl", r"epl ?\V1\.0(?!\.[0-9])"),
+    ("eupl", "eupl", r"eupl( ?\V1\.[012])?"),
+    ("cddl", "cddl", r"cddl( ?\V1\.[01])?"),
+    ("cpl-1.0", "cpl", r"cpl ?\V1\.0(?!\.[0-9])"),
+    ("artistic-2.0", "artistic", r"artistic ?\V2\.0(?!\.[0-9])"),
+    ("boost-1.0", "bsl", r"bsl ?\V1\.0(?!\.[0-9])"),
+    ("bsl-1.1", "busl", r"busl ?\V1\.1(?!\.[0-9])"),
+    ("python-2.0", "psf", r"psf ?\V2\.0(?!\.[0-9])"),
+    ("php-3.0", "php", r"php-3\.0(1)?(?!\.[0-9])"),
+    ("ofl-1.1", "ofl", r"(sil )?ofl ?\V1\.1(?!\.[0-9])"),
+    ("odbl-1.0", "odbl", r"odbl( ?\V1\.0)?"),
+    ("odc-by-1.0", "odc", r"odc by( ?\V1\.0)?"),
+    ("pddl-1.0", "pddl", r"pddl ?\V1\.0"),
+    ("sspl-1.0", "sspl", r"sspl( ?\V1(\.0)?)?"),
 ]
 
 #: The elements that Creative Commons licenses combine, and their versions.
@@ -120,6 +158,12 @@ class Rule:
     priority: int
     weight: float
     phrase: bool = False
+    member: bool = False  # matches only after the first license of an SPDX expression
+
+
+#: An SPDX tag with several licenses; the group holds those after the first.
+_EXPRESSION = re.compile(rb"spdx[^\w\n]+license[^\w\n]+identifier[^\w\n]+[\w.+-]+\)*"
+                         rb"((?:[ \t]+(?:or|and|with)[ \t]+\(*[\w.+-]+\)*)+)")
 
 
 def _compile(words: str) -> re.Pattern:
@@ -135,6 +179,7 @@ def rules() -> tuple[Rule, ...]:
     for label in dict.fromkeys(label for label, _, _ in SIGNATURES):
         words = " ".join(re.findall("[0-9a-z]+", label))
         made.append(Rule(label, "spdx", _compile(f"spdx license identifier {words}"), 0, 1.0))
+        made.append(Rule(label, max(words.split(), key=len), _compile(words), 0, 1.0, member=True))
     for kind, name in CC_KINDS.items():
         short = kind.replace("-", " ")
         for version in CC_VERSIONS:
@@ -186,8 +231,10 @@ class Scanner:
         """All matches of all rules whose keyword the text contains, unsuppressed."""
         # latin-1 keeps one character per byte.
         words = {word for _, word in self.automaton.iter(text.decode("latin-1"))}
+        members = [m.span(1) for m in _EXPRESSION.finditer(text)] if "spdx" in words else []
         return [(*m.span(), rule) for word in sorted(words) for rule in self.by_keyword[word]
-                for m in rule.pattern.finditer(text)]
+                for begin, end in (members if rule.member else [(0, len(text))])
+                for m in rule.pattern.finditer(text, begin, end)]
 
 
 def word_starts(text: bytes) -> np.ndarray:
