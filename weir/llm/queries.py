@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm import bpe, licenses, near_duplicates, packing, quality, search, secrets, sharding, token_counts
+from weir.llm import (bpe, licenses, near_duplicates, packing, quality, search, secrets, sharding, target_resampling,
+                      token_counts, toxicity)
 from weir.llm.texts import read
 
 #: Documents with more tokens than this are flagged.
 TOKEN_LIMIT = 2048
 SHARDS = 24
+#: Documents with this toxicity score or more are called toxic.
+TOXIC_FROM = 0.7
 
 
 def _names(spans: str) -> F.Column:
@@ -91,3 +94,16 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     dealt = sharding.assign_shards(read(spark, sf_dir, "documents"), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the other third can test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.score_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels").filter(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark's texts, and the tenth drawn by that."""
+    return target_resampling.resample(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"), longest=1)
