@@ -98,6 +98,51 @@ def _decodable(spark):
     return topic.decode_messages(spark, data_root("odd")).where(F.col("error_type").isNull()).count()
 
 
+def _message(event_id, source, value, at, offset, partition=0):
+    """A made-up topic record: a plain Avro Event of one payload entry."""
+    text = lambda t: bytes([2 * len(t)]) + t.encode()
+    body = text(event_id) + text(source) + text("2024-01-01T00:00:00Z") + b"\x02" + text("value") + text(value) + b"\x00"
+    return (None, body, "rest_api", partition, offset, BASE + timedelta(seconds=at), 0)
+
+
+def test_kept_copies_do_not_depend_on_stops(spark, scratch):
+    """Copies of one id with different payloads, the one that lands later with the earlier broker time."""
+    files = [
+        [_message("x", "s", "b", 50, 1), _message("x", "s", "a", 40, 0), _message("y", "s", "1", 41, 2)],
+        [_message("x", "s", "c", 10, 0, 1), _message("old", "s", "2", -9000, 1, 1)],  # a partition that lags hours behind
+        [_message("y", "s", "3", 60, 3), _message("z", "s", "4", 61, 4)],
+    ]
+    kept = []
+    for name, stops in (("once", False), ("stopped", True)):
+        root, out = os.path.join(scratch, name), os.path.join(scratch, name + "_out")
+        for rows in files:
+            _land(spark, os.path.join(root, "topic_messages.parquet"), rows, TOPIC_MESSAGES)
+            if stops:
+                streams._run(streams.start_raw_events_from_topic(spark, root, out))
+        streams._run(streams.start_raw_events_from_topic(spark, root, out))
+        kept.append(_raw_rows(spark, out))
+        stored = {r.event_id: r.payload["value"] for r in spark.read.parquet(f"{out}/raw_events").collect()}
+        assert stored == {"x": "a", "y": "1", "old": "2", "z": "4"}
+    assert kept[0] == kept[1]
+
+
+def test_old_ids_leave_the_state_and_busy_sources_get_several_writers(spark, scratch):
+    root, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    table = os.path.join(root, "topic_messages.parquet")
+    _land(spark, table, [_message(f"a{i}", "busy" if i % 10 else f"q{i}", "1", i, i) for i in range(120)], TOPIC_MESSAGES)
+    run = lambda: streams.start_raw_events_from_topic(spark, root, out, remember_seconds=1, rows_per_writer=40)
+    streams._run(run())
+    files = spark.read.parquet(f"{out}/raw_events").select("source", F.input_file_name().alias("file")).distinct()
+    per_source = {r["source"]: r["count"] for r in files.groupBy("source").count().collect()}
+    assert per_source.pop("busy") > 1 and set(per_source.values()) == {1}
+    time.sleep(1.5)
+    _land(spark, table, [_message("new", "s", "1", 500, 500)], TOPIC_MESSAGES)
+    query = run()
+    streams._run(query)
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert held[-1] <= 1  # all 120 earlier ids are gone
+
+
 def test_stream_flow_counts_match_batch(spark, scratch):
     from weir.plans import topic
 

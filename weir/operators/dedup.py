@@ -11,11 +11,14 @@ Two rules, both exact:
   each id is a sequential fold. Ids with a bounded number of arrivals are
   folded in one array; ids with more arrivals than that are split by time and
   resolved with pointer doubling over joins, so no single task holds them.
+
+A stream keeps ids in Spark's own deduplication state, which takes whichever copy
+of a micro-batch it meets first; ``earliest_in_batch`` leaves it only the earliest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,3 +156,66 @@ def dedup_with_expiry(
     return _fold_small(small_rows, memory_us, key, order).unionByName(
         _split_large(large_rows, memory_us, key, order)
     )
+
+
+def _earliest(rows, key: str, order: Sequence[str]):
+    """The rows of an Arrow table that come first in ``order`` among those with their ``key``."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    rows = rows.take(pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in (key, *order)])).combine_chunks()
+    if rows.num_rows < 2:
+        return rows
+    ids = rows[key]
+    new = pc.fill_null(pc.not_equal(ids.slice(1), ids.slice(0, rows.num_rows - 1)), True)
+    return rows.filter(pa.chunked_array([pa.array([True]), *new.chunks]))
+
+
+def earliest_in_batch(
+    stream: DataFrame, order: Sequence[str], spread: Sequence[str], rows_per_writer: int, key: str = "event_id"
+) -> DataFrame:
+    """The earliest copy of every ``key`` within each micro-batch, with the column ``writer``.
+
+    Copies are first dropped where they are read, so a very frequent id sends one
+    row per Arrow batch. Then each task gathers its ids; it holds the distinct rows of
+    its share of one micro-batch.
+
+    ``writer`` deals the rows of each value of ``spread`` (a source and day) to as
+    many writers as they need, ``rows_per_writer`` each. Ids are spread evenly, so
+    every task can tell a value's rows in the micro-batch from its own share.
+    """
+    tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = stream.columns
+
+    def where_read(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            yield from _earliest(pa.Table.from_batches([batch]), key, order).to_batches()
+
+    def gathered(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        held, waiting = None, []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) > (held.num_rows if held else 50_000):
+                held = _earliest(pa.Table.from_batches(([] if held is None else held.to_batches()) + waiting), key, order)
+                waiting = []
+        if waiting:
+            held = _earliest(pa.Table.from_batches(([] if held is None else held.to_batches()) + waiting), key, order)
+        if held is None or not held.num_rows:
+            return
+        numbers = np.zeros(held.num_rows, np.int64)
+        for column in spread:
+            coded = held[column].combine_chunks().dictionary_encode()
+            ids = coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
+            numbers = np.unique(numbers * (len(coded.dictionary) + 1) + ids, return_inverse=True)[1]
+        writers = -(-np.bincount(numbers) * tasks // rows_per_writer)
+        writer = np.arange(held.num_rows) % writers[numbers]
+        yield from held.append_column("writer", pa.array(writer, pa.int32())).to_batches(max_chunksize=10_000)
+
+    early = stream.mapInArrow(where_read, stream.schema).repartition(key)
+    schema = ", ".join(f"`{c}` {stream.schema[c].dataType.simpleString()}" for c in columns)
+    return early.mapInArrow(gathered, f"{schema}, writer int")

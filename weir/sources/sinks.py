@@ -67,15 +67,19 @@ def stream_table(
     trigger: dict | None = None,
     output_mode: str = "append",
     gather: bool = True,
+    writer_col: str | None = None,
 ) -> StreamingQuery:
     """Start an append stream into a table, with its own checkpoint.
 
     With many partition values (``gather``) rows are hash-partitioned by them
-    first, so each micro-batch writes one file per value. Tables of a few topics
-    are written by all tasks instead: one topic may hold all rows.
+    first, so each micro-batch writes one file per value, or one for each number in
+    ``writer_col`` (which is not stored). Tables of a few topics are written by all
+    tasks instead: one topic may hold all rows.
     """
     if partition_by and gather:
-        df = df.repartition(*partition_by)
+        df = df.repartition(*partition_by, *([writer_col] if writer_col else []))
+    if writer_col:
+        df = df.drop(writer_col)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

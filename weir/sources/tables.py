@@ -46,10 +46,10 @@ def read_table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def topic_scan(messages: DataFrame) -> DataFrame:
-    """The topic as a broker source delivers it: null (tombstone) values skipped."""
+def topic_scan(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The topic as a broker source delivers it, plus ``keep`` columns: null (tombstone) values skipped."""
     return messages.where(F.col("value").isNotNull()).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", *keep
     )
 
 
@@ -62,6 +62,7 @@ def read_topic(
     topics: str | None = None,
     max_files_per_trigger: int | None = None,
     tombstones: bool = False,
+    landing_time: bool = False,
 ) -> DataFrame:
     """Read the message topic with the broker source schema.
 
@@ -70,6 +71,8 @@ def read_topic(
     the offsets its checkpoint committed, or else at the earliest. Without a
     broker, the landed ``topic_messages`` table under ``root`` stands in.
     Records with a null value are skipped unless ``tombstones`` asks for them.
+    ``landing_time`` adds ``landed_at`` to a stream: when the record's file landed,
+    or the broker time of a broker's record.
     """
     if kafka_servers:
         reader = spark.readStream if stream else spark.read
@@ -84,4 +87,7 @@ def read_topic(
         records = read_table_stream(spark, root, "topic_messages", max_files_per_trigger)
     else:
         records = read_table(spark, root, "topic_messages")
-    return records if tombstones else topic_scan(records)
+    if landing_time:
+        clock = "timestamp" if kafka_servers else "_metadata.file_modification_time"
+        records = records.withColumn("landed_at", F.col(clock))
+    return records if tombstones else topic_scan(records, ("landed_at",) if landing_time else ())

@@ -3,10 +3,10 @@
 The stream job is three queries, each with its own checkpoint:
 
 1. topic -> decode -> bad rows                                  -> dead_letters
-2. topic -> decode -> good rows -> arrival watermark -> dedup   -> raw_events
+2. topic -> decode -> good rows -> dedup by id, with expiry     -> raw_events
 3. raw_events -> event-time watermark (5 s) -> window -> count/sum/avg -> aggregations
 
-Dedup and windowing cannot share one query: dedup expires ids on *arrival*
+Dedup and windowing cannot share one query: dedup forgets ids by *processing*
 time while windows close on *event* time, and a query has one watermark.
 Query 3 reads the files query 2 committed, so a late event still reaches
 raw_events while its closed window leaves it out of the aggregates.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from weir.functions.avro import encode_event
 from weir.functions.clock import add_seconds, floor_to
 from weir.functions.parsing import clamp_window
-from weir.operators import events, ingest, messages, metrics
+from weir.operators import dedup, events, ingest, messages, metrics
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
@@ -34,7 +34,11 @@ from weir.sources.tables import read_table_stream, read_topic
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
-MEMORY_SECONDS = WINDOW_SECONDS + 60
+#: Ids are remembered for as long as a broker commonly keeps messages: copies that are
+#: still there after a stop find them, and the state does not grow for ever.
+REMEMBER_SECONDS = 72 * 3600
+#: Rows of one source and day that one task writes in a micro-batch.
+ROWS_PER_WRITER = 1_000_000
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -51,23 +55,26 @@ def decoded_topic_stream(
     spark: SparkSession, root: str | None, max_files_per_trigger: int | None = None, kafka_servers: str | None = None
 ) -> DataFrame:
     """The topic (of a broker, or landed under ``root``) as a stream, decoded; null messages are skipped."""
-    raw = read_topic(spark, root, stream=True, kafka_servers=kafka_servers, max_files_per_trigger=max_files_per_trigger)
-    return messages.decode_messages(raw, keep=("timestamp",))
+    raw = read_topic(
+        spark, root, stream=True, kafka_servers=kafka_servers, max_files_per_trigger=max_files_per_trigger, landing_time=True
+    )
+    return messages.decode_messages(raw, keep=("timestamp", "landed_at"))
 
 
-def dedup_stream(
-    df: DataFrame, arrival_col: str, memory_seconds: int = MEMORY_SECONDS, late_tolerance_seconds: int = 0
-) -> DataFrame:
-    """Drop copies of an id arriving within the memory of a kept copy.
+def dedup_stream(df: DataFrame, order: tuple[str, ...], remember_seconds: int = REMEMBER_SECONDS,
+                 rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
+    """Keep the first copy of every id, in ``order``; adds the column ``writer`` for the sink.
 
-    The watermark follows arrival time, so the dedup state of an id expires
-    once arrivals have moved on by the memory; a later copy may be kept again.
-    Rows further behind the newest earlier arrival than the watermark delay
-    are late for Spark; ``late_tolerance_seconds`` lengthens the delay (and the
-    memory with it, which never keeps an id twice within the memory).
+    ``order`` begins with the time a row landed, so the copy that is kept does not
+    depend on how the landed files are dealt to micro-batches, nor on stops.
+
+    The watermark follows the clock of the run, not a time of the data: no row is
+    ever late, whatever order partitions land in, and an id leaves the state once the
+    clock has moved on by ``remember_seconds``. A copy landing later is kept again.
     """
-    delay = max(memory_seconds, late_tolerance_seconds)
-    return df.withWatermark(arrival_col, f"{delay} seconds").dropDuplicatesWithinWatermark(["event_id"])
+    first = dedup.earliest_in_batch(df, order, ("source", "date"), rows_per_writer)
+    clocked = first.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", f"{remember_seconds} seconds")
+    return clocked.dropDuplicatesWithinWatermark(["event_id"]).drop("seen_at")
 
 
 def start_dead_letters(
@@ -91,35 +98,39 @@ def start_dead_letters(
     )
 
 
+def _append_raw_events(df: DataFrame, order: tuple[str, ...], out: str, trigger: dict | None, fmt: str = "parquet",
+                       **dedup_options):
+    """Deduplicate timed events and append them to ``<out>/raw_events``."""
+    rows = events.shape_raw_event_rows(df, keep=order).drop("ingested_at")
+    kept = dedup_stream(rows, order, **dedup_options).observe("written", F.count(F.lit(1)).alias("written"))
+    return sinks.stream_table(
+        kept.withColumn("ingested_at", F.current_timestamp()).select(*RAW_EVENTS.fieldNames(), "writer"),
+        f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), fmt, trigger or AVAILABLE_NOW,
+        writer_col="writer",
+    )
+
+
 def start_raw_events_from_topic(
     spark: SparkSession, root: str | None, out: str, trigger: dict | None = None,
-    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet",
+    max_files_per_trigger: int | None = None, kafka_servers: str | None = None, fmt: str = "parquet", **dedup_options,
 ):
     """Start query 2 over the topic: decode, keep each id once, append raw_events.
 
-    The state holds every distinct id (in RocksDB, on disk): no copy is kept
-    twice and no late id is dropped, in whatever order the partitions land.
-
-    Each micro-batch's progress carries the ``written`` counter (kept events).
+    Of several copies the one that landed first is kept, then the one with the earliest
+    broker time. ``dedup_options`` go to ``dedup_stream``. Each micro-batch's progress
+    carries the ``written`` counter (kept events).
     """
     good = messages.good_events(decoded_topic_stream(spark, root, max_files_per_trigger, kafka_servers))
-    # No watermark: partitions may land one after another, and no id may be lost.
-    kept = events.derive_event_time(good, "timestamp", "broker_time").dropDuplicates(["event_id"])
-    kept = kept.observe("written", F.count(F.lit(1)).alias("written"))
-    rows = events.shape_raw_event_rows(kept)
-    return sinks.stream_table(
-        rows, f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), fmt, trigger or AVAILABLE_NOW
-    )
+    timed = events.derive_event_time(good, "timestamp", "broker_time")
+    return _append_raw_events(
+        timed, ("landed_at", "broker_time", "topic", "partition", "offset"), out, trigger, fmt, **dedup_options)
 
 
-def start_raw_events_from_landed(spark: SparkSession, root: str, out: str, trigger: dict | None = None):
-    """Start query 2 over landed events: dedup on arrival time, append raw_events."""
-    landed = read_table_stream(spark, root, "landed_events")
-    kept = dedup_stream(events.derive_event_time(landed), "received_at")
-    rows = events.shape_raw_event_rows(kept)
-    return sinks.stream_table(
-        rows, f"{out}/raw_events", f"{out}/_checkpoints/raw_events", ("source", "date"), trigger=trigger or AVAILABLE_NOW
-    )
+def start_raw_events_from_landed(spark: SparkSession, root: str, out: str, trigger: dict | None = None, **dedup_options):
+    """Start query 2 over landed events: keep each id once, in arrival order, append raw_events."""
+    landed = read_table_stream(spark, root, "landed_events").withColumn("landed_at", F.col("_metadata.file_modification_time"))
+    return _append_raw_events(
+        events.derive_event_time(landed), ("landed_at", *dedup.ARRIVAL_ORDER), out, trigger, **dedup_options)
 
 
 def raw_events_stream(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
@@ -257,7 +268,7 @@ def stream_flow_counts(spark: SparkSession, root: str, out: str | None = None) -
     )
     good = messages.good_events(dec)
     _counting(
-        good.dropDuplicates(["event_id"]), f"{out}/written_counts", f"{out}/_checkpoints/written",
+        good.select("event_id", "topic").dropDuplicates(["event_id"]), f"{out}/written_counts", f"{out}/_checkpoints/written",
         [F.count(F.lit(1)).alias("written")],
     )
     m = _batch_totals(spark, f"{out}/message_counts", ["messages", "null_messages"])
