@@ -45,7 +45,7 @@ def test_long_varints(spark):
     df = spark.createDataFrame([(v,) for v in (0, -1, 1, 63, -64, 64, 300, 2**31 - 1, -(2**63), 2**63 - 1)], "v bigint")
     out = df.select("v", F.expr(avro.avro_long_sql("v")).alias("b")).collect()
     for r in out:
-        reader = avro._Reader(bytes(r.b))
+        reader = avro.Reader(bytes(r.b))
         assert reader.long() == r.v
         assert reader.pos == len(bytes(r.b))
 

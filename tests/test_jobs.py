@@ -56,6 +56,18 @@ def test_backfill_replaces_only_its_dates(spark, scratch):
     assert sorted(map(repr, again.drop("written_at").collect())) == once_rows
 
 
+def test_backfill_empties_partitions_without_events(spark, scratch):
+    """Rows made up for a source that the topic no longer holds: gone inside the range, kept outside."""
+    root = data_root("sf0.001")
+    old = spark.createDataFrame(
+        [("x", source, None, date, {}, None) for source in ("it's = gone/1", "other") for date in ("2026-03-03", "2026-03-20")],
+        jobs.RAW_EVENTS)
+    jobs._store_raw_events(old, scratch)
+    jobs.backfill_date_range(spark, root, "2026-03-03", "2026-03-04", out=scratch)
+    stored = jobs.sinks.read_stored(spark, f"{scratch}/raw_events", jobs.RAW_EVENTS).where("event_id = 'x'")
+    assert {(r.source, r.date) for r in stored.collect()} == {("it's = gone/1", "2026-03-20"), ("other", "2026-03-20")}
+
+
 def test_sql_over_raw_events_prunes_partitions(spark, scratch):
     root = data_root("sf0.01")
     df = jobs.sql_raw_events_by_date(spark, root, "2026-03-03", "2026-03-04", out=scratch)

@@ -117,7 +117,9 @@ BAD_UNION = "BAD_UNION_INDEX"
 UNKNOWN_SCHEMA = "UNKNOWN_SCHEMA_ID"
 
 
-class _Reader:
+class Reader:
+    """Reads Avro values from bytes; every length is checked against the bytes left."""
+
     __slots__ = ("buf", "pos", "end")
 
     def __init__(self, buf: bytes):
@@ -145,6 +147,9 @@ class _Reader:
         n = self.long()
         if n < 0:
             raise AvroReadError(NEGATIVE_LENGTH, f"negative length {n} at byte {self.pos}")
+        return self.take(n)
+
+    def take(self, n: int) -> bytes:
         if n > self.end - self.pos:
             raise AvroReadError(TRUNCATED, f"length {n} exceeds the {self.end - self.pos} bytes left")
         start = self.pos
@@ -154,23 +159,27 @@ class _Reader:
     def string(self) -> str:
         return self.raw().decode("utf-8", errors="replace")
 
-    def string_map(self) -> dict[str, str]:
-        out: dict[str, str] = {}
+    def entries(self, least: int):
+        """One step per entry of a map or array, each at least ``least`` bytes long."""
         while True:
             count = self.long()
             if count == 0:
-                return out
+                return
             if count < 0:
                 count = -count
                 size = self.long()
                 if size < 0:
                     raise AvroReadError(NEGATIVE_LENGTH, f"negative block size {size}")
-            # each entry needs at least two bytes (two empty strings)
-            if count > (self.end - self.pos) // 2:
-                raise AvroReadError(TRUNCATED, f"map block of {count} entries exceeds the bytes left")
-            for _ in range(count):
-                key = self.string()
-                out[key] = self.string()
+            if count > (self.end - self.pos) // least:
+                raise AvroReadError(TRUNCATED, f"block of {count} entries exceeds the bytes left")
+            yield from range(count)
+
+    def string_map(self) -> dict[str, str]:
+        out: dict[str, str] = {}
+        for _ in self.entries(2):  # an entry needs at least two bytes (two empty strings)
+            key = self.string()
+            out[key] = self.string()
+        return out
 
     def optional_string(self) -> str | None:
         branch = self.long()
@@ -185,7 +194,7 @@ def read_event(body: bytes, with_version: bool = False) -> tuple:
     """(event_id, source, timestamp, payload[, version]) of one Event body."""
     if len(body) == 0:
         raise AvroReadError(EMPTY_MESSAGE, "message has no bytes")
-    r = _Reader(body)
+    r = Reader(body)
     fields = (r.string(), r.string(), r.string(), r.string_map())
     if with_version:
         return fields + (r.optional_string(),)
@@ -194,7 +203,7 @@ def read_event(body: bytes, with_version: bool = False) -> tuple:
 
 def read_dead_letter(body: bytes) -> tuple:
     """(topic, partition, offset, error_type, error_message, raw_bytes) of one DeadLetter."""
-    r = _Reader(body)
+    r = Reader(body)
     return (r.string(), r.long(), r.long(), r.string(), r.string(), r.raw())
 
 

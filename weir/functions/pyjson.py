@@ -90,3 +90,50 @@ def python_str_fields_of(text):
 def python_str_fields(texts: pd.Series) -> pd.Series:
     """Stringify the fields of canonical JSON objects as the producer does."""
     return texts.map(python_str_fields_of)
+
+
+EVENT_TYPE = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("payload", TEXT_MAP_TYPE),
+    ]
+)
+
+
+def json_object_of(data):
+    """The JSON object in UTF-8 bytes, or None."""
+    try:
+        value = json.loads(data.decode("utf-8"))
+    except (AttributeError, ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _is_text(value) -> bool:
+    """Whether a value is text that UTF-8 can hold (no half surrogate pairs)."""
+    return isinstance(value, str) and valid_text(value) == value
+
+
+def json_event_of(data):
+    """(event_id, source, timestamp, payload) of a JSON event with text in every place, or Nones."""
+    value = json_object_of(data) or {}
+    payload = value.get("payload")
+    texts = [value.get(k) for k in ("event_id", "source", "timestamp")]
+    if not isinstance(payload, dict) or not all(map(_is_text, [*texts, *payload, *payload.values()])):
+        return (None, None, None, None)
+    return (*texts, payload)
+
+
+@F.pandas_udf(EVENT_TYPE)
+def json_event(data: pd.Series) -> pd.DataFrame:
+    """The event in UTF-8 JSON bytes, if its fields and payload values are all text."""
+    return pd.DataFrame([json_event_of(d) for d in data], columns=EVENT_TYPE.fieldNames())
+
+
+@F.pandas_udf(T.StringType())
+def json_source(data: pd.Series) -> pd.Series:
+    """The text under ``source`` of a UTF-8 JSON object, else null."""
+    found = [(json_object_of(d) or {}).get("source") for d in data]
+    return pd.Series([s if _is_text(s) else None for s in found], dtype=object)

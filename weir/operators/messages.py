@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weir.functions import avro
+from weir.functions import avro, avro_records
+from weir.functions.pyjson import json_event
 
 POSITION = ("topic", "partition", "offset")
 
@@ -85,6 +86,91 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), use_writer_
     return decoded.drop("schema_id")
 
 
+EVENT_FIELDS = ("event_id", "source", "timestamp", "payload")
+
+
+def migrate_messages(messages: DataFrame, registry: dict[str, avro_records.TopicSchemas]) -> DataFrame:
+    """Every non-null message rewritten under its topic's newest schema, or an error.
+
+    Columns: the position, ``schema_id`` (the newest), the event fields, ``value`` (the
+    new framed message; the untouched one of an unreadable message), ``error_type`` and
+    ``error_message``. Fields are carried over by name; added ones take their default.
+    """
+    fields = [f for f in DECODED_FIELDS if f.name != "version"]
+    schema = T.StructType([messages.schema[c] for c in POSITION] + [T.StructField("schema_id", T.IntegerType())]
+                          + fields + [T.StructField("value", T.BinaryType())])
+
+    def rewrite(topic: str, value: bytes) -> tuple:
+        schemas = registry.get(topic)
+        try:
+            record = avro_records.carry_over(avro_records.read_value(value, schemas), schemas.newest if schemas else {})
+        except avro.AvroReadError as err:
+            return (None, None, None, None, None, err.code, str(err), value)
+        frame = b"\x00" + schemas.newest_id.to_bytes(4, "big", signed=True)
+        event = [record.get(name) for name in EVENT_FIELDS]
+        event[3] = None if event[3] is None else list(event[3].items())
+        return (schemas.newest_id, *event, None, None, frame + avro_records.write_record(schemas.newest, record))
+
+    def run(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(schema)
+        for batch in batches:
+            rows = [rewrite(t, v) for t, v in zip(batch["topic"].to_pylist(), batch["value"].to_pylist())]
+            made = [pa.array(c, target.field(i + 3).type) for i, c in enumerate(zip(*rows))] if rows else []
+            if made:
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in POSITION), *made], names=target.names)
+
+    return messages.where(F.col("value").isNotNull()).select(*POSITION, "value").mapInArrow(run, schema)
+
+
+def read_records(messages: DataFrame, registry: dict[str, avro_records.TopicSchemas], reader_json: str) -> DataFrame:
+    """The readable messages under the schema ``reader_json``: their position and a typed column per field."""
+    reader = avro_records.parse_schema(reader_json)
+    fields = avro_records.spark_type(reader)
+    schema = T.StructType([messages.schema[c] for c in POSITION] + fields.fields)
+
+    def run(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(fields)
+        for batch in batches:
+            kept, rows = [], []
+            for i, (topic, value) in enumerate(zip(batch["topic"].to_pylist(), batch["value"].to_pylist())):
+                try:
+                    record = avro_records.carry_over(avro_records.read_value(value, registry.get(topic)), reader)
+                except avro.AvroReadError:
+                    continue
+                kept.append(i)
+                rows.append(avro_records.arrow_value(fields, record))
+            found = batch.take(pa.array(kept, pa.int64()))
+            made = [pa.array([r[f.name] for r in rows], f.type) for f in target]
+            yield pa.RecordBatch.from_arrays([*(found[c] for c in POSITION), *made], names=[*POSITION, *target.names])
+
+    return messages.where(F.col("value").isNotNull()).select(*POSITION, "value").mapInArrow(run, schema)
+
+
+def recover_events(letters: DataFrame) -> DataFrame:
+    """Dead letters with the event their ``raw_bytes`` hold, if they hold a whole one.
+
+    The bytes are read as a message, and failing that as a JSON event. All columns of
+    ``letters`` stay; the event fields are null where nothing can be recovered.
+    """
+    # Reading the bytes gives an error of its own beside the one the letter carries.
+    own = {"error_type": "_letter_type", "error_message": "_letter_message"}
+    letters = letters.withColumnsRenamed(own)
+    keys = [c for c in letters.columns if c != "raw_bytes"]
+    _, body, _ = frame_columns("raw_bytes")
+    decoded = decode_bodies(letters.withColumn("body", F.coalesce(body, F.lit(b""))), [*keys, "raw_bytes"])
+    unread = F.when(F.col("error_type").isNotNull(), F.col("raw_bytes"))
+    read = decoded.withColumn("_json", json_event(unread))
+    pick = lambda name: F.coalesce(F.when(F.col("error_type").isNull(), F.col(name)), F.col(f"_json.{name}")).alias(name)
+    read = read.select(*keys, "raw_bytes", *[pick(name) for name in EVENT_FIELDS])
+    return read.withColumnsRenamed({new: old for old, new in own.items()})
+
+
 def good_events(decoded: DataFrame) -> DataFrame:
     """Decoded messages that are events (no error)."""
     return decoded.where(F.col("error_type").isNull())

@@ -23,7 +23,7 @@ from weir.plans.topic import flow_counts_from
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
-from weir.sources.tables import read_table, read_topic
+from weir.sources.tables import exists, read_table, read_topic
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
@@ -137,11 +137,14 @@ def aggregations_job(
     """landed_events -> dedup (window + 60 s) -> on-time events -> stored aggregations."""
     out = out or run_dir(spark, "aggregations_job")
     w = clamp_window(window_seconds)
+    return _store_aggregations(aggregate_not_late(kept_metrics(spark, root, w), w, allowance_seconds), out, layout=layout)
+
+
+def kept_metrics(spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Landed events after dedup (window + 60 s), with time, metric and the prior maximum event time."""
     df = events.extract_metric(events.derive_event_time(landed(spark, root)))
     df = df.select("event_id", "source", "event_time", "metric", *lateness.ARRIVAL_ORDER)
-    df = lateness.with_prior_max(df, "event_time")
-    kept = dedup.dedup_with_expiry(df, w + MEMORY_EXTRA_SECONDS)
-    return _store_aggregations(aggregate_not_late(kept, w, allowance_seconds), out, layout=layout)
+    return dedup.dedup_with_expiry(lateness.with_prior_max(df, "event_time"), window_seconds + MEMORY_EXTRA_SECONDS)
 
 
 def dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -164,15 +167,22 @@ def backfill_date_range(
 
     Dedup and lateness need all earlier arrivals, so the pipeline runs over the
     whole topic; only partitions of the range are written (dynamic overwrite),
-    so other dates stay untouched and a second run leaves the same tables.
+    so other dates stay untouched and a second run leaves the same tables. Stored
+    partitions of the range that no event falls into any more are emptied.
     """
     out = out or run_dir(spark, "backfill_date_range")
     window_seconds = clamp_window(window_seconds)
     staged = _ingest(spark, root, f"{out}/work", window_seconds)
     raw_rows = events.shape_raw_event_rows(staged).where(F.col("date").between(first_date, last_date))
+    if exists(spark, f"{out}/raw_events"):
+        sinks.empty_partitions(raw_rows, f"{out}/raw_events", RAW_EVENTS_STORED, ("source", "date"),
+                               F.col("date").between(first_date, last_date))
     _store_raw_events(raw_rows, out, replace_written_partitions=True)
     aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
     aggs = aggs.where(utc_date_text(F.col("window_start")).between(first_date, last_date))
+    if exists(spark, f"{out}/aggregations"):
+        sinks.empty_partitions(sinks.with_window_date(aggs), f"{out}/aggregations", AGGREGATIONS_STORED,
+                               ("source", "window_date"), F.col("window_date").between(first_date, last_date))
     stored = _store_aggregations(aggs, out, replace_written_partitions=True)
     return stored.where(utc_date_text(F.col("window_start")).between(first_date, last_date))
 

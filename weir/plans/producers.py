@@ -9,6 +9,7 @@ from weir.functions.avro import encode_event
 from weir.functions.clock import utc_hour
 from weir.functions.pyjson import json_items
 from weir.operators import ingest, messages
+from weir.operators.sequences import with_previous
 from weir.session import run_dir
 from weir.sources import sinks
 from weir.sources.tables import read_table
@@ -106,6 +107,45 @@ def publish_events(
     return stored.select(*schema.fieldNames())
 
 
+def quarantine_rest_polls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every REST poll that gave no usable data, untouched, with the reason; stored for a retry.
+
+    The reason is ``http_status`` or ``unparseable``. A poll that returned ``[]`` was usable.
+    """
+    polls = ingest.quarantined_responses(ingest.parse_responses(read_table(spark, root, "rest_responses")))
+    reason = F.when(F.col("reason") == "HTTP_STATUS", "http_status").otherwise("unparseable")
+    return sinks.stage(polls.withColumn("reason", reason), f"{out or run_dir(spark, 'quarantine_rest_polls')}/quarantined")
+
+
+# Polls of one endpoint that are put in order by one task span this long.
+POLL_BUCKET_SECONDS = 86_400
+
+
+def rest_changes_job(
+    spark: SparkSession, root: str, out: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Publish only the data points that the endpoint's previous usable poll did not return.
+
+    Data points are the same when their text payloads are, whatever the order of
+    keys and elements. A data point that was gone for one poll counts as new again.
+    """
+    out = out or run_dir(spark, "rest_changes_job")
+    polls = parsed_responses(spark, root, out).where("reason IS NULL")
+    order = F.struct("fetched_at", "response_id")
+    bucket = F.floor(F.unix_seconds("fetched_at") / POLL_BUCKET_SECONDS)
+    polls = with_previous(polls.withColumn("_order", order), ["endpoint"], "_order", "response_id", bucket, "previous_id")
+    points = ingest.stringify(ingest.rest_data_points(polls, keep=("fetched_at", "previous_id")))
+    content = F.sha2(F.to_json(F.array_sort(F.map_entries("payload"))), 256)
+    points = sinks.stage(points.withColumn("content", content), f"{out}/staging/points")
+    before = points.select(F.col("response_id").alias("previous_id"), "content")
+    new = points.join(before, ["previous_id", "content"], "left_anti").select(
+        F.lit("rest_api").alias("origin"), F.col("response_id").alias("id"), "position",
+        F.col("fetched_at").alias("landed_at"), "payload",
+    )
+    envelopes = ingest.build_envelopes(new).withColumnRenamed("id", "response_id")
+    return publish_events(envelopes, ["response_id", "position"], out, kafka_servers)
+
+
 def rest_producer_job(
     spark: SparkSession, root: str, out: str | None = None, kafka_servers: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weir.functions import avro
+from weir.functions.avro_records import TopicSchemas, topic_schemas
 from weir.functions.clock import utc_date, utc_hour
 from weir.operators import dedup, messages
 from weir.session import run_dir
@@ -149,10 +150,20 @@ def read_with_newer_schema(spark: SparkSession, root: str, reader_json: str | No
     The frame's schema id names the writer schema; unframed values are plain
     Events. Values whose writer is not an Event schema, or that cannot be read
     under their writer schema, are left out (they are dead letters).
+
+    With ``reader_json``, any schema that can take over the topics' registered ones,
+    there is a typed column for each of its fields; fields a writer lacks hold their default.
     """
     from weir.schemas import EVENT_V2_AVRO_SCHEMA
 
-    reader_json = reader_json or EVENT_V2_AVRO_SCHEMA
+    if reader_json:
+        schemas = topic_registry(spark, root)
+        for topic in schemas.values():
+            for writer in topic.by_id.values():
+                if writer.get("name") == "Event":
+                    check_reader_schema(reader_json, json.dumps({"fields": [{"name": f["name"]} for f in writer["fields"]]}))
+        return messages.read_records(read_table(spark, root, "topic_messages"), schemas, reader_json)
+    reader_json = EVENT_V2_AVRO_SCHEMA
     layouts = F.broadcast(writer_layouts(spark, root, reader_json))
     framed, body, schema_id = messages.frame_columns()
     staged = (
@@ -167,6 +178,53 @@ def read_with_newer_schema(spark: SparkSession, root: str, reader_json: str | No
     return messages.good_events(out).select(*POSITION, *EVENT_FIELDS, "version")
 
 
+def topic_registry(spark: SparkSession, root: str) -> dict[str, TopicSchemas]:
+    """The schemas of every topic, from the registry's subjects ``<topic>-value``.
+
+    The registry is a handful of rows of metadata, read on the driver.
+    """
+    versions: dict[str, list] = {}
+    for r in read_table(spark, root, "schema_versions").select("subject", "version", "schema_id", "schema_json").distinct().collect():
+        if r.subject.endswith("-value"):
+            versions.setdefault(r.subject.removesuffix("-value"), []).append((r.version, r.schema_id, r.schema_json))
+    return {topic: topic_schemas(rows) for topic, rows in versions.items()}
+
+
+def migrate_topic_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite every message of the topics under the topic's newest registered schema.
+
+    Fields are matched by name and keep their values; added fields take their default.
+    A newest schema that cannot read older messages is refused before anything is
+    written. Messages go to ``<out>/messages`` by topic, unreadable ones to
+    ``<out>/dead_letters``; returns the messages.
+    """
+    out = out or run_dir(spark, "migrate_topic_schema")
+    moved = messages.migrate_messages(read_table(spark, root, "topic_messages"), topic_registry(spark, root))
+    moved = sinks.stage(moved, f"{out}/staging/migrated")
+    sinks.write_table(messages.dead_letters(moved), f"{out}/dead_letters", partition_by=("original_topic",))
+    return _written(
+        messages.good_events(moved).select(*POSITION, "schema_id", *EVENT_FIELDS, "value"), f"{out}/messages", "topic")
+
+
+def replay_dead_letters(spark: SparkSession, root: str, out: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+    """Publish every event that landed dead letters still hold to its original topic again.
+
+    An event is recovered if the bytes are a readable message, or JSON with text in
+    every field; nothing is repaired. Messages go to ``<out>/messages`` by target topic
+    (and to the broker, if given); all other dead letters to ``<out>/unrecoverable``.
+    """
+    out = out or run_dir(spark, "replay_dead_letters")
+    letters = messages.recover_events(read_table(spark, root, "landed_dead_letters"))
+    letters = sinks.stage(letters, f"{out}/staging/read")
+    lost = letters.where(F.col("event_id").isNull())
+    sinks.write_table(lost.drop(*EVENT_FIELDS), f"{out}/unrecoverable", partition_by=("original_topic",))
+    again = letters.where(F.col("event_id").isNotNull()).select(
+        *POSITION, F.col("original_topic").alias("target_topic"), *EVENT_FIELDS, avro.encode_event().alias("value"))
+    if kafka_servers:
+        sinks.publish(again.select(F.col("target_topic").alias("topic"), "value"), None, kafka_servers)
+    return _written(again, f"{out}/messages", "target_topic")
+
+
 # --- audits -------------------------------------------------------------------
 
 

@@ -88,6 +88,22 @@ SCHEMA_VERSIONS = T.StructType(
     ]
 )
 
+# Decoded records of the dead-letter topics, with their own broker position.
+LANDED_DEAD_LETTERS = T.StructType(
+    [
+        T.StructField("original_topic", T.StringType()),
+        T.StructField("original_partition", T.IntegerType()),
+        T.StructField("original_offset", T.LongType()),
+        T.StructField("error_type", T.StringType()),
+        T.StructField("error_message", T.StringType()),
+        T.StructField("raw_bytes", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "topic_messages": TOPIC_MESSAGES,
     "landed_events": LANDED_EVENTS,
@@ -96,6 +112,7 @@ TABLES = {
     "socket_frames": SOCKET_FRAMES,
     "window_partials": WINDOW_PARTIALS,
     "schema_versions": SCHEMA_VERSIONS,
+    "landed_dead_letters": LANDED_DEAD_LETTERS,
 }
 
 # Stored outputs.

@@ -8,9 +8,10 @@ once; readers that honour the sink's metadata log see every row exactly once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +43,32 @@ def write_table(
     writer.save(path)
 
 
+def empty_partitions(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str], within: Column) -> None:
+    """Empty the partitions of a stored table that lie ``within`` a range but get no rows from ``df``.
+
+    Overwriting by partition leaves these alone, so a rebuild of the range would keep
+    rows whose events are gone. Each is overwritten with no rows, by SQL.
+    """
+    spark = df.sparkSession
+    keys = list(partition_by)
+    stale = read_stored(spark, path, schema).where(within).select(*keys).distinct().join(
+        df.select(*keys).distinct(), keys, "left_anti")
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema if f.name not in keys)
+    table = f"rebuilt_{uuid.uuid4().hex}"
+    found = stale.collect()  # names of partitions
+    if not found:
+        return
+    spark.sql(
+        f"CREATE TABLE {table} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema)}) "
+        f"USING parquet PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{path}'")
+    try:
+        for row in found:
+            at = ", ".join(f"`{k}` = :{k}" for k in keys)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({at}) SELECT {nulls} WHERE false", args=row.asDict())
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the files stay: the table is external
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a stored table with its explicit schema (partition columns included).
 

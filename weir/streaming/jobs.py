@@ -30,7 +30,7 @@ from weir.operators import dedup, events, ingest, messages, metrics
 from weir.schemas import AGGREGATIONS, DEAD_LETTERS, RAW_EVENTS
 from weir.session import run_dir
 from weir.sources import sinks
-from weir.sources.tables import read_table_stream, read_topic
+from weir.sources.tables import exists, read_table_stream, read_topic
 
 WINDOW_SECONDS = 60
 ALLOWANCE_SECONDS = 5
@@ -234,7 +234,7 @@ def start_ingest_queries(
 
 def _batch_totals(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     """Per-topic sums of counters stored one folder per micro-batch."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], "topic string, " + ", ".join(f"{c} bigint" for c in cols))
     df = spark.read.parquet(path)
     return df.groupBy("topic").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
@@ -284,12 +284,6 @@ def stream_flow_counts(spark: SparkSession, root: str, out: str | None = None) -
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _publish_stream(envelopes: DataFrame, keys: list[str], out: str) -> DataFrame:
     good = envelopes.where(messages.publishable()).select(*keys, "topic", "event_id", "source", "timestamp", "payload", encode_event().alias("value"))
     schema = good.schema
@@ -342,9 +336,9 @@ def _high_water_before(spark: SparkSession, path: str, batch_id: int):
     batch's one-row folder is read; a gap in batch ids falls back to a scan.
     """
     previous = f"{path}/batch_id={batch_id - 1}"
-    if batch_id > 0 and _exists(spark, previous):
+    if batch_id > 0 and exists(spark, previous):
         return spark.read.parquet(previous).first()["max_event_time"]
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     return earlier.agg(F.max("max_event_time")).first()[0]
@@ -386,7 +380,7 @@ def stream_late_events(
 
     q = raw.writeStream.foreachBatch(flag_batch).option("checkpointLocation", f"{out}/_checkpoints/late")
     _run(q.trigger(**AVAILABLE_NOW).start())
-    if not _exists(spark, f"{out}/late_events"):
+    if not exists(spark, f"{out}/late_events"):
         return spark.createDataFrame([], LATE_EVENTS_SCHEMA)
     return spark.read.parquet(f"{out}/late_events")
 
