@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ _HEX_LENGTH = 24
 _HEX_MAP = bytes(ord("h") if chr(b) in "0123456789abcdef" else ord(" ") for b in range(256))
 _HEX_RUN = re.compile(b"h" * _HEX_LENGTH + b"h*")
 
-#: A name stands for at most this many joined parts where it is used again.
-MOST_PARTS = 64
+#: How random a literal looks is judged by this many of its characters; all of it is reported.
+JUDGED_LENGTH = 10_000
 
 #: How telling a part of a name is for the value assigned to it.
 SENSITIVE_PARTS = {
@@ -47,45 +48,89 @@ PLACEHOLDERS = re.compile(
     r"(?i)^(x+|\*+|\.+|none|null|nil|true|false|changeme|example|placeholder|todo|your.*|<.*>|\$\{.*\}|\{\{.*\}\}|%\(?.*)$"
 )
 
+_STRINGS = {'"': r'''"(?:[^"\\\n]|\\.)*+"''', "'": r"""'(?:[^'\\\n]|\\.)*+'"""}
 # One token of source or configuration text: a quoted string, a name (dots,
 # dashes and subscripts belong to it), an assignment sign, or a statement's end.
-_TOKEN = re.compile(
-    r"""(?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
-    r"""|(?P<sign>:=|=>|[:=](?![=:]))|(?P<skip>[=!<>]=|::)"""
-    r"""|(?P<word>[^\s"'=:,;(){}\[\]<>&|+]+)|(?P<plus>\+)|(?P<end>[\n;,{}&|<>]+)|(?P<other>[()\[\]])""",
-)
+# There is one pattern for each set of quotes that may still be closed on the line.
+_TOKEN = {quotes: re.compile(
+    (f"(?P<string>{'|'.join(_STRINGS[q] for q in quotes)})|(?P<open>[{quotes}])|" if quotes else "")
+    + r"""(?P<sign>:=|=>|[:=](?![=:]))|(?P<skip>[=!<>]=|::)"""
+    r"""|(?P<word>[^\s"'=:,;(){}\[\]<>&|+]+)|(?P<plus>\+)|(?P<end>[\n;,{}&|<>]+)|(?P<other>[()\[\]])"""
+) for quotes in ("\"'", '"', "'", "")}
 # A line with an assignment, and the lines that a plus sign at a line's end or start adds to it.
-_STATEMENT = re.compile(r"[^\n]*[:=][^\n]*(?:(?<=\+)\n[^\n]*|\n[ \t]+\+[^\n]*)*")
+_STATEMENT = re.compile(r"(?m)^[^\n]*[:=][^\n]*(?:(?<=\+)\n[^\n]*|\n[ \t]+\+[^\n]*)*")
 # The type between a declared name's colon and the sign before its value.
-_TYPE = re.compile(r"""(?:[\w.?*&|'\]> \t]++|\[[^\]\n]{0,200}+\]|<[^>\n]{0,200}+>)++(?==[ \t]*[\w"'$(])""")
+_TYPE = re.compile(r"""(?:[\w.?*&|'\]> \t]++|\[[^\]\n]*+\]|<[^>\n]*+>)++(?==[ \t]*[\w"'$(])""")
 _NAME = re.compile(r"[A-Za-z_$][\w$.\-]*$")
 
 
+def _tokens(text: str, start: int, end: int) -> Iterator[re.Match]:
+    """The tokens of a statement.
+
+    A quote that isn't closed on its line is passed over. Then no later quote of its
+    kind on that line is closed either, so none is tried again.
+    """
+    quotes = "\"'"
+    while start < end:
+        for token in _TOKEN[quotes].finditer(text, start, end):
+            if token.lastgroup == "open":
+                quotes, start = quotes.replace(token.group(), ""), token.end()
+                break
+            yield token
+            if len(quotes) < 2 and "\n" in token.group():
+                quotes, start = "\"'", token.end()
+                break
+        else:
+            return
+
+
+def _places(value: tuple, seen: set[int]) -> Iterator[tuple[int, int]]:
+    """(start, end) of all literals that a value is joined from, but for those ``seen`` before."""
+    waiting = [value]
+    while waiting:
+        part = waiting.pop()
+        if id(part) not in seen:
+            seen.add(id(part))
+            if isinstance(part[0], int):
+                yield part
+            else:
+                waiting.extend(reversed(part))
+
+
 def assignments(text: str) -> list[tuple[str, str, int, int]]:
     """(name, literal, start, end) of all assignments, constants carried along.
 
-    A name that is assigned another name gets that one's literal, with the place
-    where the literal stands. Unquoted values count as literals when they are no
-    known name. A type between a name and its value is passed over. Strings joined
-    by ``+`` are one literal, listed once for the place of each part.
+    Strings joined by ``+`` are one literal, listed once for the place of each part.
+    """
+    return [(name, literal, *at) for name, literal, value in assigned_values(text) for at in _places(value, set())]
+
+
+def assigned_values(text: str) -> list[tuple[str, str, tuple]]:
+    """(name, literal, value) of all assignments, constants carried along.
+
+    A name that is assigned another name gets that one's literal, with the places
+    where its parts stand (see ``_places``). Unquoted values count as literals when they
+    are no known name. A type between a name and its value is passed over.
     """
-    found: list[tuple[str, str, int, int]] = []
-    constants: dict[str, list[tuple[str, int, int]]] = {}
+    found: list[tuple[str, str, tuple]] = []
+    constants: dict[str, tuple[str, tuple]] = {}
 
-    def assign(targets: list[str], parts: list[tuple[str, int, int]]) -> None:
-        literal = "".join(part[0] for part in parts)
+    def assign(targets: list[str], parts: list[tuple[str, tuple]]) -> None:
+        literal = "".join(part[0] for part in parts)[:JUDGED_LENGTH]
+        value = tuple(part[1] for part in parts)
         for target in targets if parts else ():
-            found.extend((target, literal, start, end) for _, start, end in parts)
-            constants[target] = parts[:MOST_PARTS]
+            found.append((target, literal, value))
+            constants[target] = literal, value
 
     for statement in _STATEMENT.finditer(text):
         name = declared = None
         value_at = -1  # where the sign after a declared name's type stands
         words: list[str] = []
         targets: list[str] = []
-        parts: list[tuple[str, int, int]] = []
+        parts: list[tuple[str, tuple]] = []
+        last_equals = text.rfind("=", statement.start(), statement.end())
         wanted = bare = False  # a value comes next; the last one was an unknown name
-        for token in _TOKEN.finditer(text, statement.start(), statement.end()):
+        for token in _tokens(text, statement.start(), statement.end()):
             kind, value = token.lastgroup, token.group()
             if kind == "sign":
                 assign(targets, parts)
@@ -94,7 +139,7 @@ def assignments(text: str) -> list[tuple[str, str, int, int]]:
                     targets.append(declared)
                 elif len(words) == 3 and words[0] in ("var", "const") and _NAME.match(words[1]):
                     targets.append(words[1])  # the type follows the name without a colon
-                if value == ":" and name and (kept := _TYPE.match(text, token.end(), statement.end())):
+                if value == ":" and name and token.end() < last_equals and (kept := _TYPE.match(text, token.end(), statement.end())):
                     declared, value_at = name, kept.end()
                     targets = []  # what follows is a type, no value
                 name, words = None, []
@@ -108,7 +153,7 @@ def assignments(text: str) -> list[tuple[str, str, int, int]]:
                     known = constants.get(value) if kind == "word" else None
                     bare = kind == "word" and not known
                     if known or value and not (bare and parts):
-                        parts.extend(known or [(value, start, end)])
+                        parts.append(known or (value, (start, end)))
                 wanted = False
                 name = value.rstrip("?!") if _NAME.match(value.rstrip("?!")) else None
             elif kind == "plus":
@@ -153,14 +198,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     plain = text.encode("latin-1", "replace").translate(_HEX_MAP)
     spans += [(*m.span(), "hex") for m in _HEX_RUN.finditer(plain)]
     if signs:
-        literals: dict[tuple[int, int], float] = {}
         scores: dict[tuple[str, str], float] = {}
-        for name, literal, start, end in assignments(text):
+        seen: set[int] = set()
+        values = assigned_values(text)
+        for name, literal, value in values:
             if (name, literal) not in scores:
                 scores[name, literal] = literal_score(name, literal) if sensitivity(name) > 0 else 0.0
-            score = scores[name, literal]
-            literals[start, end] = max(score, literals.get((start, end), 0.0))
-        spans += [(*at, "literal") for at, score in literals.items() if score >= THRESHOLD]
+            if scores[name, literal] >= THRESHOLD:
+                spans += [(*at, "literal") for at in _places(value, seen)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
