@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from weir.llm.texts import map_texts
+from weir.llm.token_counts import entry_bytes
 
 #: How the tokenizer cuts a text into words before merging: contractions, letters,
 #: numbers, other signs (each with a blank before), white space.
@@ -28,8 +29,12 @@ WORDS = regex.compile(
 )
 #: A blank between two characters that are no white space always starts a word.
 _FRESH = regex.compile(r"(?<=\S) (?=\S)")
-#: Stretches of text whose encodings a worker remembers before it starts anew.
-CACHE_PARTS = 1_000_000
+#: Memory for the stretches of text whose encodings a worker remembers before it starts anew.
+CACHE_BYTES = 256 << 20
+#: Pairs of neighbouring tokens that it remembers.
+CACHE_PAIRS = 2_000_000
+#: The only settings of a tokenizer file under which texts are cut as WORDS does.
+CUT_BY = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _NEVER = 1 << 40
 
 
@@ -46,6 +51,9 @@ class TrieEncoder:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        cut_by = {k: v for k, v in (spec.get("pre_tokenizer") or {}).items() if k != "trim_offsets"}
+        if cut_by != CUT_BY or spec.get("normalizer") or spec["model"].get("ignore_merges"):
+            raise ValueError(f"{path} changes texts or cuts them in another way than this encoder")
         letters = byte_letters()
         vocab = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -73,6 +81,7 @@ class TrieEncoder:
         self.lengths = [len(b) for b in self.token_bytes]
         self.apart: dict[int, bool] = {}
         self.inner: dict[str, bytes] = {}  # what stands between two blanks
+        self.held = 0
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves a boundary between two neighbouring tokens.
@@ -123,7 +132,7 @@ class TrieEncoder:
                 end -= lengths[last[end]]
             out[word] = array("I", tokens[::-1]).tobytes()
             before = word
-        if len(apart) > 4 * CACHE_PARTS:
+        if len(apart) > CACHE_PAIRS:
             apart.clear()
         return out
 
@@ -153,8 +162,11 @@ class TrieEncoder:
         split = [t.split(" ") for t in texts]
         parts = set().union(*split)
         new = parts - self.inner.keys()
-        if len(self.inner) + len(new) > CACHE_PARTS:
-            self.inner, new = {}, parts
+        size = 2 * entry_bytes(new)  # the parts and their ids
+        if self.held + size > CACHE_BYTES:
+            self.inner, self.held, new = {}, 0, parts
+            size = 2 * entry_bytes(new)
+        self.held += size
         # Blanks beside other white space are no safe cuts, and special tokens need care.
         odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace() or self.split_added.search(p)}
         self._learn(sorted(new - odd), self.inner)

@@ -8,7 +8,9 @@ share a table key are candidates; a link is confirmed on the full shingle sets.
 Groups of near copies can be very large, so candidates are not paired in a join.
 A text with too many shingles that no other candidate has can't reach the
 threshold and is let go. Texts that share buckets, directly or over others, form a
-cluster; clusters are compared block by block, each task holding two blocks at
+cluster. All texts of a large cluster are first compared with its hub, the text that
+shares most buckets; those linked with it need no comparison with each other. The rest
+is compared block by block with the whole cluster, each task holding two blocks at
 most and returning no more links than connect its texts. Nothing is capped.
 """
 
@@ -19,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weir.llm.components import components
@@ -129,14 +131,59 @@ def connecting_links(sets: list[np.ndarray], across: list[bool], percent: int) -
     return links
 
 
-def _compare_clusters(members: DataFrame, width: int, percent: int) -> DataFrame:
+def _blocks() -> Column:
+    """How many blocks a group's texts fill."""
+    return F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)).cast("int")
+
+
+def _link_hubs(members: DataFrame, tables: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) of the hub of every cluster of several blocks with its other texts.
+
+    ``members`` has cluster, rep and text; ``tables`` has the buckets of each rep.
+    """
+    large = members.groupBy("cluster").agg(_blocks().alias("blocks")).filter("blocks > 1")
+    texts = members.join(large, "cluster")
+    shared = tables.join(texts.select("rep", "cluster"), "rep")
+    together = shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
+    degrees = together.groupBy("cluster", "rep").agg(F.sum("n").alias("n"))
+    hubs = degrees.groupBy("cluster").agg(F.max_by("rep", F.struct("n", "rep")).alias("rep"))
+    # The hub's text goes to every block of its cluster, so no task holds the cluster.
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    hub_texts = texts.join(hubs, ["cluster", "rep"]).select("cluster", every, "rep", "text", F.lit(True).alias("hub"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block")
+    dealt = texts.select("cluster", block, "rep", "text", F.lit(False).alias("hub")).unionByName(hub_texts)
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
+        hub = table.column("hub").to_pylist().index(True)
+        reps = table.column("rep")
+        near = []
+        for i, own in enumerate(sets):
+            common = len(np.intersect1d(own, sets[hub], assume_unique=True))
+            if 100 * common >= percent * (len(own) + len(sets[hub]) - common):
+                near.append(i)
+        return pa.table({"a": reps.take(pa.array([hub] * len(near), pa.int64())), "b": reps.take(pa.array(near, pa.int64()))})
+
+    kind = members.schema["rep"].dataType.simpleString()
+    return dealt.groupBy("cluster", "block").applyInArrow(run, f"a {kind}, b {kind}").checkpoint()
+
+
+def _compare_clusters(members: DataFrame, tables: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) inside clusters: ``members`` has cluster, rep and text."""
-    sizes = members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)
-    ).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "cluster").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    hub_links = _link_hubs(members, tables, width, percent)
+    members = members.join(hub_links.select(F.col("b").alias("rep"), F.lit(True).alias("linked")).distinct(), "rep", "left")
+    members = members.withColumn("linked", F.coalesce("linked", F.lit(False)))
+    sizes = members.groupBy("cluster", "linked").agg(_blocks().alias("blocks")).groupBy("cluster").agg(
+        F.coalesce(F.sum(F.when(~F.col("linked"), F.col("blocks"))), F.lit(0)).cast("int").alias("open"),
+        F.coalesce(F.sum(F.when(F.col("linked"), F.col("blocks"))), F.lit(0)).cast("int").alias("done"))
+    # Blocks of linked texts come last; they meet the others, not one another.
+    spread = F.xxhash64("rep")
+    block = F.when(F.col("linked"), F.col("open") + F.pmod(spread, F.greatest("done", F.lit(1)))).otherwise(
+        F.pmod(spread, F.greatest("open", F.lit(1)))).cast("int")
+    last = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("done"))
+    dealt = members.join(sizes, "cluster").withColumn("block", block).filter(last > 0).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), last - 1))
     ).select("cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
              "block", "rep", "text")
 
@@ -148,7 +195,7 @@ def _compare_clusters(members: DataFrame, width: int, percent: int) -> DataFrame
         return pa.table({c: reps.take(pa.array([link[k] for link in links], pa.int64())) for k, c in enumerate("ab")})
 
     kind = members.schema["rep"].dataType.simpleString()
-    return dealt.groupBy("cluster", "first", "second").applyInArrow(run, f"a {kind}, b {kind}")
+    return dealt.groupBy("cluster", "first", "second").applyInArrow(run, f"a {kind}, b {kind}").unionByName(hub_links)
 
 
 def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
@@ -205,7 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     clusters = components(tables.join(first, "bucket").select(F.col("rep").alias("a"), F.col("first").alias("b")))
     members = clusters.withColumnsRenamed({"node": "rep", "component": "cluster"}).join(
         texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
-    groups = components(_compare_clusters(members, width, percent))
+    groups = components(_compare_clusters(members, tables, width, percent))
 
     return sketches.join(sets, "set_id", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id")
@@ -215,7 +262,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with one document left of each group: that with the smallest ``doc_id``.
 
-    Columns stay as they are; exactly repeated rows become one.
+    Columns stay as they are; exactly repeated rows become one. Null and empty texts stay.
     """
-    kept = near_duplicates(docs, percent, width).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs, percent, width).filter("kept").select("doc_id").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

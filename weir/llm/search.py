@@ -5,11 +5,13 @@ memory, cut into blocks of neighbouring documents with the largest impact of eac
 term in each block. A query sums these maxima to a bound per block, scores blocks
 from the highest bound down, and stops when no bound reaches its k-th score. All
 shards use the term statistics of the whole corpus, so merging their top k gives
-exactly the top k of the corpus.
+exactly the top k of the corpus. A task holds one shard and one batch of queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -135,22 +137,32 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                             F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
 
-    def run(own: pa.Table, asked: pa.Table) -> pa.Table:
-        found = {"query_id": [], "doc_id": [], "score": []}
-        if own.num_rows and asked.num_rows:
-            ids = own.column("doc_id").to_numpy()
-            index = ShardIndex(own.column("text").cast(pa.binary()).to_pylist(), mean_words)
-            for batch in asked.to_batches():
-                for i, query in enumerate(batch.column("query_id").to_pylist()):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's documents come first and make its index; its queries follow batch by batch."""
+        index, shard, ids, texts = None, None, [], []
+        for batch in batches:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("shard", "query_id", "doc_id", "text")))
+            for i, (at, query, doc, text) in enumerate(rows):
+                if at != shard:
+                    index, shard, ids, texts = None, at, [], []
+                if query is None:
+                    ids.append(doc)
+                    texts.append(text.encode())
+                elif texts or index:
+                    if index is None:
+                        index, ids, texts = ShardIndex(texts, mean_words), np.asarray(ids, np.int64), []
                     terms = batch.column("term")[i].values.to_numpy().view(np.uint64)
                     best, scores = index.top(terms, batch.column("idf")[i].values.to_numpy(), k, ids)
-                    found["query_id"].append(np.full(len(best), query))
-                    found["doc_id"].append(ids[best])
-                    found["score"].append(scores)
-        return pa.table({c: pa.array(np.concatenate([np.zeros(0, t), *found[c]]).astype(t))
-                         for c, t in (("query_id", np.int64), ("doc_id", np.int64), ("score", np.float64))})
-
-    hits = dealt.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(
+                    found.append((np.full(len(best), query), ids[best], scores))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "doc_id", "score"])
+
+    nothing = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    rows = dealt.select("shard", nothing("long", "query_id"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+                        nothing("array<long>", "term"), nothing("array<double>", "idf")).unionByName(asked.select(
+        "shard", F.col("query_id").cast("long").alias("query_id"), nothing("long", "doc_id"), nothing("string", "text"), "term", "idf"))
+    # Nulls sort first: documents before queries.
+    hits = rows.repartition(shards, "shard").sortWithinPartitions("shard", "query_id").mapInArrow(
         run, "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(

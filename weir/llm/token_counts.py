@@ -5,14 +5,16 @@ must agree around a place where the tokenizer is known to start afresh (a single
 blank between two words); there they are spliced. If no such place is found the
 overlap is widened, in the end to the whole rest, so a count is always exact.
 
-The library takes most of the time and texts repeat their words, so a worker
-encodes each word once: the words that are new to it are strung into one long
-text, and their counts come from the offsets of its tokens.
+Shorter texts repeat their words, and the library takes most of the time, so a worker
+encodes each of their words once: the words that are new to it are strung into one
+long text, and their counts come from the offsets of its tokens.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from weir.llm.texts import map_texts
 #: Characters of a chunk and of the first overlap tried.
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
-#: Words whose counts a worker remembers before it starts anew.
-CACHE_WORDS = 1_000_000
+#: Memory for the words whose counts a worker remembers before it starts anew.
+CACHE_BYTES = 128 << 20
 
 
 def _fresh(text: str, at: int) -> bool:
@@ -81,6 +83,11 @@ def spliced_tokens(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     return np.concatenate([*ids, left[0][rest]]), np.concatenate([*starts, left[1][rest]])
 
 
+def entry_bytes(words: Collection[str]) -> int:
+    """Memory that a cache needs for these words, about."""
+    return sum(map(sys.getsizeof, words)) + 100 * len(words)
+
+
 class TokenCounter:
     """Counts the tokens of texts; remembers the counts of words between blanks."""
 
@@ -94,10 +101,9 @@ class TokenCounter:
             raise ValueError(f"{path} keeps white space as tokens; words can't be counted one by one")
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] = {"": 0}
+        self.held = 0
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHE_WORDS:
-            self.known = {"": 0}
         text = " ".join(words)
         begins = np.cumsum([0] + [len(w) + 1 for w in words])
         _, starts = spliced_tokens(self.tokenizer, text, self.chunk, self.overlap)
@@ -105,16 +111,21 @@ class TokenCounter:
         self.known.update(zip(words, counts.tolist()))
 
     def count(self, texts: list[str]) -> list[int]:
-        split = [t.split(" ") for t in texts]
+        """Tokens of every text: spliced from chunks if it is longer than one, else summed over its words."""
+        split = [t.split(" ") if len(t) <= self.chunk else [] for t in texts]
         words = set().union(*split)
         new = words - self.known.keys()
         if new:
-            if len(self.known) + len(new) > CACHE_WORDS:
-                new = words
+            size = entry_bytes(new)
+            if self.held + size > CACHE_BYTES:
+                self.known, self.held, new = {}, 0, words
+                size = entry_bytes(new)
+            self.held += size
             self._learn(sorted(new))
             self.known[""] = 0
         known = self.known.__getitem__
-        return [sum(map(known, words)) for words in split]
+        return [sum(map(known, words)) if words else len(spliced_tokens(self.tokenizer, t, self.chunk, self.overlap)[0])
+                for t, words in zip(texts, split)]
 
 
 _COUNTERS: dict[str, TokenCounter] = {}
