@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ FOLDS = 4
 CALIBRATION_FOLD = 0
 #: Lengths of word beginnings that may enter the lexicon; whole words may too.
 STEMS = range(3, 9)
-#: A lexicon entry stands in at least this many labelled toxic texts ...
+#: A lexicon entry stands in at least this many labelled toxic texts and this share of them ...
 LEAST_TEXTS = 3
+LEAST_SHARE = 1 / 500
 #: ... and is at least this many times as frequent there as in clean ones (log).
 LEAST_WEIGHT = np.log(4)
 #: Entries from this log ratio on count as strong.
@@ -121,7 +123,8 @@ def learn_lexicons(rows: DataFrame) -> list[Lexicon]:
         sizes[r["toxic"], r["fold"]] = r["count"]
     toxic, clean = rows.filter("toxic = 1"), rows.filter("toxic = 0")
     per_fold = F.map_from_entries(F.collect_list(F.struct("fold", "n"))).alias("n")
-    common = _entry_counts(toxic).groupBy("entry").agg(per_fold, F.sum("n").alias("all")).filter(F.col("all") >= LEAST_TEXTS)
+    least = max(LEAST_TEXTS, LEAST_SHARE * sizes[1].sum())
+    common = _entry_counts(toxic).groupBy("entry").agg(per_fold, F.sum("n").alias("all")).filter(F.col("all") >= least)
     used = {r["entry"]: r["n"] for r in common.collect()}
     unused = {r["entry"]: r["n"] for r in _entry_counts(clean, list(used)).groupBy("entry").agg(per_fold).collect()}
     lexicons = []
@@ -208,23 +211,43 @@ def _labelled(docs: DataFrame, labels: DataFrame, most: int, id_col: str, text_c
     return rows.select("doc_id", "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and the toxicity ``score`` (0 to 1) of every row of ``docs``.
-
-    ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or null); at most ``training_rows``
-    documents of each kind are learned from. Without both kinds among them every
-    score is the share of toxic ones (0 without any). Null and empty texts are scored
-    like texts without any hit; equal texts score alike, whatever their other columns.
-    """
+class Model(NamedTuple):
+    """What tells toxic texts; ``trees`` and ``curve`` are None where labels were lacking."""
+
+    lexicon: Lexicon
+    trees: GBTClassificationModel | None = None
+    curve: IsotonicRegressionModel | None = None
+    share: float = 0.0  # of toxic ones among the labelled texts
+
+    def scan(self) -> Callable[[pa.Array], pa.Array]:
+        """The features of texts, for use in a Python worker."""
+        scanner = Scanner(self.lexicon)
+        return lambda texts: pa.array(list(scanner.features(texts)), pa.list_(pa.float64()))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``score`` in place of ``features``."""
+        if self.trees is None:
+            return rows.drop("features").withColumn("score", F.lit(self.share))
+        kept = [c for c in rows.columns if c != "features"]
+        raw = vector_to_array("probability")[1].alias("raw")
+        scored = self.trees.transform(rows.withColumn("features", array_to_vector("features"))).select(*kept, raw)
+        if self.curve is None:
+            return scored.withColumnRenamed("raw", "score")
+        # The curve has level stretches; a hundredth of the raw score keeps their order.
+        score = 0.99 * F.col("likely") + 0.01 * F.col("raw")
+        return self.curve.transform(scored).select(*kept, score.alias("score"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                 id_col: str = "doc_id", text_col: str = "text") -> Model:
+    """Learn from ``labels`` (``doc_id`` and ``toxic``: 1, 0 or null), at most ``training_rows`` of each kind."""
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
     _labelled(docs, labels, training_rows, id_col, text_col).write.parquet(f"{out}/labelled")
     rows = spark.read.parquet(f"{out}/labelled")
     kinds = {(r["toxic"], r["calibrates"]) for r in rows.groupBy(
         "toxic", (F.col("fold") == CALIBRATION_FOLD).alias("calibrates")).count().collect()}
     if not {(0, False), (1, False)} <= kinds:
-        share = rows.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-        return id_and_text(docs, id_col, text_col).select("doc_id", F.lit(share).alias("score"))
+        return Model({}, share=rows.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0])
     *for_folds, lexicon = learn_lexicons(rows)
 
     def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,27 +256,36 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                 fold = part.column("fold").to_numpy()
                 for f in np.unique(fold):
                     own = part.filter(pa.array(fold == f))
-                    made = Scanner(for_folds[f]).features(own.column("text"))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(list(made), pa.list_(pa.float64())), own.column("toxic"), own.column("fold")],
+                        [Model(for_folds[f]).scan()(own.column("text")), own.column("toxic"), own.column("fold")],
                         ["features", "toxic", "fold"])
 
     features = rows.select("doc_id", "text", "toxic", "fold").mapInArrow(training, "features array<double>, toxic int, fold int")
     features.coalesce(4).write.parquet(f"{out}/features")  # 2 * training_rows short rows
-    known = spark.read.parquet(f"{out}/features").withColumn("features", array_to_vector("features"))
+    known = spark.read.parquet(f"{out}/features")
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(
-        known.filter(F.col("fold") != CALIBRATION_FOLD))
-    raw = vector_to_array("probability")[1].alias("raw")
-    unseen = trees.transform(known.filter(F.col("fold") == CALIBRATION_FOLD)).select(raw, F.col("toxic").cast("double"))
-    scored = map_texts(docs, "features array<double>", lambda: _scan(lexicon), id_col, text_col)
-    scored = trees.transform(scored.withColumn("features", array_to_vector("features"))).select("doc_id", raw)
+        known.filter(F.col("fold") != CALIBRATION_FOLD).withColumn("features", array_to_vector("features")))
+    model = Model(lexicon, trees)
     if {t for t, calibrates in kinds if calibrates} != {0, 1}:
-        return scored.withColumnRenamed("raw", "score")
-    curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="likely").fit(unseen)
-    # The curve has level stretches; a hundredth of the raw score keeps their order.
-    return curve.transform(scored).select("doc_id", (0.99 * F.col("likely") + 0.01 * F.col("raw")).alias("score"))
+        return model
+    unseen = model.score(known.filter(F.col("fold") == CALIBRATION_FOLD)).withColumnRenamed("score", "raw")
+    return model._replace(curve=IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="likely").fit(
+        unseen.withColumn("toxic", F.col("toxic").cast("double"))))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id and the toxicity ``score`` (0 to 1) of every row of ``docs``.
+
+    See ``fit_toxicity`` for the labels. Without both kinds among them every score is
+    the share of toxic ones (0 without any). Null and empty texts are scored like
+    texts without any hit; equal texts score alike, whatever their other columns.
+    """
+    model = fit_toxicity(docs, labels, training_rows, id_col, text_col)
 
+    def work() -> Callable[[pa.Array], list]:
+        scan = Model(lexicon).scan()
+        return lambda texts: [scan(texts)]
 
-def _scan(lexicon: Lexicon):
-    scanner = Scanner(lexicon)
-    return lambda texts: [pa.array(list(scanner.features(texts)), pa.list_(pa.float64()))]
+    lexicon = model.lexicon  # workers need no more of the model
+    return model.score(map_texts(docs, "features array<double>", work, id_col, text_col))
