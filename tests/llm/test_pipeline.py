@@ -33,3 +33,12 @@ def test_stages_keep_the_columns_of_documents(spark, scratch):
         out = stage(spark, docs, scratch)
         assert out.dtypes == docs.dtypes and out.count() == 2
         assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch):
+    names = ["kept_id", "log_weight", "score", "features", "hub", "rep"]
+    docs = spark.createDataFrame([(i, "a b c " * i, "en", "s", 6 * i, *names) for i in range(4)],
+                                 f"doc_id long, text string, lang string, source string, n_chars long, {' string, '.join(names)} string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, scratch).columns == docs.columns

@@ -6,8 +6,8 @@ the probabilities they give a document is its importance weight. Documents are
 then sampled without replacement, with chances in proportion to their weights,
 by adding Gumbel noise to the log weights and taking the k largest.
 
-Words that mark labelled toxic documents count in full, however long the text
-around them is: a few insults in good prose are enough to reject it.
+Toxic documents in good prose look like the target, so the toxicity score counts
+beside the ratio, however long the text around a few insults is.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weir.llm import toxicity
 from weir.llm.texts import id_and_text, map_texts, slices
 from weir.llm.wordhash import mix, word_hashes
 
@@ -38,16 +39,11 @@ TOLERANCE = 0.5
 INDEPENDENT_GRAMS = 200
 #: As many documents are sampled as have at least this log weight.
 REJECT_BELOW = -12.0
-#: A word marks toxic texts if at least this many labelled ones hold it (fewer may be copies of one text) ...
-MARK_ROWS = 20
-#: ... and if its share of them is at least this many times its share of the clean ones.
-MARK_RATIO = 30
-#: What marking words add to a text's log weight.
-MARK_WEIGHT = 2 * REJECT_BELOW
+#: What a toxicity score of TOXIC_FROM or more adds to a text's log weight.
+TOXIC_FROM = 0.7
+TOXIC_WEIGHT = 2 * REJECT_BELOW
 #: The last two cells count whether a word repeats the one before it.
 _REPEATED, _NEW = CELLS, CELLS + 1
-#: Turns ASCII characters other than letters and digits into blanks.
-_PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,11 +76,6 @@ def repeats(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return again, np.diff(bounds) - again
 
 
-def plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's words without case and punctuation, and where each text's begin."""
-    return word_hashes([t.translate(_PLAIN) for t in texts], fold_case=True)
-
-
 def _count_grams(rows: DataFrame) -> DataFrame:
     """n-gram counts per cell, of all rows and of those marked as target."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,54 +130,13 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROW
     return ratios
 
 
-def find_marks(docs: DataFrame, labels: DataFrame, most_rows: int = TARGET_ROWS,
-               id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Sorted hashes of the words that mark toxic texts, told from labelled toxic and clean ones.
-
-    At most ``most_rows`` documents of each kind are read.
-    """
-    chosen = _labelled(labels, "toxic = 1", most_rows).withColumn("toxic", F.lit(True)).unionByName(
-        _labelled(labels, CLEAN, most_rows).withColumn("toxic", F.lit(False)))
-    rows = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts per word; the word 0 stands in every text."""
-        for batch in batches:
-            for part in slices(batch):
-                toxic = np.asarray(part.column("toxic").to_pylist(), bool)
-                words, bounds = plain_words(part.column("text").cast(pa.binary()).to_pylist())
-                own = [np.unique(np.append(words[a:b], np.uint64(0))) for a, b in zip(bounds, bounds[1:])]
-                found, at = np.unique(np.concatenate(own), return_inverse=True)
-                marked = np.bincount(at, np.repeat(toxic, [len(o) for o in own]), len(found)).astype(np.int64)
-                clean = np.bincount(at, minlength=len(found)) - marked
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(marked), pa.array(clean)], ["word", "toxic", "clean"])
-
-    counted = rows.mapInArrow(run, "word long, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter(F.col("toxic") >= MARK_ROWS)
-    counts = {r["word"]: (r["toxic"], r["clean"]) for r in counted.collect()}  # most_rows bounds it
-    n_toxic, n_clean = counts.pop(0, (0, 0))
-    marks = [w for w, (toxic, clean) in counts.items() if toxic * n_clean >= MARK_RATIO * (clean + 1) * n_toxic]
-    return np.sort(np.array(marks, np.int64).view(np.uint64))
-
-
-def has_marks(texts: list[bytes], marks: np.ndarray) -> np.ndarray:
-    """Whether each text holds one of the words that ``find_marks`` found."""
-    if not len(marks):
-        return np.zeros(len(texts), bool)
-    words, bounds = plain_words(texts)
-    marked = marks[np.minimum(np.searchsorted(marks, words), len(marks) - 1)] == words
-    total = np.concatenate([[0], np.cumsum(marked)])
-    return total[bounds[1:]] > total[bounds[:-1]]
-
-
-def log_weights(texts: list[bytes], ratios: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def log_weights(texts: list[bytes], ratios: np.ndarray) -> np.ndarray:
     """Importance weight (log) of every text; 0 for an empty one."""
     cells, bounds = features(texts)
     total = np.concatenate([[0.0], np.cumsum(ratios[cells])])
     again, new = repeats(texts)
     weights = total[bounds[1:]] - total[bounds[:-1]] + again * ratios[_REPEATED] + new * ratios[_NEW]
-    return weights * INDEPENDENT_GRAMS / (np.diff(bounds) + INDEPENDENT_GRAMS) + MARK_WEIGHT * has_marks(texts, marks)
+    return weights * INDEPENDENT_GRAMS / (np.diff(bounds) + INDEPENDENT_GRAMS)
 
 
 def take_largest(rows: DataFrame, k: int, key: str, ties: list[str]) -> DataFrame:
@@ -230,12 +180,19 @@ def sample_quality(docs: DataFrame, labels: DataFrame, seed: int = 17, target_ro
     texts weigh 0 and are kept; repeated rows are drawn together.
     """
     ratios = fit_ratios(docs, labels, target_rows, id_col, text_col)
-    marks = find_marks(docs, labels, target_rows, id_col, text_col)
+    model = toxicity.fit_toxicity(docs, labels, id_col=id_col, text_col=text_col)
+    lexicon = model.lexicon
 
     def work():
-        return lambda texts: [log_weights(texts.cast(pa.binary()).to_pylist(), ratios, marks)]
-
-    weights = map_texts(docs, "log_weight double", work, id_col, text_col)
+        scan = toxicity.Model(lexicon).scan()
+        return lambda texts: [log_weights(texts.cast(pa.binary()).to_pylist(), ratios), scan(texts)]
+
+    weights = map_texts(docs, "log_weight double, features array<double>", work, id_col, text_col)
+    if model.trees is None:
+        weights = weights.drop("features")
+    else:
+        weights = model.score(weights).select("doc_id", (
+            F.col("log_weight") + F.when(F.col("score") >= TOXIC_FROM, TOXIC_WEIGHT).otherwise(0)).alias("log_weight"))
     chance = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)), 11) + 0.5) / 2.0**53
     key = ((F.col("log_weight") - F.log(-F.log(chance))) * 1e9).cast("long")
     drawn = weights.withColumn("key", key).checkpoint()  # small: one id and two numbers a document
@@ -244,6 +201,6 @@ def sample_quality(docs: DataFrame, labels: DataFrame, seed: int = 17, target_ro
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, seed: int = 17) -> DataFrame:
-    """The rows of ``docs`` that ``sample_quality`` keeps, with all their columns."""
-    kept = sample_quality(docs, labels, seed).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The rows of ``docs`` that ``sample_quality`` keeps, with all their columns; null and empty texts stay."""
+    kept = sample_quality(docs, labels, seed).select("doc_id").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
