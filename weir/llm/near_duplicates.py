@@ -264,5 +264,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
     Columns stay as they are; exactly repeated rows become one. Null and empty texts stay.
     """
-    kept = near_duplicates(docs, percent, width).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs, percent, width).filter("kept").select(F.col("doc_id").alias("_kept_of_group")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_of_group")), "left_semi").dropDuplicates(["doc_id", "text"])
