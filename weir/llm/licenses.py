@@ -44,7 +44,14 @@ SIGNATURES = [
     ("gpl-1.0", "general", r"(gnu )?general public licen[sc]e \V1( 0)?"),
     ("gpl-3.0", "gpl", r"(gnu )?gpl ?v?3( 0)?"),
     ("gpl-2.0", "gpl", r"(gnu )?gpl ?v?2( 0)?"),
-    ("gpl", "gpl", r"(gnu|under the) gpl"),
+    ("gpl", "gpl", r"(gnu|under( the)?) gpl"),
+    ("gpl", "gpl", r"gpl licen[sc]e(d)?"),
+    # The usual notice in source files: "... as published by the Free Software Foundation; either version 2 ..."
+    *((f"{kind}gpl-{number}", "published", rf"(gnu )?{name}general public licen[sc]e as published by the free software "
+       rf"foundation( either)? \V{words}")
+      for kind, name, number, words in [
+          ("a", "affero ", "3.0", "3( 0)?"), ("l", "lesser ", "3.0", "3( 0)?"), ("l", "lesser ", "2.1", "2 1"),
+          ("l", "library ", "2.0", "2( 0)?"), ("", "", "3.0", "3( 0)?"), ("", "", "2.0", "2( 0)?"), ("", "", "1.0", "1( 0)?")]),
     ("gfdl-1.3", "documentation", r"(gnu )?free documentation licen[sc]e \V1 3"),
     ("gfdl-1.2", "documentation", r"(gnu )?free documentation licen[sc]e \V1 2"),
     ("gfdl", "documentation", r"(gnu )?free documentation licen[sc]e"),
@@ -54,7 +61,8 @@ SIGNATURES = [
     ("apache", "apache", r"apache( software)? licen[sc]e"),
     ("mit", "mit", r"(the )?(mit|mit x11|x11 mit) licen[sc]e"),
     ("mit", "expat", r"(the )?expat licen[sc]e"),
-    ("mit", "mit", r"(under|licen[sc]e|licen[sc]ed) (the )?mit"),
+    ("mit", "mit", r"(licen[sc]ed|released|distributed|published|available) under (the )?mit"),
+    ("mit", "mit", r"licen[sc]e(d)? mit"),
     ("mit", "hereby",
      r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-0", "attribution", r"mit no attribution"),
@@ -97,7 +105,7 @@ SIGNATURES = [
     ("sspl-1.0", "server", r"server side public licen[sc]e( \V1)?"),
     ("elastic-2.0", "elastic", r"elastic licen[sc]e( \V2( 0)?)?"),
     ("commons-clause", "clause", r"commons clause( licen[sc]e)?( condition)?"),
-    ("openrail", "rail", r"open ?rail( m)?"),
+    ("openrail", "rail", r"(openrail( m)?|open rail( m)? licen[sc]e)"),
     ("openrail", "responsible", r"responsible ai licen[sc]e( m)?"),
     ("llama", "llama", r"llama [23]( [0-9])? community licen[sc]e"),
     ("cc0-1.0", "cc0", r"cc0( 1 0)?( universal)?"),
@@ -168,7 +176,7 @@ _EXPRESSION = re.compile(rb"spdx[^\w\n]+license[^\w\n]+identifier[^\w\n]+[\w.+-]
 
 def _compile(words: str) -> re.Pattern:
     gap = _GAP.decode()
-    pattern = words.replace(r"\V", "(?:v|version )?").replace(" ?", f"(?:{gap})?").replace(" ", gap)
+    pattern = words.replace(r"\V", "(?:v(?:ersion)? ?)?").replace(" ?", f"(?:{gap})?").replace(" ", gap)
     return re.compile(f"(?<!{_EDGE.decode()})(?:{pattern})(?!{_EDGE.decode()})".encode())
 
 
