@@ -7,12 +7,14 @@ then sampled without replacement, with chances in proportion to their weights,
 by adding Gumbel noise to the log weights and taking the k largest.
 
 Words that mark labelled toxic documents count in full, however long the text
-around them is: a few insults in good prose are enough to reject it.
+around them is: a few insults in good prose are enough to reject it. Where clean
+texts quote one now and then, it takes more than one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,13 @@ TOLERANCE = 0.5
 INDEPENDENT_GRAMS = 200
 #: As many documents are sampled as have at least this log weight.
 REJECT_BELOW = -12.0
-#: A word marks toxic texts if at least this many labelled ones hold it (fewer may be copies of one text) ...
-MARK_ROWS = 20
-#: ... and if its share of them is at least this many times its share of the clean ones.
+#: A word marks toxic texts if its share of the labelled ones is at least this many times its share of the clean ones ...
 MARK_RATIO = 30
-#: What marking words add to a text's log weight.
+#: ... and if it follows at least this many different words there: copies of one text repeat the word before, too.
+MARK_CONTEXTS = 5
+#: So many marking words make a text toxic that at most this share of the labelled clean ones has as many.
+MARKED_CLEAN = 1 / 500
+#: What enough marking words add to a text's log weight.
 MARK_WEIGHT = 2 * REJECT_BELOW
 #: The last two cells count whether a word repeats the one before it.
 _REPEATED, _NEW = CELLS, CELLS + 1
@@ -139,54 +143,85 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROW
     return ratios
 
 
-def find_marks(docs: DataFrame, labels: DataFrame, most_rows: int = TARGET_ROWS,
-               id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Sorted hashes of the words that mark toxic texts, told from labelled toxic and clean ones.
+class Marks(NamedTuple):
+    """Sorted hashes of the words that mark toxic texts, and how many of them make a text toxic."""
+
+    words: np.ndarray
+    least: int = 1
+
+    def count(self, texts: list[bytes]) -> np.ndarray:
+        """Marking words of each text, repeated ones included."""
+        if not len(self.words):
+            return np.zeros(len(texts), np.int64)
+        words, bounds = plain_words(texts)
+        marked = self.words[np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)] == words
+        total = np.concatenate([[0], np.cumsum(marked)])
+        return total[bounds[1:]] - total[bounds[:-1]]
 
-    At most ``most_rows`` documents of each kind are read.
-    """
-    chosen = _labelled(labels, "toxic = 1", most_rows).withColumn("toxic", F.lit(True)).unionByName(
-        _labelled(labels, CLEAN, most_rows).withColumn("toxic", F.lit(False)))
-    rows = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
 
+def _count_words(rows: DataFrame) -> DataFrame:
+    """Toxic and clean texts per word, and in ``contexts`` one bit for (almost) each word it follows in toxic ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts per word; the word 0 stands in every text."""
         for batch in batches:
             for part in slices(batch):
                 toxic = np.asarray(part.column("toxic").to_pylist(), bool)
                 words, bounds = plain_words(part.column("text").cast(pa.binary()).to_pylist())
-                own = [np.unique(np.append(words[a:b], np.uint64(0))) for a, b in zip(bounds, bounds[1:])]
-                found, at = np.unique(np.concatenate(own), return_inverse=True)
-                marked = np.bincount(at, np.repeat(toxic, [len(o) for o in own]), len(found)).astype(np.int64)
-                clean = np.bincount(at, minlength=len(found)) - marked
+                owner = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+                before = np.concatenate([np.zeros(1, np.uint64), words])
+                before[bounds[:-1]] = 0
+                bits = np.where(toxic[owner], np.uint64(1) << (mix(before[:-1]) % np.uint64(64)), np.uint64(0))
+                found, at = np.unique(words, return_inverse=True)
+                contexts = np.zeros(len(found), np.uint64)
+                np.bitwise_or.at(contexts, at, bits)
+                text, word = np.divmod(np.unique(owner * max(len(found), 1) + at), max(len(found), 1))
+                marked = np.bincount(word, toxic[text], len(found)).astype(np.int64)
+                clean = np.bincount(word, minlength=len(found)) - marked
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(marked), pa.array(clean)], ["word", "toxic", "clean"])
+                    [pa.array(found.view(np.int64)), pa.array(marked), pa.array(clean), pa.array(contexts.view(np.int64))],
+                    ["word", "toxic", "clean", "contexts"])
+
+    return rows.mapInArrow(run, "word long, toxic long, clean long, contexts long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts"))
+
 
-    counted = rows.mapInArrow(run, "word long, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).filter(F.col("toxic") >= MARK_ROWS)
-    counts = {r["word"]: (r["toxic"], r["clean"]) for r in counted.collect()}  # most_rows bounds it
-    n_toxic, n_clean = counts.pop(0, (0, 0))
-    marks = [w for w, (toxic, clean) in counts.items() if toxic * n_clean >= MARK_RATIO * (clean + 1) * n_toxic]
-    return np.sort(np.array(marks, np.int64).view(np.uint64))
+def find_marks(docs: DataFrame, labels: DataFrame, most_rows: int = TARGET_ROWS,
+               id_col: str = "doc_id", text_col: str = "text") -> Marks:
+    """The words that mark toxic texts, told from labelled toxic and clean ones.
+
+    At most ``most_rows`` documents of each kind are read.
+    """
+    chosen = _labelled(labels, "toxic = 1", most_rows).withColumn("toxic", F.lit(True)).unionByName(
+        _labelled(labels, CLEAN, most_rows).withColumn("toxic", F.lit(False)))
+    rows = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").checkpoint()
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+    telling = F.col("toxic") * n_clean >= MARK_RATIO * n_toxic * (F.col("clean") + 1)
+    words = _count_words(rows).filter(telling & (F.bit_count("contexts") >= MARK_CONTEXTS)).select("word")
+    marks = Marks(np.sort(np.array([r["word"] for r in words.collect()], np.int64).view(np.uint64)))  # most_rows bounds it
+    if not len(marks.words):
+        return marks
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(marks.count(part.column("text").cast(pa.binary()).to_pylist()))], ["n"])
 
-def has_marks(texts: list[bytes], marks: np.ndarray) -> np.ndarray:
-    """Whether each text holds one of the words that ``find_marks`` found."""
-    if not len(marks):
-        return np.zeros(len(texts), bool)
-    words, bounds = plain_words(texts)
-    marked = marks[np.minimum(np.searchsorted(marks, words), len(marks) - 1)] == words
-    total = np.concatenate([[0], np.cumsum(marked)])
-    return total[bounds[1:]] > total[bounds[:-1]]
+    marked = rows.filter("NOT toxic").mapInArrow(run, "n long").filter("n > 0").groupBy("n").count().collect()
+    least, above = 1, sum(r["count"] for r in marked)
+    for r in sorted(marked):
+        if above <= MARKED_CLEAN * n_clean:
+            break
+        least, above = r["n"] + 1, above - r["count"]
+    return marks._replace(least=least)
 
 
-def log_weights(texts: list[bytes], ratios: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def log_weights(texts: list[bytes], ratios: np.ndarray, marks: Marks) -> np.ndarray:
     """Importance weight (log) of every text; 0 for an empty one."""
     cells, bounds = features(texts)
     total = np.concatenate([[0.0], np.cumsum(ratios[cells])])
     again, new = repeats(texts)
     weights = total[bounds[1:]] - total[bounds[:-1]] + again * ratios[_REPEATED] + new * ratios[_NEW]
-    return weights * INDEPENDENT_GRAMS / (np.diff(bounds) + INDEPENDENT_GRAMS) + MARK_WEIGHT * has_marks(texts, marks)
+    return weights * INDEPENDENT_GRAMS / (np.diff(bounds) + INDEPENDENT_GRAMS) + MARK_WEIGHT * (marks.count(texts) >= marks.least)
 
 
 def take_largest(rows: DataFrame, k: int, key: str, ties: list[str]) -> DataFrame:
