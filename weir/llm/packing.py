@@ -64,7 +64,8 @@ def pack(lengths: list[int], sources: list, clusters: list, capacity: int) -> li
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source", group_rows: int = GROUP_ROWS) -> DataFrame:
+                   source_col: str = "source", group_rows: int = GROUP_ROWS, length_col: str | None = None,
+                   cluster_col: str | None = None) -> DataFrame:
     """Where every document goes: one row for each piece of it.
 
     Returns the id, ``begin`` and ``length`` (the piece, in characters of the
@@ -72,25 +73,36 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc
     documents of one source or two equal texts. Null texts count as empty, null
     sources as one source; an empty document has one piece of length 0. Repeated
     rows are packed once each, into different bins.
+
+    ``length_col`` holds lengths in another unit, such as tokens; ``capacity`` and
+    the pieces are then in that unit, and null or negative lengths count as 0.
+    ``cluster_col`` names each document's duplicate cluster, such as the
+    ``component_id`` of near duplicates, to keep near copies apart too; where it
+    is null, equal texts are.
     """
-    return _places(docs, capacity, id_col, text_col, source_col, group_rows).drop("text_hash")
+    return _places(docs, capacity, id_col, text_col, source_col, group_rows, length_col, cluster_col).drop("text_hash")
 
 
 def _places(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: str = "text",
-            source_col: str = "source", group_rows: int = GROUP_ROWS) -> DataFrame:
+            source_col: str = "source", group_rows: int = GROUP_ROWS, length_col: str | None = None,
+            cluster_col: str | None = None) -> DataFrame:
     """The rows of ``pack_documents`` with ``text_hash``, which tells texts under one id apart."""
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     groups = max(1, round(docs.count() / group_rows))
+    length = F.greatest(F.coalesce(docs[length_col], F.lit(0)), F.lit(0)) if length_col else F.length(text)
+    cluster = F.xxhash64(text)
+    if cluster_col:
+        cluster = F.when(docs[cluster_col].isNotNull(), F.xxhash64(docs[cluster_col], F.lit("cluster"))).otherwise(cluster)
     rows = docs.select(
-        docs[id_col].alias("doc_id"), F.length(text).alias("length"), docs[source_col].cast("string").alias("source"),
-        F.xxhash64(text).alias("cluster"),
+        docs[id_col].alias("doc_id"), length.cast("long").alias("length"), docs[source_col].cast("string").alias("source"),
+        cluster.alias("cluster"), F.xxhash64(text).alias("text_hash"),
         F.pmod(F.xxhash64(docs[id_col].cast("string"), text, F.lit("pack")), F.lit(groups)).alias("pack_group"),
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(key, table):
         # Equal input rows are interchangeable, so this order fixes the result.
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("cluster", "ascending")])
+        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("text_hash", "ascending"), ("cluster", "ascending")])
         got = pack(*(table.column(c).to_pylist() for c in ("length", "source", "cluster")), capacity)
         doc, begin, length, into, offset = (list(c) for c in zip(*got))
         return pa.table({
@@ -98,7 +110,7 @@ def _places(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: st
             "begin": pa.array(begin, pa.int64()), "length": pa.array(length, pa.int64()),
             "bin": pa.array([b * groups + key[0].as_py() for b in into], pa.int64()),
             "bin_offset": pa.array(offset, pa.int64()),
-            "text_hash": table.column("cluster").take(pa.array(doc, pa.int64())),
+            "text_hash": table.column("text_hash").take(pa.array(doc, pa.int64())),
         })
 
     return rows.groupBy("pack_group").applyInArrow(
