@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -104,3 +105,18 @@ def test_producer_job_messages_decode_back(spark, scratch):
     assert len(out) == spark.read.parquet(f"{data_root('odd')}/socket_frames.parquet").select("frame_id").distinct().count()
     for r in out:
         assert avro.read_event(bytes(r.value)) == (r.event_id, r.source, r.timestamp, r.payload)
+
+
+def test_socket_frames_become_one_point_each(spark, scratch):
+    frames = ['{"a": 1, "a": 2}', ' {"b": [1, null]} ', "[1, 2]", '"s"', "7", "true", "null", "", " ", "hello", '{"cut": ', "{} x"]
+    landed = _frames(spark, frames)
+    landed.union(landed.limit(3)).write.parquet(f"{scratch}/socket_frames.parquet")  # some frames landed twice
+    rows = producers.normalise_socket_frames(spark, scratch).collect()
+    assert sorted(r.frame_id for r in rows) == list(range(len(frames)))
+    for r in rows:
+        try:
+            value = json.loads(frames[r.frame_id])
+        except ValueError:
+            value = frames[r.frame_id]
+        expected = value if isinstance(value, dict) else {"value": value}
+        assert (r.wrapped, r.data.toPython()) == (not isinstance(value, dict), expected)

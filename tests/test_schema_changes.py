@@ -100,3 +100,16 @@ def test_replay_recovers_whole_events_only(spark, scratch):
     lost = spark.read.parquet(f"{scratch}/out/unrecoverable").collect()
     assert sorted(r.offset for r in lost) == list(range(len(whole), len(whole) + len(broken)))
     assert {bytes(r.raw_bytes) for r in lost} == set(broken)
+
+
+def test_roundtrip_audit_tells_which_bytes_come_back(spark, scratch):
+    # Made-up messages: three exact ones, two with trailing bytes (one framed), one that does not decode.
+    plain, newer = encoded(V1, EVENT), encoded(V2, {**EVENT, "version": "2"}, 2)
+    values = [plain, encoded(V1, EVENT, 1), newer, plain + b"\x07", encoded(V1, EVENT, 1) + b"\x07", b"\x01\x02", None]
+    rows = [(None, v, "rest_api", 0, i, None, 0) for i, v in enumerate(values)]
+    versions = [(i, "rest_api-value", i, json.dumps(s), None) for i, s in enumerate([V1, V2], 1)]
+    spark.createDataFrame(rows, TOPIC_MESSAGES).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame(versions, SCHEMA_VERSIONS).write.parquet(f"{scratch}/schema_versions.parquet")
+    [r] = topic.roundtrip_audit(spark, scratch).collect()
+    assert (r.topic, r.exact, r.decoded - r.exact, r.mismatch_share) == ("rest_api", 3, r.mismatches, r.mismatches / r.decoded)
+    assert (r.decoded, r.mismatches, r.framed_mismatches) == (5, 2, 1)

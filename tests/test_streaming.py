@@ -253,3 +253,15 @@ def test_continuous_ingest_queries_run_side_by_side(spark, scratch):
     raw = spark.read.parquet(os.path.join(scratch, "raw_events"))
     assert raw.count() > 0
     assert all(q.exception() is None for q in queries)
+
+
+def test_stream_processing_lag_names_the_oldest_event(spark, scratch):
+    at = datetime(2026, 3, 2, 12)
+    rows = [(f"e{i}", f"s{i % 2}", (at - timedelta(minutes=i)).strftime("%Y-%m-%dT%H:%M:%S+00:00"), {}, "iot_simulator", 0, i, at)
+            for i in range(10)]
+    _land(spark, f"{scratch}/landed_events.parquet", rows, LANDED_EVENTS)
+    found = {r.source: r for r in streams.stream_processing_lag(spark, scratch, out=f"{scratch}/out").collect()}
+    assert {s: (r.events, r.worst_event_id) for s, r in found.items()} == {"s0": (5, "e8"), "s1": (5, "e9")}
+    for i, r in ((8, found["s0"]), (9, found["s1"])):
+        lag = r.written_at - (at - timedelta(minutes=i))
+        assert abs(r.max_lag_ms - lag.total_seconds() * 1000) < 60_000 and r.mean_lag_ms <= r.max_lag_ms
