@@ -1,15 +1,17 @@
 """Exact BM25 top-k search: an inverted index per shard, pruned by block maxima.
 
-Documents are dealt to shards by a hash. Each shard builds an inverted index in
-memory, cut into blocks of neighbouring documents with the largest impact of each
+Documents are dealt to shards by a hash. Each shard has an inverted index, cut into blocks of neighbouring documents with the largest impact of each
 term in each block. A query sums these maxima to a bound per block, scores blocks
 from the highest bound down, and stops when no bound reaches its k-th score. All
 shards use the term statistics of the whole corpus, so merging their top k gives
-exactly the top k of the corpus. A task holds one shard and one batch of queries.
+exactly the top k of the corpus. Indexes and groups of queries are stored once, and
+every pair of them is one task that reads both: queries are not copied to each shard,
+so what is stored and shuffled grows with the corpus and not with its square.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ K1, B = 1.2, 0.75
 BLOCK_DOCS = 32
 SHARD_DOCS = 8192
 SHARD_BYTES = 32 << 20
+#: Words of all the queries in a group, on average.
+GROUP_WORDS = 1_000_000
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -34,24 +38,37 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def build_postings(ids: list[int], texts: list[bytes]) -> bytes:
+    """The inverted index of some documents, packed in the smallest number types that hold it."""
+    words, bounds = word_hashes(texts, fold_case=True)
+    lengths = np.diff(bounds)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    terms, term = np.unique(words, return_inverse=True)
+    # Documents with the same most frequent term lie together, so that the
+    # block maxima tell languages and kinds of text apart.
+    common = np.argsort(np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable"))
+    topic = np.full(len(texts), len(terms))
+    np.minimum.at(topic, owner, common[term])
+    order = np.lexsort((lengths, topic))
+    place = np.argsort(order)
+    posting, tf = np.unique(term * max(len(texts), 1) + place[owner], return_counts=True)
+    term, doc = np.divmod(posting, max(len(texts), 1))
+    small = lambda a: a.astype(np.min_scalar_type(a.max(initial=0)))
+    packed = io.BytesIO()
+    np.savez(packed, ids=np.asarray(ids, np.int64)[order], lengths=small(lengths[order]), terms=terms,
+             sizes=small(np.bincount(term, minlength=len(terms))), doc=small(doc), tf=small(tf))
+    return packed.getvalue()
+
+
 class ShardIndex:
     """Inverted index of some documents, with block maxima."""
 
-    def __init__(self, texts: list[bytes], mean_words: float) -> None:
-        words, bounds = word_hashes(texts, fold_case=True)
-        lengths = np.diff(bounds)
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        self.terms, term = np.unique(words, return_inverse=True)
-        # Documents with the same most frequent term lie together, so that the
-        # block maxima tell languages and kinds of text apart.
-        common = np.argsort(np.argsort(-np.bincount(term, minlength=len(self.terms)), kind="stable"))
-        topic = np.full(len(texts), len(self.terms))
-        np.minimum.at(topic, owner, common[term])
-        self.docs = np.lexsort((lengths, topic))
-        place = np.argsort(self.docs)
-        posting, tf = np.unique(term * max(len(texts), 1) + place[owner], return_counts=True)
-        term, self.doc = np.divmod(posting, max(len(texts), 1))
-        norm = K1 * (1 - B + B * lengths[self.docs] / max(mean_words, 1e-9))
+    def __init__(self, postings: bytes, mean_words: float) -> None:
+        with np.load(io.BytesIO(postings)) as packed:
+            self.ids, self.terms = packed["ids"], packed["terms"]
+            lengths, tf, self.doc = (packed[name].astype(np.int64) for name in ("lengths", "tf", "doc"))
+            term = np.repeat(np.arange(len(self.terms)), packed["sizes"])
+        norm = K1 * (1 - B + B * lengths / max(mean_words, 1e-9))
         self.impact = tf * (K1 + 1) / (tf + norm[self.doc])
         block = self.doc // BLOCK_DOCS
         new = np.ones(len(term), bool)
@@ -61,10 +78,10 @@ class ShardIndex:
         self.block = block[begins]
         self.block_max = np.maximum.reduceat(self.impact, begins) if len(begins) else np.zeros(0)
         self.term_blocks = np.searchsorted(term[begins], np.arange(len(self.terms) + 1))
-        self.n_blocks = -(-len(texts) // BLOCK_DOCS)
+        self.n_blocks = -(-len(self.ids) // BLOCK_DOCS)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places (in the shard's input) and scores of the k best documents, ties by id."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents, ties by id."""
         at = np.searchsorted(self.terms, terms)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == terms[known]
@@ -85,13 +102,13 @@ class ShardIndex:
             posting = _ranges(first, last)
             total = np.bincount(self.doc[posting], np.repeat(weight[own], last - first) * self.impact[posting])
             found = np.flatnonzero(total)
-            best, scores = np.append(best, self.docs[found]), np.append(scores, total[found])
-            keep = np.lexsort((ids[best], -scores))[:k]
+            best, scores = np.append(best, found), np.append(scores, total[found])
+            keep = np.lexsort((self.ids[best], -scores))[:k]
             best, scores = best[keep], scores[keep]
             least = scores[-1] if len(scores) == k else 0.0
             done += step
             step *= 2
-        return best, scores
+        return self.ids[best], scores
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,37 +150,40 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
     weighted = wanted.join(df, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(
         "term", F.log1p((n - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf")))).alias("terms"))
-    asked = weighted.select("query_id", F.col("terms.term").alias("term"), F.col("terms.idf").alias("idf"),
-                            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    groups = max(1, -(-wanted.count() // GROUP_WORDS))
+    group = F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")
+    asked = weighted.groupBy(group.alias("group")).agg(F.collect_list(F.struct(
+        F.col("query_id").cast("long").alias("query_id"), F.col("terms.term").alias("term"), F.col("terms.idf").alias("idf"),
+    )).alias("queries")).repartitionById(groups, "group").select("queries").checkpoint()
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The index of the one shard in a partition."""
+        ids, texts = [], []
+        for batch in batches:
+            ids += batch.column("doc_id").to_pylist()
+            texts += batch.column("text").cast(pa.binary()).to_pylist()
+        if ids:
+            yield pa.RecordBatch.from_arrays([pa.array([build_postings(ids, texts)], pa.binary())], ["postings"])
+
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", shard.alias("shard"))
+    indexes = dealt.repartitionById(shards, "shard").select("doc_id", "text").mapInArrow(build, "postings binary").checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard's documents come first and make its index; its queries follow batch by batch."""
-        index, shard, ids, texts = None, None, [], []
+        """The best documents of a shard for each query of a group."""
         for batch in batches:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            rows = zip(*(batch.column(c).to_pylist() for c in ("shard", "query_id", "doc_id", "text")))
-            for i, (at, query, doc, text) in enumerate(rows):
-                if at != shard:
-                    index, shard, ids, texts = None, at, [], []
-                if query is None:
-                    ids.append(doc)
-                    texts.append(text.encode())
-                elif texts or index:
-                    if index is None:
-                        index, ids, texts = ShardIndex(texts, mean_words), np.asarray(ids, np.int64), []
-                    terms = batch.column("term")[i].values.to_numpy().view(np.uint64)
-                    best, scores = index.top(terms, batch.column("idf")[i].values.to_numpy(), k, ids)
-                    found.append((np.full(len(best), query), ids[best], scores))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "doc_id", "score"])
-
-    nothing = lambda kind, name: F.lit(None).cast(kind).alias(name)
-    rows = dealt.select("shard", nothing("long", "query_id"), F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        nothing("array<long>", "term"), nothing("array<double>", "idf")).unionByName(asked.select(
-        "shard", F.col("query_id").cast("long").alias("query_id"), nothing("long", "doc_id"), nothing("string", "text"), "term", "idf"))
-    # Nulls sort first: documents before queries.
-    hits = rows.repartition(shards, "shard").sortWithinPartitions("shard", "query_id").mapInArrow(
-        run, "query_id long, doc_id long, score double")
+            for postings, queries in zip(batch.column("postings"), batch.column("queries")):
+                index = ShardIndex(postings.as_buffer(), mean_words)
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+                query_ids, terms, idfs = queries.values.flatten()
+                for query, term, idf in zip(query_ids.to_pylist(), terms, idfs):
+                    best, scores = index.top(term.values.to_numpy().view(np.uint64), idf.values.to_numpy(), k)
+                    found.append((np.full(len(best), query), best, scores))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "doc_id", "score"])
+
+    # The hint keeps both sides where they are stored: each pair of partitions is a task.
+    hits = indexes.hint("shuffle_replicate_nl").crossJoin(asked).mapInArrow(run, "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")
