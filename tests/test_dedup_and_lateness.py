@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from weir.operators import dedup
+from weir.operators import dedup, sequences
 from weir.plans import jobs, landed
 
 ORDER = ("received_at", "topic", "partition", "offset")
@@ -80,6 +80,25 @@ def test_dedup_with_expiry_matches_walk(spark, tables):
     assert _positions(split) == expected
 
 
+@pytest.mark.parametrize("fold_limit", [1000, 2])
+def test_kept_rows_tell_first_arrivals(spark, fold_limit):
+    df = _events(spark, [300, 0, 100, 200, 5, 6, 9], ["a", "a", "a", "a", "b", "b", None])
+    kept = dedup.dedup_with_expiry(df, 120, fold_limit=fold_limit, first_col="first")
+    assert {(r["offset"], r["first"]) for r in kept.collect()} == {(1, True), (3, False), (4, True), (6, True)}
+
+
+def test_large_tables_are_sorted_in_small_tasks(spark, monkeypatch):
+    root = data_root("sf0.01")
+    listed = lambda df: sorted(map(str, df.collect()))
+    expected = listed(landed.late_event_flags(spark, root))
+    monkeypatch.setattr(sequences, "TASK_ROWS", 200)
+    flags = landed.late_event_flags(spark, root)
+    assert flags.rdd.getNumPartitions() >= landed.landed(spark, root).count() / 200
+    # whole rows are shuffled as they are, not gathered in arrays first
+    assert "ObjectHashAggregate" not in flags._jdf.queryExecution().executedPlan().toString()
+    assert listed(flags) == expected
+
+
 def test_first_arrival_law(spark):
     root = data_root("odd")
     df = landed.landed(spark, root)

@@ -8,8 +8,8 @@ Two rules, both exact:
 - ``dedup_with_expiry``: the stream job's rule. An id is remembered for a fixed
   time after each *kept* arrival; copies inside that memory are dropped and do
   not refresh it. Whether an arrival is kept depends on the last kept one, so
-  each id is a sequential fold. Ids with a bounded number of arrivals are
-  folded in one array; ids with more arrivals than that are split by time and
+  each id is a sequential fold. For ids with a bounded number of arrivals, the
+  times are folded in one array; ids with more arrivals than that are split by time and
   resolved with pointer doubling over joins, so no single task holds them.
 
 A stream keeps ids in Spark's own deduplication state, which takes whichever copy
@@ -23,10 +23,11 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weir.operators.sequences import spread
 
 ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 
-# Arrivals per id folded in one array; ids with more take the split path.
+# Arrivals per id whose times are folded in one array; ids with more take the split path.
 FOLD_LIMIT = 1000
 
 
@@ -43,36 +44,35 @@ def first_arrival(
     return df.groupBy(key).agg(best.alias("_first")).select("_first.*")
 
 
-def _before(a, b, order: Sequence[str]):
-    """Comparator of two structs by the ``order`` fields (-1, 0 or 1)."""
-    expr = None
-    for name in reversed(order):
-        step = F.when(a[name] < b[name], F.lit(-1)).when(a[name] > b[name], F.lit(1))
-        expr = step.otherwise(F.lit(0)) if expr is None else step.otherwise(expr)
-    return expr
+def _fold_small(df: DataFrame, memory_us: int, key: str, order: Sequence[str], first_col: str | None) -> DataFrame:
+    """Expiry dedup of ids whose arrival times fit in one array.
 
-
-def _fold_small(df: DataFrame, memory_us: int, key: str, order: Sequence[str]) -> DataFrame:
-    cols = df.columns
-    time_col = order[0]
-    rows = F.collect_list(F.struct(*[F.col(c) for c in cols]))
-    grouped = df.groupBy(key).agg(F.array_sort(rows, lambda a, b: _before(a, b, order)).alias("_rows"))
+    Only the first arrival of an id folds the times, and the others read its answer:
+    rows are sorted once by id and arrival, and none is copied into an array.
+    """
+    by_id = Window.partitionBy(key).orderBy(*order)
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     init = F.struct(F.lit(None).cast("bigint").alias("last"), F.array().cast("array<boolean>").alias("keep"))
 
     def step(acc, r):
-        t = F.unix_micros(r[time_col])
-        keep = acc["last"].isNull() | (t - acc["last"] >= memory_us)
+        keep = acc["last"].isNull() | (r["t"] - acc["last"] >= memory_us)
         return F.struct(
-            F.when(keep, t).otherwise(acc["last"]).alias("last"),
+            F.when(keep, r["t"]).otherwise(acc["last"]).alias("last"),
             F.array_append(acc["keep"], keep).alias("keep"),
         )
 
-    flags = F.aggregate("_rows", init, step)["keep"]
-    kept = F.filter(F.zip_with("_rows", flags, lambda r, k: F.when(k, r)), lambda r: r.isNotNull())
-    return grouped.select(F.explode(kept).alias("_r")).select("_r.*")
+    times = F.collect_list(F.struct(F.unix_micros(order[0]).alias("t"))).over(whole)
+    rows = df.withColumns({"_turn": F.row_number().over(by_id), "_times": times})
+    flags = F.when(F.col("_turn") == 1, F.aggregate("_times", init, step)["keep"])
+    rows = rows.withColumn("_flags", flags).drop("_times")
+    flags = F.first("_flags").over(by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = rows.withColumn("_flags", flags).where(F.get("_flags", F.col("_turn") - 1))
+    if first_col:
+        kept = kept.withColumn(first_col, F.col("_turn") == 1)
+    return kept.drop("_flags", "_turn")
 
 
-def _split_large(df: DataFrame, memory_us: int, key: str, order: Sequence[str]) -> DataFrame:
+def _split_large(df: DataFrame, memory_us: int, key: str, order: Sequence[str], first_col: str | None) -> DataFrame:
     """Exact expiry dedup for ids with many arrivals, without one task per id.
 
     Each arrival x points to its successor: the first arrival y of the same id
@@ -120,7 +120,7 @@ def _split_large(df: DataFrame, memory_us: int, key: str, order: Sequence[str])
         key, "node",
         F.coalesce("found", F.when(F.col("n1") == F.col("bucket") + 1, F.col("f2")).otherwise(F.col("f1"))).alias("nxt"),
     ).checkpoint()
-    covered = nodes.groupBy(key).agg(F.min("node").alias("node")).checkpoint()
+    covered = first = nodes.groupBy(key).agg(F.min("node").alias("node")).checkpoint()
     jump = nxt
     while True:
         step = covered.join(jump, [key, "node"]).where(F.col("nxt").isNotNull()).select(key, F.col("nxt").alias("node"))
@@ -131,7 +131,10 @@ def _split_large(df: DataFrame, memory_us: int, key: str, order: Sequence[str])
         later = jump.select(key, F.col("node").alias("nxt"), F.col("nxt").alias("nxt2"))
         jump = jump.join(later, [key, "nxt"], "left").select(key, "node", F.col("nxt2").alias("nxt")).checkpoint()
     keyed = df.withColumn("node", F.struct(*node_fields))
-    return keyed.join(covered, [key, "node"], "left_semi").drop("node")
+    kept = keyed.join(covered, [key, "node"], "left_semi")
+    if first_col:
+        kept = kept.join(first.withColumnRenamed("node", "_first"), key).withColumn(first_col, F.col("node") == F.col("_first"))
+    return kept.drop("node", "_first")
 
 
 def dedup_with_expiry(
@@ -140,21 +143,32 @@ def dedup_with_expiry(
     key: str = "event_id",
     order: Sequence[str] = ARRIVAL_ORDER,
     fold_limit: int = FOLD_LIMIT,
+    arrivals: DataFrame | None = None,
+    first_col: str | None = None,
 ) -> DataFrame:
     """Keep an arrival unless a kept copy of its ``key`` arrived < memory before.
 
     ``order`` is the arrival order; its first column is the arrival time.
     Dropped copies do not extend the memory. Returns the kept rows, all columns.
+    Rows are counted per id first: ``arrivals`` are the same rows before steps that
+    need not run for that. ``first_col`` names a column to add: whether the row is its
+    id's first arrival.
     """
     memory_us = int(round(memory_seconds * 1_000_000))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_arrivals"))
-    large = counts.where(F.col("_arrivals") > fold_limit).select(key)
-    if large.isEmpty():
-        return _fold_small(df, memory_us, key, order)
-    small_rows = df.join(large, key, "left_anti")
-    large_rows = df.join(large, key, "left_semi")
-    return _fold_small(small_rows, memory_us, key, order).unionByName(
-        _split_large(large_rows, memory_us, key, order)
+    # Counted by a hash, as ids are long. Two ids that share one may count as large: that is exact too.
+    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
+    counts = (df if arrivals is None else arrivals).groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_arrivals"))
+    most = F.max(F.when(F.col("_hash").isNotNull(), F.col("_arrivals")))
+    total, most = counts.agg(F.sum("_arrivals"), most).first()
+    df = spread(df, total or 0, key)
+    if (most or 0) <= fold_limit:
+        return _fold_small(df, memory_us, key, order, first_col)
+    large = counts.where((F.col("_arrivals") > fold_limit) & F.col("_hash").isNotNull()).select("_hash")
+    df = df.withColumn("_hash", hashed)
+    small_rows = df.join(large, "_hash", "left_anti").drop("_hash")
+    large_rows = df.join(large, "_hash", "left_semi").drop("_hash")
+    return _fold_small(small_rows, memory_us, key, order, first_col).unionByName(
+        _split_large(large_rows, memory_us, key, order, first_col)
     )
 
 

@@ -6,9 +6,9 @@ time over all earlier arrivals: a running maximum over the whole table. It is
 computed in two levels so that no task sees more than one time slice:
 
 1. the maximum per arrival bucket (a partial aggregate); the bucket width is
-   sized from the data so a bucket holds about a million rows;
-2. a prefix maximum over the bucket table (about rows / 1e6 rows long); it is
-   joined back, broadcast when its measured size allows;
+   sized from the data so a bucket holds about 100,000 rows;
+2. a prefix maximum over the bucket table (about rows / 1e5 rows long); it is
+   broadcast and joined back;
 3. a running maximum inside each bucket, in arrival order.
 """
 
@@ -20,18 +20,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.functions.clock import add_seconds, floor_to
+from weir.operators.sequences import spread
 
 ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 
 
 # Rows per arrival bucket the bucket width aims at, and its bounds.
-BUCKET_TARGET_ROWS = 1_000_000
+BUCKET_TARGET_ROWS = 100_000
 MIN_BUCKET_US = 1_000
 MAX_BUCKET_US = 3_600_000_000
 
 
-def bucket_width_us(df: DataFrame, arrival: str, target_rows: int = BUCKET_TARGET_ROWS) -> int:
-    """Arrival-bucket width that puts about ``target_rows`` rows in a bucket.
+def bucket_width_us(df: DataFrame, arrival: str, target_rows: int = BUCKET_TARGET_ROWS) -> tuple[int, int]:
+    """Arrival-bucket width that puts about ``target_rows`` rows in a bucket, and the number of rows.
 
     One small aggregate (count and time range) sizes the buckets from the data,
     so a bucket stays a bounded amount of work however large the input is,
@@ -41,9 +42,9 @@ def bucket_width_us(df: DataFrame, arrival: str, target_rows: int = BUCKET_TARGE
         F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(arrival)).alias("lo"), F.max(F.unix_micros(arrival)).alias("hi")
     ).first()
     if not stats.n:
-        return MAX_BUCKET_US
+        return MAX_BUCKET_US, 0
     width = (stats.hi - stats.lo + 1) * target_rows // stats.n
-    return int(min(max(width, MIN_BUCKET_US), MAX_BUCKET_US))
+    return int(min(max(width, MIN_BUCKET_US), MAX_BUCKET_US)), stats.n
 
 
 def with_prior_max(
@@ -55,14 +56,14 @@ def with_prior_max(
 ) -> DataFrame:
     """Add the largest ``time_col`` among rows arriving strictly earlier (null if none)."""
     arrival = order[0]
-    bucket_us = bucket_us or bucket_width_us(df, arrival)
-    keyed = df.withColumn("_abucket", F.floor(F.unix_micros(F.col(arrival)) / bucket_us))
+    width, rows = (bucket_us, 0) if bucket_us else bucket_width_us(df, arrival)
+    keyed = df.withColumn("_abucket", F.floor(F.unix_micros(F.col(arrival)) / width))
     per_bucket = keyed.groupBy("_abucket").agg(F.max(time_col).alias("_bmax"))
     # the bucket table has one row per non-empty bucket: a single ordered pass suffices
     running = Window.orderBy("_abucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_abucket", F.max("_bmax").over(running).alias("_before_bucket"))
     inside = Window.partitionBy("_abucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(prefix, "_abucket", "inner")
+    joined = spread(keyed, rows, "_abucket").join(F.broadcast(prefix), "_abucket", "inner")
     return joined.withColumn(
         out_col, F.greatest(F.col("_before_bucket"), F.max(time_col).over(inside))
     ).drop("_abucket", "_before_bucket")

@@ -14,6 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task sorts, on average: few enough to stay in memory.
+TASK_ROWS = 250_000
+
+
+def spread(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Deal ``df`` (of about ``rows`` rows) by ``columns`` to tasks of about TASK_ROWS rows each.
+
+    Adaptive execution merges partitions by their compressed size, and sorting such
+    a partition of short rows spills. Small tables are left to it.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *columns) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
 
 
 def with_previous(

@@ -74,8 +74,8 @@ def late_event_flags(
 ) -> DataFrame:
     """Kept arrivals with their window end, the prior maximum event time and ``late``."""
     df = events.derive_event_time(landed(spark, root)).select(*POSITION, "event_id", "source", "event_time", "received_at")
-    df = lateness.with_prior_max(df, "event_time")
-    kept = dedup.dedup_with_expiry(df, window_seconds + MEMORY_EXTRA_SECONDS)
+    timed_rows = lateness.with_prior_max(df, "event_time")
+    kept = dedup.dedup_with_expiry(timed_rows, window_seconds + MEMORY_EXTRA_SECONDS, arrivals=df)
     flagged = lateness.flag_late(kept, window_seconds, allowance_seconds)
     return flagged.select(*POSITION, "event_id", "source", "event_time", "window_end", "prior_max", "late")
 
