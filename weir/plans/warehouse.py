@@ -118,15 +118,17 @@ def hourly_source_health(spark: SparkSession, root: str) -> DataFrame:
             "source", utc_hour(F.col("received_at")).alias("hour"), *[figures[c].cast("bigint").alias(c) for c in counts])
 
     rows = events.derive_event_time(landed(spark, root)).select(*POSITION, "event_id", "source", "received_at", "event_time", "parsed")
-    firsts = dedup.first_arrival(rows, columns=("source", "received_at"))
-    kept = dedup.dedup_with_expiry(lateness.with_prior_max(rows, "event_time"), 120)
-    late = lateness.flag_late(kept).where("late")
+    flagged = lateness.flag_late(lateness.with_prior_max(rows.drop("parsed"), "event_time"))
+    # The first arrival of an id is always kept, so the kept rows tell copies and late events.
+    kept = dedup.dedup_with_expiry(
+        flagged.select(*POSITION, "event_id", "source", "received_at", "late"), 120, arrivals=rows, first_col="first")
     letters = read_table(spark, root, "landed_dead_letters").select(F.col("raw_bytes").alias("value"), "received_at")
     read = messages.decode_messages(letters.withColumn("value", F.coalesce("value", F.lit(b""))), keep=("received_at",))
     unread = F.when(F.col("error_type").isNotNull(), F.col("value"))
     named = read.withColumn("source", F.coalesce("source", json_source(unread)))
     every = counted(rows, arrivals=F.lit(1), copies=F.lit(1), fallback_times=~F.col("parsed"))
-    for more in (counted(firsts, copies=F.lit(-1)), counted(late, late_events=F.lit(1)), counted(named, dead_letters=F.lit(1))):
+    kept = counted(kept, copies=-F.col("first").cast("int"), late_events=F.col("late"))
+    for more in (kept, counted(named, dead_letters=F.lit(1))):
         every = every.unionByName(more)
     return every.groupBy("source", "hour").agg(*[F.sum(c).alias(c) for c in counts])
 
