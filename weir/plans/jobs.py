@@ -113,7 +113,7 @@ def _ingest(
     good = events.extract_metric(events.derive_event_time(good, "timestamp", "broker_time"))
     order = ("broker_time", "topic", "partition", "offset")
     with_prior = lateness.with_prior_max(good, "event_time", order=order)
-    kept = dedup.dedup_with_expiry(with_prior, window_seconds + MEMORY_EXTRA_SECONDS, order=order)
+    kept = dedup.dedup_with_expiry(with_prior, window_seconds + MEMORY_EXTRA_SECONDS, order=order, arrivals=good)
     kept = sinks.stage(kept.drop("value", "error_type", "error_message", "version"), f"{out}/staging/kept")
     sinks.write_table(flow_counts_from(raw, decoded, kept), f"{out}/flow_counts")
     return kept
@@ -144,7 +144,8 @@ def kept_metrics(spark: SparkSession, root: str, window_seconds: int = WINDOW_SE
     """Landed events after dedup (window + 60 s), with time, metric and the prior maximum event time."""
     df = events.extract_metric(events.derive_event_time(landed(spark, root)))
     df = df.select("event_id", "source", "event_time", "metric", *lateness.ARRIVAL_ORDER)
-    return dedup.dedup_with_expiry(lateness.with_prior_max(df, "event_time"), window_seconds + MEMORY_EXTRA_SECONDS)
+    return dedup.dedup_with_expiry(
+        lateness.with_prior_max(df, "event_time"), window_seconds + MEMORY_EXTRA_SECONDS, arrivals=df)
 
 
 def dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
