@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from weir.functions import pyjson
 from weir.operators import ingest
 from weir.plans import producers
 
@@ -120,3 +121,13 @@ def test_socket_frames_become_one_point_each(spark, scratch):
             value = frames[r.frame_id]
         expected = value if isinstance(value, dict) else {"value": value}
         assert (r.wrapped, r.data.toPython()) == (not isinstance(value, dict), expected)
+
+
+def test_a_batch_of_texts_is_parsed_in_parts():
+    import pyarrow as pa
+
+    texts = pa.array([None, "no json", *(f'[{i}, {{"a": NaN}}]' for i in range(1200))])
+    got = pyjson.json_items.func(texts)
+    assert got.to_pylist()[:3] == [{"ok": False, "is_array": False, "items": None}] * 2 + [
+        {"ok": True, "is_array": True, "items": ["0", '{"a": NaN}']}]
+    assert len(got) == len(texts) and got[-1].as_py()["items"][0] == "1199"

@@ -4,7 +4,7 @@ Producers parse bodies and frames with Python's ``json`` module and turn every
 field into text with ``str()``. Spark's JSON readers differ on exactly the
 dirty cases that matter here (repeated keys, trailing text, ``NaN``), and
 ``str()`` of floats and nested values is Python notation, so these two small
-per-row helpers run as Arrow-batched pandas UDFs. All grouping, exploding and
+per-row helpers run as Arrow-batched UDFs. All grouping, exploding and
 routing around them is done by Spark.
 """
 
@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Return types are objects, not DDL text: these modules are also imported in
 # Python workers, where no session exists to parse DDL.
@@ -45,16 +47,26 @@ def json_items_of(text):
     return (True, False, [_canonical(value)])
 
 
-@F.pandas_udf(ITEMS_TYPE)
-def json_items(texts: pd.Series) -> pd.DataFrame:
+# Texts that are parsed at a time: their Python objects take many times the texts' own size.
+PART_ROWS = 500
+
+
+def _in_parts(work, texts: pa.Array, kind: T.DataType) -> pa.Array:
+    """``work`` on every text, a part of the batch at a time, as an Arrow array of a Spark type."""
+    target = to_arrow_type(kind)
+    parts = [texts.slice(i, PART_ROWS) for i in range(0, len(texts), PART_ROWS)]
+    return pa.concat_arrays([pa.array([], target), *(pa.array([work(t) for t in p.to_pylist()], target) for p in parts)])
+
+
+@F.arrow_udf(ITEMS_TYPE)
+def json_items(texts: pa.Array) -> pa.Array:
     """Parse JSON text as Python does; split a top-level array into its elements.
 
     ``ok`` is false when the text is null or does not parse; ``items`` holds one
     canonical JSON text per array element, or the whole value otherwise.
     Canonical text keeps ``NaN`` and ``Infinity`` as bare tokens.
     """
-    rows = [json_items_of(t) for t in texts]
-    return pd.DataFrame(rows, columns=["ok", "is_array", "items"])
+    return _in_parts(json_items_of, texts, ITEMS_TYPE)
 
 
 def json_canonical_of(text):
@@ -86,10 +98,10 @@ def python_str_fields_of(text):
     return {valid_text(str(k)): valid_text(str(v)) for k, v in value.items()}
 
 
-@F.pandas_udf(TEXT_MAP_TYPE)
-def python_str_fields(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(TEXT_MAP_TYPE)
+def python_str_fields(texts: pa.Array) -> pa.Array:
     """Stringify the fields of canonical JSON objects as the producer does."""
-    return texts.map(python_str_fields_of)
+    return _in_parts(lambda t: None if t is None else list(python_str_fields_of(t).items()), texts, TEXT_MAP_TYPE)
 
 
 EVENT_TYPE = T.StructType(
