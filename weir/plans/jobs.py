@@ -122,7 +122,7 @@ def _ingest(
 def raw_events_job(spark: SparkSession, root: str, out: str | None = None, memory_seconds: int = 120) -> DataFrame:
     """landed_events -> 120 s expiry dedup -> raw_events rows, stored by source and date."""
     out = out or run_dir(spark, "raw_events_job")
-    df = events.derive_event_time(landed(spark, root))
+    df = events.derive_event_time(landed(spark, root)).drop("timestamp", "parsed")
     kept = dedup.dedup_with_expiry(df, memory_seconds)
     rows = events.shape_raw_event_rows(kept, keep=("topic", "partition", "offset"))
     rows = sinks.stage(rows, f"{out}/staging/raw_rows")
