@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weir.functions.clock import floor_to
+from weir.operators import lateness
 from weir.operators.lateness import with_prior_max
 from weir.operators.sequences import with_previous
 
@@ -38,6 +39,22 @@ def test_prior_max_for_any_bucket_width(spark, bucket_us):
     assert got == expected
 
 
+@pytest.mark.parametrize("window_seconds, allowance_seconds", [(60, 5), (10, 0), (60, 90)])
+@pytest.mark.parametrize("broadcast_windows", [0, 1_000_000])
+def test_late_marks_match_the_running_maximum(spark, monkeypatch, window_seconds, allowance_seconds, broadcast_windows):
+    monkeypatch.setattr(lateness, "BROADCAST_WINDOWS", broadcast_windows)
+    df = _rows(spark)
+    flagged = lateness.flag_late(with_prior_max(df), window_seconds, allowance_seconds)
+    expected = {r.offset: r.late for r in flagged.collect()}
+    got = {r.offset: r.late for r in lateness.mark_late(df, window_seconds, allowance_seconds).collect()}
+    assert got == expected and set(got.values()) == {True, False}
+
+
+def test_marking_late_events_does_not_shuffle_them(spark):
+    marked = lateness.mark_late(_rows(spark))
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("bucket_seconds", [60, 600, 86400])
 def test_previous_value_for_any_bucket_width(spark, bucket_seconds):
     df = _rows(spark).select("source", "event_time")

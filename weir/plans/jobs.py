@@ -71,12 +71,9 @@ def _store_aggregations(
     return staged.select(*AGGREGATIONS.fieldNames())
 
 
-def aggregate_not_late(
-    events_df: DataFrame, window_seconds: int = WINDOW_SECONDS, allowance_seconds: int = ALLOWANCE_SECONDS
-) -> DataFrame:
-    """Window aggregates of events whose window was still open when they arrived."""
-    flagged = lateness.flag_late(events_df, window_seconds, allowance_seconds)
-    on_time = flagged.where(~F.col("late"))
+def aggregate_not_late(events_df: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Window aggregates of events whose window was still open when they arrived (not marked ``late``)."""
+    on_time = events_df.where(~F.col("late"))
     return windows.aggregation_rows(windows.window_aggregate(on_time, window_seconds))
 
 
@@ -93,16 +90,17 @@ def batch_ingest_events(
     """
     out = out or run_dir(spark, "batch_ingest_events")
     window_seconds = clamp_window(window_seconds)
-    staged = _ingest(spark, root, out, window_seconds, kafka_servers, fmt)
+    staged = _ingest(spark, root, out, window_seconds, allowance_seconds, kafka_servers, fmt)
     _store_raw_events(events.shape_raw_event_rows(staged), out, fmt=fmt)
-    aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
+    aggs = aggregate_not_late(staged, window_seconds)
     return _store_aggregations(aggs, out, layout=layout, fmt=fmt)
 
 
 def _ingest(
-    spark: SparkSession, root: str, out: str, window_seconds: int, kafka_servers: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, root: str, out: str, window_seconds: int, allowance_seconds: int,
+    kafka_servers: str | None = None, fmt: str = "parquet",
 ) -> DataFrame:
-    """Shared front of the topic jobs: decoded, kept events with time, metric, prior max."""
+    """Shared front of the topic jobs: decoded, kept events with time, metric and ``late``."""
     raw = read_topic(spark, root, kafka_servers=kafka_servers, tombstones=True)
     decoded = messages.decode_messages(raw, keep=("timestamp",))
     # only dead letters need the original bytes downstream; good rows drop them
@@ -112,8 +110,8 @@ def _ingest(
     good = messages.good_events(decoded)
     good = events.extract_metric(events.derive_event_time(good, "timestamp", "broker_time"))
     order = ("broker_time", "topic", "partition", "offset")
-    with_prior = lateness.with_prior_max(good, "event_time", order=order)
-    kept = dedup.dedup_with_expiry(with_prior, window_seconds + MEMORY_EXTRA_SECONDS, order=order, arrivals=good)
+    marked = lateness.mark_late(good, window_seconds, allowance_seconds, order=order)
+    kept = dedup.dedup_with_expiry(marked, window_seconds + MEMORY_EXTRA_SECONDS, order=order, arrivals=good)
     kept = sinks.stage(kept.drop("value", "error_type", "error_message", "version"), f"{out}/staging/kept")
     sinks.write_table(flow_counts_from(raw, decoded, kept), f"{out}/flow_counts")
     return kept
@@ -137,15 +135,17 @@ def aggregations_job(
     """landed_events -> dedup (window + 60 s) -> on-time events -> stored aggregations."""
     out = out or run_dir(spark, "aggregations_job")
     w = clamp_window(window_seconds)
-    return _store_aggregations(aggregate_not_late(kept_metrics(spark, root, w), w, allowance_seconds), out, layout=layout)
+    return _store_aggregations(aggregate_not_late(kept_metrics(spark, root, w, allowance_seconds), w), out, layout=layout)
 
 
-def kept_metrics(spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Landed events after dedup (window + 60 s), with time, metric and the prior maximum event time."""
+def kept_metrics(
+    spark: SparkSession, root: str, window_seconds: int = WINDOW_SECONDS, allowance_seconds: int = ALLOWANCE_SECONDS
+) -> DataFrame:
+    """Landed events after dedup (window + 60 s), with time, metric and whether they were ``late``."""
     df = events.extract_metric(events.derive_event_time(landed(spark, root)))
     df = df.select("event_id", "source", "event_time", "metric", *lateness.ARRIVAL_ORDER)
     return dedup.dedup_with_expiry(
-        lateness.with_prior_max(df, "event_time"), window_seconds + MEMORY_EXTRA_SECONDS, arrivals=df)
+        lateness.mark_late(df, window_seconds, allowance_seconds), window_seconds + MEMORY_EXTRA_SECONDS, arrivals=df)
 
 
 def dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -173,13 +173,13 @@ def backfill_date_range(
     """
     out = out or run_dir(spark, "backfill_date_range")
     window_seconds = clamp_window(window_seconds)
-    staged = _ingest(spark, root, f"{out}/work", window_seconds)
+    staged = _ingest(spark, root, f"{out}/work", window_seconds, allowance_seconds)
     raw_rows = events.shape_raw_event_rows(staged).where(F.col("date").between(first_date, last_date))
     if exists(spark, f"{out}/raw_events"):
         sinks.empty_partitions(raw_rows, f"{out}/raw_events", RAW_EVENTS_STORED, ("source", "date"),
                                F.col("date").between(first_date, last_date))
     _store_raw_events(raw_rows, out, replace_written_partitions=True)
-    aggs = aggregate_not_late(staged, window_seconds, allowance_seconds)
+    aggs = aggregate_not_late(staged, window_seconds)
     aggs = aggs.where(utc_date_text(F.col("window_start")).between(first_date, last_date))
     if exists(spark, f"{out}/aggregations"):
         sinks.empty_partitions(sinks.with_window_date(aggs), f"{out}/aggregations", AGGREGATIONS_STORED,

@@ -118,7 +118,7 @@ def hourly_source_health(spark: SparkSession, root: str) -> DataFrame:
             "source", utc_hour(F.col("received_at")).alias("hour"), *[figures[c].cast("bigint").alias(c) for c in counts])
 
     rows = events.derive_event_time(landed(spark, root)).select(*POSITION, "event_id", "source", "received_at", "event_time", "parsed")
-    flagged = lateness.flag_late(lateness.with_prior_max(rows.drop("parsed"), "event_time"))
+    flagged = lateness.mark_late(rows.drop("parsed"))
     # The first arrival of an id is always kept, so the kept rows tell copies and late events.
     kept = dedup.dedup_with_expiry(
         flagged.select(*POSITION, "event_id", "source", "received_at", "late"), 120, arrivals=rows, first_col="first")
@@ -141,7 +141,7 @@ def late_event_corrections(spark: SparkSession, root: str, out: str | None = Non
     row. Both figures come from the events, so a rerun adds nothing twice.
     """
     out = out or run_dir(spark, "late_event_corrections")
-    flagged = lateness.flag_late(jobs.kept_metrics(spark, root))
+    flagged = jobs.kept_metrics(spark, root)
     flagged = sinks.stage(flagged.select("source", "event_time", "metric", "late"), f"{run_dir(spark, 'late_events')}/kept")
     path = f"{out}/aggregations"
     if not exists(spark, path):
