@@ -113,6 +113,20 @@ def test_corrections_bring_every_window_to_its_events(spark, scratch):
     assert {k: r.event_count for k, r in stored().items()} == expected
 
 
+def test_corrections_store_a_row_per_window_not_per_event(spark, scratch, monkeypatch):
+    """Made-up events: every tenth one arrives an hour late."""
+    from weir.schemas import LANDED_EVENTS
+
+    at = lambda i: BASE + timedelta(seconds=i)
+    rows = [(f"e{i}", "s", at(i - 3600 * (i % 10 == 9)).isoformat() + "Z", {"value": "1"}, "t", 0, i, at(i)) for i in range(200)]
+    spark.createDataFrame(rows, LANDED_EVENTS).write.parquet(f"{scratch}/in/landed_events.parquet")
+    staged, stage = [], warehouse.sinks.stage
+    monkeypatch.setattr(warehouse.sinks, "stage", lambda df, path: staged.append(stage(df, path)) or staged[-1])
+    fixed = warehouse.late_event_corrections(spark, f"{scratch}/in", out=f"{scratch}/out").collect()
+    assert sum(r.late_events for r in fixed) == 20
+    assert max(df.count() for df in staged) <= 8  # four minutes on time, four late
+
+
 def test_outliers_match_plain_quartiles(spark):
     root = data_root("odd")
     rows = landed.timed(landed.dedup_first_arrival(spark, root)).collect()

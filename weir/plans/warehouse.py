@@ -141,16 +141,17 @@ def late_event_corrections(spark: SparkSession, root: str, out: str | None = Non
     row. Both figures come from the events, so a rerun adds nothing twice.
     """
     out = out or run_dir(spark, "late_event_corrections")
-    flagged = jobs.kept_metrics(spark, root)
-    flagged = sinks.stage(flagged.select("source", "event_time", "metric", "late"), f"{run_dir(spark, 'late_events')}/kept")
+    # Late events and the others of a window are summed apart, in one pass over the events.
+    summed = windows.window_aggregate(jobs.kept_metrics(spark, root), keys=("source", "late"))
+    summed = sinks.stage(summed, f"{run_dir(spark, 'late_events')}/summed")
     path = f"{out}/aggregations"
     if not exists(spark, path):
-        on_time = windows.aggregation_rows(windows.window_aggregate(flagged.where("NOT late")))
+        on_time = windows.aggregation_rows(summed.where("NOT late"))
         sinks.write_table(sinks.with_window_date(on_time), path, partition_by=("source", "window_date"))
     keys = ["source", "window_start", "window_end"]
-    old = windows.window_aggregate(flagged.where("NOT late")).select(
+    old = summed.where("NOT late").select(
         *keys, F.col("event_count").alias("old_count"), F.col("metric_sum").alias("old_sum"))
-    late = windows.window_aggregate(flagged.where("late")).select(
+    late = summed.where("late").select(
         *keys, F.col("event_count").alias("late_events"), F.col("metric_sum").alias("late_sum"))
     figures = late.join(old, keys, "left").select(
         *keys, "late_events", F.coalesce("old_count", F.lit(0)).cast("bigint").alias("old_count"),
