@@ -162,3 +162,12 @@ def test_hot_id_holding_a_third_of_rows(spark):
     assert _positions(kept) == brute_expiry([r.asDict() for r in df.collect()], 120_000_000)
     hot_kept = kept.where(F.col("event_id") == "hot").count()
     assert hot_kept == len(range(0, int(2.5 * n_hot), 120))
+
+
+def test_workers_hold_one_group_of_ids_of_a_micro_batch(spark):
+    df = _events(spark, [float(i) for i in range(3000)], [f"id-{i % 1000}" for i in range(3000)])
+    first = dedup.earliest_in_batch(df, dedup.ARRIVAL_ORDER, ("source",), 1_000_000)
+    assert "FlatMapGroupsInArrow" in first._jdf.queryExecution().executedPlan().toString()
+    got = first.select("event_id", "offset", "writer").collect()
+    assert {r.event_id: r.offset for r in got} == {f"id-{i}": i for i in range(1000)} and len(got) == 1000
+    assert {r.writer for r in got} == {0}

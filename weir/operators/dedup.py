@@ -30,6 +30,9 @@ ARRIVAL_ORDER = ("received_at", "topic", "partition", "offset")
 # Arrivals per id whose times are folded in one array; ids with more take the split path.
 FOLD_LIMIT = 1000
 
+# Groups of ids of a micro-batch, at least: a Python worker holds one group at a time.
+BATCH_GROUPS = 512
+
 
 def first_arrival(
     df: DataFrame, key: str = "event_id", order: Sequence[str] = ARRIVAL_ORDER, columns: Sequence[str] | None = None
@@ -191,14 +194,14 @@ def earliest_in_batch(
     """The earliest copy of every ``key`` within each micro-batch, with the column ``writer``.
 
     Copies are first dropped where they are read, so a very frequent id sends one
-    row per Arrow batch. Then each task gathers its ids; it holds the distinct rows of
-    its share of one micro-batch.
+    row per Arrow batch. Then ids are dealt to groups, which Spark sorts apart, so that
+    a task holds the rows of one small group and not its whole share of the micro-batch.
 
     ``writer`` deals the rows of each value of ``spread`` (a source and day) to as
     many writers as they need, ``rows_per_writer`` each. Ids are spread evenly, so
-    every task can tell a value's rows in the micro-batch from its own share.
+    every group can tell a value's rows in the micro-batch from its own share.
     """
-    tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(BATCH_GROUPS, 4 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     columns = stream.columns
 
     def where_read(batches: Iterator) -> Iterator:
@@ -207,29 +210,21 @@ def earliest_in_batch(
         for batch in batches:
             yield from _earliest(pa.Table.from_batches([batch]), key, order).to_batches()
 
-    def gathered(batches: Iterator) -> Iterator:
+    def gathered(group, rows):
         import numpy as np
         import pyarrow as pa
 
-        held, waiting = None, []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(b.num_rows for b in waiting) > (held.num_rows if held else 50_000):
-                held = _earliest(pa.Table.from_batches(([] if held is None else held.to_batches()) + waiting), key, order)
-                waiting = []
-        if waiting:
-            held = _earliest(pa.Table.from_batches(([] if held is None else held.to_batches()) + waiting), key, order)
-        if held is None or not held.num_rows:
-            return
+        held = _earliest(rows, key, order)
         numbers = np.zeros(held.num_rows, np.int64)
         for column in spread:
             coded = held[column].combine_chunks().dictionary_encode()
             ids = coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
             numbers = np.unique(numbers * (len(coded.dictionary) + 1) + ids, return_inverse=True)[1]
-        writers = -(-np.bincount(numbers) * tasks // rows_per_writer)
-        writer = np.arange(held.num_rows) % writers[numbers]
-        yield from held.append_column("writer", pa.array(writer, pa.int32())).to_batches(max_chunksize=10_000)
+        writers = -(-np.bincount(numbers) * groups // rows_per_writer)
+        writer = (group[0].as_py() + np.arange(held.num_rows)) % writers[numbers]
+        return held.append_column("writer", pa.array(writer, pa.int32()))
 
-    early = stream.mapInArrow(where_read, stream.schema).repartition(key)
+    group = F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")
     schema = ", ".join(f"`{c}` {stream.schema[c].dataType.simpleString()}" for c in columns)
-    return early.mapInArrow(gathered, f"{schema}, writer int")
+    return stream.mapInArrow(where_read, stream.schema).groupBy(group.alias("_group")).applyInArrow(
+        gathered, f"{schema}, writer int")
