@@ -1,28 +1,27 @@
-"""Connected components of a link table, as DataFrame joins."""
+"""Connected components of a link table, as DataFrame steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Hang the neighbours of every node on the smallest of them (or on the node, if smaller).
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of every node on its smallest one, or on the node if smaller (the "large star")."""
+    both = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
+    return edges.select(both).withColumn("m", least).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
-    ``larger_only`` moves larger neighbours of a node only (the "large star" step);
-    else smaller neighbours and the node itself move (the "small star" step).
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Hang every node and its smaller neighbours on the smallest of them (the "small star").
+
+    Every edge leads from a node ``a`` to a smaller ``b``. That to the smallest stays; any other becomes its
+    neighbour's.
     """
-    if larger_only:
-        around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = around.join(least, "a")
-    if larger_only:
-        out = moved.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        out = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-    return out.filter("a != b").distinct()
+    once = edges.repartition("a").distinct()
+    least = once.withColumn("m", F.min("b").over(Window.partitionBy("a")))
+    return least.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,12 +29,14 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` in any order; repeated links and links of
     a node with itself do no harm. Alternating star steps settle in a few rounds
-    even for long chains; each round is checkpointed.
+    even for long chains. Each step shuffles the edges once, and each round is
+    checkpointed. A step never makes an edge's ends larger, so when a round leaves
+    all edges as they were, each leads from a node to the smallest it can reach.
     """
-    edges = links.select("a", "b").filter("a != b").distinct().checkpoint()  # read several times a round
+    edges = links.select("a", "b").filter("a != b")
     state = None
     while True:
-        edges = _to_smallest(_to_smallest(edges, True), False).checkpoint()
+        edges = _hang_smaller(_hang_larger(edges)).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

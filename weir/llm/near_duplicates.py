@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.llm.components import components
@@ -131,61 +131,64 @@ def connecting_links(sets: list[np.ndarray], across: list[bool], percent: int) -
     return links
 
 
-def _blocks() -> Column:
-    """How many blocks a group's texts fill."""
-    return F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES), F.lit(1)).cast("int")
+def _blocks(those: Column) -> Column:
+    """How many blocks those texts of a group fill; 0 without any."""
+    count = F.count_if(those)
+    size = F.sum(F.when(those, F.col("bytes")))
+    return F.when(count > 0, F.greatest(F.ceil(count / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES), F.lit(1))).otherwise(
+        0).cast("int")
 
 
-def _link_hubs(members: DataFrame, tables: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) of the hub of every cluster of several blocks with its other texts.
+def _link_hubs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) of the hub of every cluster of several blocks with all its texts.
 
-    ``members`` has cluster, rep and text; ``tables`` has the buckets of each rep.
+    ``members`` has cluster, rep, the bytes of its text and how many texts its buckets hold (``shared``).
     """
-    large = members.groupBy("cluster").agg(_blocks().alias("blocks")).filter("blocks > 1")
-    texts = members.join(large, "cluster")
-    shared = tables.join(texts.select("rep", "cluster"), "rep")
-    together = shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
-    degrees = together.groupBy("cluster", "rep").agg(F.sum("n").alias("n"))
-    hubs = degrees.groupBy("cluster").agg(F.max_by("rep", F.struct("n", "rep")).alias("rep"))
+    # Clusters of several blocks are few: a thousandth of the texts at most, or one per block of bytes.
+    large = members.groupBy("cluster").agg(
+        _blocks(F.lit(True)).alias("blocks"), F.max_by("rep", F.struct("shared", "rep")).alias("hub")).filter("blocks > 1")
     # The hub's text goes to every block of its cluster, so no task holds the cluster.
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    hub_texts = texts.join(hubs, ["cluster", "rep"]).select("cluster", every, "rep", "text", F.lit(True).alias("hub"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block")
-    dealt = texts.select("cluster", block, "rep", "text", F.lit(False).alias("hub")).unionByName(hub_texts)
+    own = F.array(F.struct(F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("is_hub")))
+    every = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda i: F.struct(i.alias("block"), F.lit(True).alias("is_hub")))
+    places = F.when(F.col("rep") == F.col("hub"), F.concat(own, every)).otherwise(own)
+    dealt = members.join(F.broadcast(large), "cluster").select("cluster", "rep", places.alias("places")).join(
+        texts, "rep").select("cluster", "rep", "text", F.inline("places"))
 
     def run(table: pa.Table) -> pa.Table:
         sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
-        hub = table.column("hub").to_pylist().index(True)
-        reps = table.column("rep")
+        hub = table.column("is_hub").to_pylist().index(True)
         near = []
         for i, own in enumerate(sets):
             common = len(np.intersect1d(own, sets[hub], assume_unique=True))
             if 100 * common >= percent * (len(own) + len(sets[hub]) - common):
                 near.append(i)
+        reps = table.column("rep")
         return pa.table({"a": reps.take(pa.array([hub] * len(near), pa.int64())), "b": reps.take(pa.array(near, pa.int64()))})
 
     kind = members.schema["rep"].dataType.simpleString()
     return dealt.groupBy("cluster", "block").applyInArrow(run, f"a {kind}, b {kind}").checkpoint()
 
 
-def _compare_clusters(members: DataFrame, tables: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) inside clusters: ``members`` has cluster, rep and text."""
-    hub_links = _link_hubs(members, tables, width, percent)
-    members = members.join(hub_links.select(F.col("b").alias("rep"), F.lit(True).alias("linked")).distinct(), "rep", "left")
-    members = members.withColumn("linked", F.coalesce("linked", F.lit(False)))
-    sizes = members.groupBy("cluster", "linked").agg(_blocks().alias("blocks")).groupBy("cluster").agg(
-        F.coalesce(F.sum(F.when(~F.col("linked"), F.col("blocks"))), F.lit(0)).cast("int").alias("open"),
-        F.coalesce(F.sum(F.when(F.col("linked"), F.col("blocks"))), F.lit(0)).cast("int").alias("done"))
+def _compare_clusters(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) inside clusters: ``members`` as for the hubs, ``texts`` has rep and text."""
+    hub_links = _link_hubs(members, texts, width, percent)
+    linked = hub_links.select(F.col("b").alias("rep"), F.lit(True).alias("linked")).distinct()
+    members = members.join(linked, "rep", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    # Only clusters of several blocks need their numbers of blocks; all others have one.
+    sizes = members.groupBy("cluster").agg(
+        _blocks(~F.col("linked")).alias("open"), _blocks(F.col("linked")).alias("done")).filter("open != 1 OR done != 0")
+    members = members.join(F.broadcast(sizes), "cluster", "left").withColumns(
+        {"open": F.coalesce("open", F.lit(1)), "done": F.coalesce("done", F.lit(0))})
     # Blocks of linked texts come last; they meet the others, not one another.
     spread = F.xxhash64("rep")
     block = F.when(F.col("linked"), F.col("open") + F.pmod(spread, F.greatest("done", F.lit(1)))).otherwise(
         F.pmod(spread, F.greatest("open", F.lit(1)))).cast("int")
     last = F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("done"))
-    dealt = members.join(sizes, "cluster").withColumn("block", block).filter(last > 0).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), last - 1))
-    ).select("cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-             "block", "rep", "text")
+    dealt = members.filter(last > 0).select("cluster", "rep", block.alias("block"), last.alias("last")).join(
+        texts, "rep").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last") - 1))).select(
+        "cluster", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+        "block", "rep", "text")
 
     def run(key, table):
         sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
@@ -229,30 +232,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     reps = sketches.join(sets.withColumnRenamed("set_id", "own_set"), (F.col("doc_id") == F.col("rep"))
                          & (F.col("set_id") == F.col("own_set"))).select("rep", "n_shingles", "left_keys", "right_keys")
 
-    def shared(side: str) -> DataFrame:
-        """Keys of one collection that at least two sets have."""
-        keys = reps.select("rep", "n_shingles", F.explode(side).alias("key"))
-        common = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-        return keys.join(common, "key").select("rep", "n_shingles", F.col("key").alias(side))
-
-    tables = shared("left_keys").join(shared("right_keys").drop("n_shingles"), "rep").select(
-        "rep", F.col("n_shingles").alias("size"), F.xxhash64("left_keys", "right_keys").alias("bucket"))
-    tables = tables.distinct()
-    filled = tables.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    tables = tables.join(filled, "bucket").checkpoint()
+    # Keys that at least two sets have, and of each set the tables that join a left one and a right one.
+    keys = reps.select("rep", "n_shingles", F.posexplode(F.concat("left_keys", "right_keys")).alias("at", "key"))
+    left = F.col("at") < per_side
+    tables = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").groupBy("rep").agg(
+        F.collect_set(F.when(left, F.struct(F.col("n_shingles").alias("size"), F.col("key").alias("left")))).alias("lefts"),
+        F.collect_set(F.when(~left, F.col("key"))).alias("rights"),
+    ).select("rep", "rights", F.inline("lefts")).select("rep", "size", "left", F.explode("rights").alias("right")).select(
+        "rep", "size", F.xxhash64("left", "right").alias("bucket"))
+    in_bucket = Window.partitionBy("bucket")
+    tables = tables.repartition("bucket").distinct().withColumn("n", F.count("*").over(in_bucket)).filter(
+        "n > 1").drop("n").checkpoint()
 
     # Texts that can have a link at all: enough of their shingles are someone else's too.
     candidates = tables.select(F.col("rep").alias("doc_id"), "size").distinct()
     texts = id_and_text(docs, id_col, text_col).join(candidates, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     hopeful = texts.join(_private_shingles(texts, width).withColumnRenamed("rep", "doc_id"), "doc_id", "left").filter(
         f"(size - coalesce(private, 0)) * 100 >= size * {percent}"
-    ).select(F.col("doc_id").alias("rep")).checkpoint()
-    tables = tables.join(hopeful, "rep").select("bucket", "rep")
-    first = tables.groupBy("bucket").agg(F.min("rep").alias("first"))
-    clusters = components(tables.join(first, "bucket").select(F.col("rep").alias("a"), F.col("first").alias("b")))
+    ).select(F.col("doc_id").alias("rep"), F.octet_length("text").alias("bytes")).checkpoint()
+    # Every text's buckets link it with the smallest id of each.
+    placed = tables.join(hopeful, "rep").select("bucket", "rep", "bytes").withColumns(
+        {"first": F.min("rep").over(in_bucket), "n": F.count("*").over(in_bucket)}).groupBy("rep").agg(
+        F.first("bytes").alias("bytes"), F.sum("n").alias("shared"), F.collect_set("first").alias("firsts")).checkpoint()
+    clusters = components(placed.select(F.col("rep").alias("a"), F.explode("firsts").alias("b")))
     members = clusters.withColumnsRenamed({"node": "rep", "component": "cluster"}).join(
-        texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
-    groups = components(_compare_clusters(members, tables, width, percent))
+        placed.drop("firsts"), "rep").checkpoint()
+    groups = components(_compare_clusters(members, texts.select(F.col("doc_id").alias("rep"), "text"), width, percent))
 
     return sketches.join(sets, "set_id", "left").join(groups, F.col("rep") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id")
